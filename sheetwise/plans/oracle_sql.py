@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns, used by the tests."""
+
+ORACLES: dict[str, str] = {}
