@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetwise.functions.dates import parse_payment_date, utc_date
@@ -165,6 +165,29 @@ def load_product(prior: DataFrame, staged: DataFrame) -> DataFrame:
     return updated.unionByName(inserted)
 
 
+def price_change_events(current: DataFrame, staged: DataFrame) -> DataFrame:
+    """Every change the staged sheets make to product prices, in arrival order.
+
+    A product starts at its stored price (no price when not stored). One row per
+    product key and sheet whose highest price differs from the product's previous
+    price, or is its first price: product_key, BatchId, valid_from, unit_price and
+    previous_price (null for a first price). The window runs per product over the
+    sheets pricing it, a handful of rows per sheet, never over order rows.
+    """
+    sheet_prices = product_sheet_prices(staged).select("kname", "_ord", "_as_of", "price")
+    start = (current.withColumn("kname", nk("ProductName"))
+             .groupBy("kname").agg(F.min_by("UnitPrice", "ProductId").alias("price"))
+             .select("kname", F.lit(None).cast(sheet_prices.schema["_ord"].dataType).alias("_ord"),
+                     F.lit(None).cast("date").alias("_as_of"), "price"))
+    w = Window.partitionBy("kname").orderBy(F.col("_ord").asc_nulls_first())
+    seq = sheet_prices.unionByName(start).withColumn("prev", F.lag("price").over(w))
+    return (seq.filter(F.col("_ord").isNotNull()
+                       & (F.col("prev").isNull() | (F.col("price") != F.col("prev"))))
+            .select(F.col("kname").alias("product_key"), F.col("_ord.batch").alias("BatchId"),
+                    F.col("_as_of").alias("valid_from"), F.col("price").alias("unit_price"),
+                    F.col("prev").alias("previous_price")))
+
+
 # ---------------------------------------------------------------- payment (type 0)
 
 def payment_groups(staged: DataFrame) -> DataFrame:

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from sheetwise.functions.dates import parse_payment_date
 from sheetwise.functions.ids import assign_consecutive_ids
 from sheetwise.functions.keys import nk
-from sheetwise.operators.loads import (load_delivery, load_payment, load_product,
-                                       load_star, product_sheet_prices, stage_rows)
+from sheetwise.operators.loads import (load_delivery, load_facts, load_payment, load_product,
+                                       load_star, price_change_events, product_sheet_prices,
+                                       stage_rows)
 from sheetwise.operators.quality import evaluate_rules, gate_verdicts, require_pass
 from sheetwise.plans.common import accepted_staged, choose_sheet, one_sheet, rules_of, verdicts
-from sheetwise.session import scratch_path
+from sheetwise.session import materialize, scratch_path
 from sheetwise.sources.tables import (DELIVERY_COLUMNS, FACT_COLUMNS, PAYMENT_COLUMNS,
                                       PRODUCT_COLUMNS, Tables)
-from sheetwise.sources.warehouse import Warehouse, staged_batch
+from sheetwise.sources.warehouse import RUN_LOG_SCHEMA, Warehouse, staged_batch
 
 log = logging.getLogger(__name__)
 
@@ -113,35 +114,109 @@ def fact_load(spark: SparkSession, data_dir: str, batch_id: int | None = None) -
     return star.new_facts.select(*FACT_COLUMNS)
 
 
-def ingest_sheet(spark: SparkSession, t: Tables, batch_id: int, warehouse: Warehouse) -> None:
+def seed_tables(t: Tables) -> dict[str, DataFrame]:
+    """The star as it stood before the received sheets."""
+    return {"dim_delivery_details": t.prior_delivery, "dim_product_details": t.prior_product,
+            "dim_payment_details": t.prior_payment, "fact_orders": t.prior_fact}
+
+
+def run_log_records(sheets: DataFrame, gate: DataFrame, delivery: DataFrame,
+                    product: DataFrame, payment: DataFrame, facts: DataFrame,
+                    changes: DataFrame) -> DataFrame:
+    """One run-log record per sheet of a run: verdict and what each table gained."""
+    def per_batch(df: DataFrame, ord_col: str, name: str) -> DataFrame:
+        return (df.filter(F.col(ord_col).isNotNull())
+                .groupBy(F.col(f"{ord_col}.batch").alias("BatchId"))
+                .agg(F.count(F.lit(1)).alias(name)))
+
+    counts = [
+        per_batch(delivery, "_exp", "expired"),
+        per_batch(delivery, "_ins", "new_deliveries"),
+        per_batch(product, "_ins", "new_products"),
+        changes.filter(F.col("previous_price").isNotNull()).groupBy("BatchId")
+        .agg(F.count(F.lit(1)).alias("price_changes")),
+        per_batch(payment, "_ins", "new_payments"),
+        facts.groupBy("BatchId").agg(F.count(F.lit(1)).alias("new_orders")),
+    ]
+    out = sheets.select("BatchId", "ReceivedAt").join(gate.select("BatchId", "passed"),
+                                                      "BatchId", "left")
+    for df in counts:
+        out = out.join(df, "BatchId", "left")
+    names = [f.name for f in RUN_LOG_SCHEMA.fields][3:]
+    return out.select("BatchId", "ReceivedAt",
+                      F.coalesce("passed", F.lit(False)).alias("passed"),
+                      *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
+def load_run(spark: SparkSession, t: Tables, warehouse: Warehouse, sheets: DataFrame,
+             rules: list, single_sheet: int | None = None,
+             stop_before_commit: bool = False) -> str | None:
+    """One run: gate ``sheets``, quarantine the rejected ones, load the rest, commit.
+
+    The sheets' rows are staged once (PaymentDate parsed into ``payment_date``) as a
+    temp view dropped on exit, also after an error. All rules are evaluated before
+    anything is loaded. With ``single_sheet`` a failing sheet raises ``ValueError``
+    after its failure report is logged, and nothing is written. Accepted sheets are
+    loaded set-wise in arrival order against the last committed star; the dimension
+    snapshots, the added payment and fact rows, the quarantined rows and one run-log
+    record per sheet are written under a new run folder, and the commit record is
+    written last, so the run becomes visible all at once or not at all.
+    ``stop_before_commit`` leaves the run written but invisible, as a crash would.
+    Returns the run id, or None when there was nothing to do.
+    """
+    run_seq = warehouse.last_seq() + 1
+    run_id = warehouse.new_run_id(run_seq)
+    sheets = sheets.select("BatchId", "ReceivedAt")
+    rows = t.rows.join(sheets.select("BatchId"), "BatchId", "left_semi")
+    if single_sheet is not None:
+        rows = t.rows.filter(F.col("BatchId") == single_sheet)
+    staged_rows = rows.withColumn("payment_date", parse_payment_date("PaymentDate"))
+    with staged_batch(staged_rows) as batch:
+        report = evaluate_rules(sheets, batch.drop("payment_date"), rules)
+        if single_sheet is not None:
+            require_pass(report, single_sheet)
+        gate = materialize(gate_verdicts(report))
+        n_sheets = gate.count()
+        if n_sheets == 0:
+            return None
+        rejected = gate.filter(~F.col("passed")).select("BatchId")
+        quarantined = (batch.drop("payment_date").join(rejected, "BatchId", "left_semi")
+                       .join(sheets.select("BatchId", F.col("ReceivedAt").alias("received_at")),
+                             "BatchId"))
+        accepted = sheets.join(gate.filter(F.col("passed")).select("BatchId"), "BatchId",
+                               "left_semi")
+        staged = stage_rows(batch.join(accepted.select("BatchId"), "BatchId", "left_semi"),
+                            accepted)
+        star = warehouse.read()
+        delivery = materialize(load_delivery(star["dim_delivery_details"], staged))
+        product = materialize(load_product(star["dim_product_details"], staged))
+        payment = materialize(load_payment(star["dim_payment_details"], staged))
+        facts = materialize(load_facts(star["fact_orders"], staged, delivery, product, payment))
+        changes = price_change_events(star["dim_product_details"], staged)
+        log_rows = run_log_records(sheets, gate, delivery, product, payment, facts, changes)
+        warehouse.write_quarantine(run_id, quarantined)
+        warehouse.write_table(run_id, "dim_delivery_details", delivery)
+        warehouse.write_table(run_id, "dim_product_details", product)
+        warehouse.write_table(run_id, "dim_payment_details",
+                              payment.filter(F.col("_ins").isNotNull()))
+        warehouse.write_table(run_id, "fact_orders", facts)
+        warehouse.write_log(run_id, log_rows)
+    if stop_before_commit:
+        return run_id
+    warehouse.commit(run_id, run_seq, n_sheets)
+    return run_id
+
+
+def ingest_sheet(spark: SparkSession, t: Tables, batch_id: int, warehouse: Warehouse) -> str:
     """One incremental run: gate one sheet and, if it passes, publish the loaded star.
 
-    The warehouse is created from the prior tables when absent. The sheet is staged
-    (parsed dates included) as a temp view for the run and dropped on exit. A failing
-    sheet raises ``ValueError`` before anything is written.
+    The warehouse is created from the prior tables when absent. A failing sheet raises
+    ``ValueError`` before anything is written, leaving the star unchanged.
     """
-    warehouse.create_if_absent({
-        "dim_delivery_details": t.prior_delivery, "dim_product_details": t.prior_product,
-        "dim_payment_details": t.prior_payment, "fact_orders": t.prior_fact})
-    rules = rules_of(t)
+    warehouse.create_if_absent(seed_tables(t))
     sheet = t.sheets.filter(F.col("BatchId") == batch_id)
-    rows = (t.rows.filter(F.col("BatchId") == batch_id)
-            .withColumn("payment_date", parse_payment_date("PaymentDate")))
-    with staged_batch(rows) as batch:
-        report = evaluate_rules(sheet, batch, rules)
-        require_pass(report, batch_id)
-        star = warehouse.read()
-        load = load_star(star["dim_delivery_details"], star["dim_product_details"],
-                         star["dim_payment_details"], star["fact_orders"],
-                         stage_rows(batch, sheet))
-        prior_payment_ids = star["dim_payment_details"].select("PaymentId")
-        warehouse.publish({
-            "dim_delivery_details": load.delivery,
-            "dim_product_details": load.product,
-            "dim_payment_details": load.payment.join(prior_payment_ids, "PaymentId",
-                                                     "left_anti"),
-            "fact_orders": load.new_facts,
-        }, warehouse.last_seq() + 1, batch_id, 1)
+    load_run(spark, t, warehouse, sheet, rules_of(t), single_sheet=batch_id)
+    return batch_id
 
 
 def run_ingest(spark: SparkSession, data_dir: str, batch_id: int | None = None,
@@ -158,31 +233,84 @@ def run_ingest(spark: SparkSession, data_dir: str, batch_id: int | None = None,
         ingest_sheet(spark, t, b, wh)
     except ValueError as err:
         log.error("run for sheet %s failed: %s", b, err)
-        wh.create_if_absent({
-            "dim_delivery_details": t.prior_delivery, "dim_product_details": t.prior_product,
-            "dim_payment_details": t.prior_payment, "fact_orders": t.prior_fact})
+        wh.create_if_absent(seed_tables(t))
     return wh.read()["fact_orders"]
 
 
+def backfill(spark: SparkSession, t: Tables, warehouse: Warehouse,
+             sheets_per_run: int | None = None, max_runs: int | None = None,
+             stop_before_commit: bool = False) -> int:
+    """Load every received sheet not yet handled, in arrival order; returns runs committed.
+
+    Sheets already in the run log of a committed run are skipped, so after a stop at
+    any point, even mid-write, calling this again continues after the last committed
+    sheet and ends in the same star as an uninterrupted backfill. Sheets go in runs of
+    ``sheets_per_run`` (all pending sheets in one run when None); each run gates,
+    quarantines, loads and commits as :func:`load_run` describes. ``max_runs`` stops
+    after that many runs, and ``stop_before_commit`` leaves the last of them
+    uncommitted, which is how a stop is rehearsed.
+    """
+    warehouse.create_if_absent(seed_tables(t))
+    rules = rules_of(t)
+    pending = t.sheets.select("BatchId", "ReceivedAt").join(
+        warehouse.handled_sheets(), "BatchId", "left_anti")
+    seq = materialize(assign_consecutive_ids(
+        pending, [F.col("ReceivedAt").asc(), F.col("BatchId").asc()], "pos", 0))
+    n = seq.count()
+    if n == 0:
+        return 0
+    size = n if sheets_per_run is None else max(1, int(sheets_per_run))
+    runs = (n + size - 1) // size
+    if max_runs is not None:
+        runs = min(runs, max_runs)
+    for i in range(runs):
+        chunk = seq.filter(((F.col("pos") - 1) / size).cast("long") == i)
+        last = i == runs - 1
+        load_run(spark, t, warehouse, chunk, rules,
+                 stop_before_commit=stop_before_commit and last)
+    return runs - (1 if stop_before_commit else 0)
+
+
 def replay(t: Tables):
-    """The whole backfill, set-wise: every accepted sheet applied in arrival order."""
+    """The whole backfill, set-wise and unpublished: every accepted sheet in arrival order."""
     gate = verdicts(t)
     staged = accepted_staged(t, gate)
     return gate, load_star(t.prior_delivery, t.prior_product, t.prior_payment, t.prior_fact,
                            staged)
 
 
-def _replayed_facts(t: Tables, new_facts: DataFrame) -> DataFrame:
-    prior = t.prior_fact.select("OrderNumber", F.lit(None).cast("bigint").alias("BatchId"),
-                                "TotalPrice", "Currency", "ProductQuantity")
-    return prior.unionByName(new_facts.select(*REPLAY_COLUMNS))
+def replay_all_batches(spark: SparkSession, data_dir: str,
+                       warehouse_root: str | None = None) -> DataFrame:
+    """Backfill every sheet into a new star; report which sheet first loaded each order.
+
+    Rejected sheets are quarantined, the star is committed after the run and every
+    sheet's outcome is in the run log (see :func:`backfill`).
+    """
+    t = Tables(spark, data_dir)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "star"))
+    backfill(spark, t, wh)
+    return wh.fact_lineage().select(*REPLAY_COLUMNS)
+
 
+def resume_after_stop(spark: SparkSession, data_dir: str, runs_before_stop: int = 2,
+                      sheets_per_run: int | None = None,
+                      warehouse_root: str | None = None) -> DataFrame:
+    """A backfill stopped twice, once between runs and once mid-write, then resumed.
 
-def replay_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill every sheet; report which sheet first loaded each order of the fact."""
+    The sheets go in runs of ``sheets_per_run`` (a quarter of them when None). The
+    first attempt stops after ``runs_before_stop`` committed runs; the second writes a
+    run and stops before committing it; the third finishes. The result is the final
+    fact table with the sheet that loaded each order, as an uninterrupted replay gives.
+    """
     t = Tables(spark, data_dir)
-    _, star = replay(t)
-    return _replayed_facts(t, star.new_facts)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "star"))
+    if sheets_per_run is None:
+        n = t.sheets.count()
+        sheets_per_run = max(1, (n + 3) // 4)
+    backfill(spark, t, wh, sheets_per_run, max_runs=runs_before_stop)
+    backfill(spark, t, wh, sheets_per_run, max_runs=1, stop_before_commit=True)
+    backfill(spark, t, wh, sheets_per_run)
+    return wh.fact_lineage().select(*REPLAY_COLUMNS)
 
 
 def replay_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,66 +334,34 @@ def replay_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_payment(t.prior_payment, accepted_staged(t, gate)).select(*PAYMENT_COLUMNS)
 
 
-def sheet_sequence(t: Tables) -> DataFrame:
-    """Every received sheet with its 1-based load_seq (ReceivedAt, then BatchId)."""
+def sheet_sequence(sheets: DataFrame) -> DataFrame:
+    """Every sheet with its 1-based load_seq (ReceivedAt, then BatchId)."""
     return assign_consecutive_ids(
-        t.sheets.select("BatchId", "ReceivedAt"),
-        [F.col("ReceivedAt").asc(), F.col("BatchId").asc()], "load_seq", 0)
+        sheets, [F.col("ReceivedAt").asc(), F.col("BatchId").asc()], "load_seq", 0)
 
 
-def load_summary_per_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run log of a backfill: per sheet, its verdict and what each star table gained."""
-    t = Tables(spark, data_dir)
-    gate, star = replay(t)
-    seq = sheet_sequence(t)
+def load_summary_per_sheet(spark: SparkSession, data_dir: str,
+                           warehouse_root: str | None = None) -> DataFrame:
+    """Run log of a backfill: per sheet, its verdict and what each star table gained.
 
-    def per_batch(df: DataFrame, ord_col: str, name: str) -> DataFrame:
-        return (df.filter(F.col(ord_col).isNotNull())
-                .groupBy(F.col(f"{ord_col}.batch").alias("BatchId"))
-                .agg(F.count(F.lit(1)).alias(name)))
-
-    changes = price_changes(t, gate)
-    counts = [
-        per_batch(star.delivery, "_exp", "expired"),
-        per_batch(star.delivery, "_ins", "new_deliveries"),
-        per_batch(star.product, "_ins", "new_products"),
-        changes.filter(F.col("previous_price").isNotNull()).groupBy("BatchId")
-        .agg(F.count(F.lit(1)).alias("price_changes")),
-        per_batch(star.payment, "_ins", "new_payments"),
-        star.new_facts.groupBy("BatchId").agg(F.count(F.lit(1)).alias("new_orders")),
-    ]
-    out = seq.join(gate.select("BatchId", "passed"), "BatchId", "left")
-    names = ["expired", "new_deliveries", "new_products", "price_changes", "new_payments",
-             "new_orders"]
-    for df in counts:
-        out = out.join(df, "BatchId", "left")
-    return out.select("BatchId", "load_seq", F.coalesce("passed", F.lit(False)).alias("passed"),
-                      *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+    The backfill writes one run-log record per sheet as it handles it; the report is
+    that log read back, numbered in load order.
+    """
+    t = Tables(spark, data_dir)
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "star"))
+    backfill(spark, t, wh)
+    logged = wh.run_log()
+    names = [f.name for f in RUN_LOG_SCHEMA.fields][3:]
+    return (sheet_sequence(logged).select(
+        "BatchId", "load_seq", "passed",
+        *[F.when(F.col("passed"), F.col(n)).otherwise(F.lit(0)).cast("bigint").alias(n)
+          for n in names]))
 
 
 def price_changes(t: Tables, gate: DataFrame | None = None) -> DataFrame:
-    """Price history of every product over the accepted sheets, in arrival order.
-
-    One row per product and accepted sheet whose highest price differs from the
-    product's previous price, or is its first price. Prior prices are the start.
-    """
-    from pyspark.sql import Window
-
+    """Price history of every product over the accepted sheets, in arrival order."""
     gate = gate if gate is not None else verdicts(t)
-    staged = accepted_staged(t, gate)
-    sheet_prices = product_sheet_prices(staged).select(
-        "kname", F.col("_ord"), F.col("_as_of"), "price")
-    prior = (t.prior_product.withColumn("kname", nk("ProductName"))
-             .groupBy("kname").agg(F.min_by("UnitPrice", "ProductId").alias("price"))
-             .select("kname", F.lit(None).cast(sheet_prices.schema["_ord"].dataType).alias("_ord"),
-                     F.lit(None).cast("date").alias("_as_of"), "price"))
-    w = Window.partitionBy("kname").orderBy(F.col("_ord").asc_nulls_first())
-    seq = sheet_prices.unionByName(prior).withColumn("prev", F.lag("price").over(w))
-    return (seq.filter(F.col("_ord").isNotNull()
-                       & (F.col("prev").isNull() | (F.col("price") != F.col("prev"))))
-            .select(F.col("kname").alias("product_key"), F.col("_ord.batch").alias("BatchId"),
-                    F.col("_as_of").alias("valid_from"), F.col("price").alias("unit_price"),
-                    F.col("prev").alias("previous_price")))
+    return price_change_events(t.prior_product, accepted_staged(t, gate))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
