@@ -148,12 +148,13 @@ def run_log_records(sheets: DataFrame, gate: DataFrame, delivery: DataFrame,
                       *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
-def load_run(spark: SparkSession, t: Tables, warehouse: Warehouse, sheets: DataFrame,
+def load_run(spark: SparkSession, all_rows: DataFrame, warehouse: Warehouse, sheets: DataFrame,
              rules: list, single_sheet: int | None = None,
              stop_before_commit: bool = False) -> str | None:
     """One run: gate ``sheets``, quarantine the rejected ones, load the rest, commit.
 
-    The sheets' rows are staged once (PaymentDate parsed into ``payment_date``) as a
+    ``all_rows`` holds staging rows of any sheets; the run takes those of ``sheets``
+    (BatchId and ReceivedAt of each). The sheets' rows are staged once (PaymentDate parsed into ``payment_date``) as a
     temp view dropped on exit, also after an error. All rules are evaluated before
     anything is loaded. With ``single_sheet`` a failing sheet raises ``ValueError``
     after its failure report is logged, and nothing is written. Accepted sheets are
@@ -167,9 +168,9 @@ def load_run(spark: SparkSession, t: Tables, warehouse: Warehouse, sheets: DataF
     run_seq = warehouse.last_seq() + 1
     run_id = warehouse.new_run_id(run_seq)
     sheets = sheets.select("BatchId", "ReceivedAt")
-    rows = t.rows.join(sheets.select("BatchId"), "BatchId", "left_semi")
+    rows = all_rows.join(sheets.select("BatchId"), "BatchId", "left_semi")
     if single_sheet is not None:
-        rows = t.rows.filter(F.col("BatchId") == single_sheet)
+        rows = all_rows.filter(F.col("BatchId") == single_sheet)
     staged_rows = rows.withColumn("payment_date", parse_payment_date("PaymentDate"))
     with staged_batch(staged_rows) as batch:
         report = evaluate_rules(sheets, batch.drop("payment_date"), rules)
@@ -215,7 +216,7 @@ def ingest_sheet(spark: SparkSession, t: Tables, batch_id: int, warehouse: Wareh
     """
     warehouse.create_if_absent(seed_tables(t))
     sheet = t.sheets.filter(F.col("BatchId") == batch_id)
-    load_run(spark, t, warehouse, sheet, rules_of(t), single_sheet=batch_id)
+    load_run(spark, t.rows, warehouse, sheet, rules_of(t), single_sheet=batch_id)
     return batch_id
 
 
@@ -266,7 +267,7 @@ def backfill(spark: SparkSession, t: Tables, warehouse: Warehouse,
     for i in range(runs):
         chunk = seq.filter(((F.col("pos") - 1) / size).cast("long") == i)
         last = i == runs - 1
-        load_run(spark, t, warehouse, chunk, rules,
+        load_run(spark, t.rows, warehouse, chunk, rules,
                  stop_before_commit=stop_before_commit and last)
     return runs - (1 if stop_before_commit else 0)
 
