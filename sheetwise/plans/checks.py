@@ -46,7 +46,7 @@ def reject_failed_sheets(spark: SparkSession, data_dir: str,
                   "BatchId"))
     root = quarantine_root or scratch_path(spark, "quarantine")
     rows.write.partitionBy("BatchId").parquet(root)
-    back = spark.read.parquet(root)
+    back = spark.read.schema(rows.schema).parquet(root)
     return back.select("BatchId", *[c for c in t.rows.columns if c != "BatchId"], "received_at")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Checkpoints, snapshots and quarantined rows are written below it, so it must be a
-    folder every executor can reach (HDFS, S3, a shared mount). It is read from the
-    session and never invented: an unset folder is an error.
+    Checkpoints, snapshots and quarantined rows are written below it, so on a cluster
+    it must be a folder every executor can reach (HDFS, S3, a shared mount), and an
+    unset folder is an error. Only a local-mode session, whose executors share the
+    driver's disk, gets a fresh folder of its own when the setting is absent.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,7 +47,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="sheetwise-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
