@@ -52,3 +52,52 @@ def one_sheet(t: Tables, batch_id: int) -> DataFrame:
     """The rows of one sheet, staged with its arrival order and load date."""
     return stage_rows(t.rows.filter(F.col("BatchId") == batch_id),
                       t.sheets.filter(F.col("BatchId") == batch_id))
+
+
+# ---------------------------------------------------------------- reference SQL pieces
+# DuckDB text shared by the reference SQL of the queries: the normalised key, the strict
+# PaymentDate parser, the gate spelled out column by column, and the sheet that a
+# single-sheet job loads when none is named.
+
+def sql_nk(col: str) -> str:
+    """Normalised key in DuckDB: outer spaces removed, then lower-cased."""
+    return f"lower(trim({col}, ' '))"
+
+
+def sql_parse_date(col: str) -> str:
+    """PaymentDate text as a date in DuckDB: yyyy-MM-dd or dd/MM/yyyy, else null."""
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) "
+            f"WHEN regexp_full_match({col}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+            f"THEN CAST(try_strptime({col}, '%d/%m/%Y') AS DATE) END")
+
+
+def sql_utc_date(col: str) -> str:
+    return f"CAST(timezone('UTC', {col}) AS DATE)"
+
+
+REQUIRED_COLUMNS = ["OrderNumber", "ClientName", "ProductName", "ProductType", "UnitPrice",
+                    "ProductQuantity", "TotalPrice", "Currency", "DeliveryAddress",
+                    "DeliveryPostcode", "PaymentType", "PaymentBillingCode", "PaymentDate"]
+
+GATE_SQL = f"""
+sheet_faults AS (
+  SELECT BatchId,
+         (COUNT(OrderNumber) > COUNT(DISTINCT OrderNumber))::INT
+         + {" + ".join(f"(COUNT(*) FILTER (WHERE {c} IS NULL) > 0)::INT" for c in REQUIRED_COLUMNS)}
+         + (COUNT(*) FILTER (WHERE PaymentDate IS NOT NULL
+                             AND ({sql_parse_date("PaymentDate")}) IS NULL) > 0)::INT
+         + (COUNT(*) FILTER (WHERE UnitPrice * ProductQuantity <> TotalPrice) > 0)::INT
+           AS failed_rules
+  FROM order_rows GROUP BY BatchId),
+gate AS (
+  SELECT s.BatchId, s.ReceivedAt, CAST(COALESCE(f.failed_rules, 0) AS BIGINT) AS failed_rules,
+         COALESCE(f.failed_rules, 0) = 0 AS passed
+  FROM order_sheets s LEFT JOIN sheet_faults f USING (BatchId))"""
+
+CHOSEN_SHEET_SQL = f"""{GATE_SQL},
+chosen AS (
+  SELECT BatchId, ReceivedAt, {sql_utc_date("ReceivedAt")} AS as_of FROM gate
+  WHERE passed AND BatchId IN (SELECT BatchId FROM order_rows)
+  ORDER BY ReceivedAt, BatchId LIMIT 1),
+b AS (SELECT r.* FROM order_rows r WHERE r.BatchId = (SELECT BatchId FROM chosen))"""
