@@ -60,8 +60,13 @@ def one_sheet(t: Tables, batch_id: int) -> DataFrame:
 # single-sheet job loads when none is named.
 
 def sql_nk(col: str) -> str:
-    """Normalised key in DuckDB: outer spaces removed, then lower-cased."""
-    return f"lower(trim({col}, ' '))"
+    """Normalised key in DuckDB: outer spaces removed, then lower-cased.
+
+    DuckDB lower-cases one code point to one, while Spark (like Java and Python) uses
+    the full Unicode mapping, where U+0130 (capital I with dot above) becomes 'i'
+    followed by U+0307; the replacement makes the two agree.
+    """
+    return f"lower(replace(trim({col}, ' '), chr(304), 'i' || chr(775)))"
 
 
 def sql_parse_date(col: str) -> str:

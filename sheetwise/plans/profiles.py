@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sheetwise.functions.dates import parse_payment_date, utc_date
 from sheetwise.functions.keys import nk, nulls_last_key
-from sheetwise.plans.common import accepted_staged, verdicts
+from sheetwise.plans.common import (GATE_SQL, accepted_staged, sql_nk, sql_parse_date,
+                                     sql_utc_date, verdicts)
 from sheetwise.sources.tables import STAGING_COLUMNS, Tables
 
 NATURAL_KEY_COLUMNS = ["ClientName", "ProductName", "ProductType", "Currency",
@@ -289,3 +290,180 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.lit(dim_name).alias("dimension"),
                                     F.col("orphans").cast("bigint")))
     return _union(parts).withColumn("passed", F.col("orphans") == 0)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Natural-key values with two or more raw spellings of one normalised key.
+SPELLING_VARIANTS_SQL = f"""
+WITH m AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS raw FROM order_rows WHERE {c} IS NOT NULL"
+    for c in NATURAL_KEY_COLUMNS)})
+SELECT column_name, {sql_nk("raw")} AS key, CAST(COUNT(DISTINCT raw) AS BIGINT) AS spellings,
+       CAST(COUNT(*) AS BIGINT) AS rows, list_sort(list_distinct(list(raw))) AS raw_values
+FROM m GROUP BY column_name, key HAVING COUNT(DISTINCT raw) >= 2"""
+
+# Blanks, cardinality, lengths, padding and non-ASCII cells of each text column.
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls,
+       CAST(COUNT(DISTINCT {c}) AS BIGINT) AS distinct_values,
+       CAST(min(length({c})) AS INTEGER) AS min_length,
+       CAST(max(length({c})) AS INTEGER) AS max_length,
+       CAST(COUNT(*) FILTER (WHERE regexp_matches({c}, '^[ \t]|[ \t]$')) AS BIGINT) AS padded,
+       CAST(COUNT(*) FILTER (WHERE regexp_matches({c}, '[^[:ascii:]]')) AS BIGINT) AS non_ascii
+FROM order_rows""" for c in TEXT_COLUMNS)
+
+# Size, orders, blank cells, payment dates, value and clients of every received sheet.
+BATCH_PROFILE_SQL = f"""
+WITH r AS (SELECT *, {" + ".join(f"({c} IS NULL)::INT" for c in STAGING_COLUMNS)} AS nulls,
+                  {sql_parse_date("PaymentDate")} AS pd FROM order_rows)
+SELECT CAST(s.BatchId AS BIGINT) AS BatchId, s.ReceivedAt, CAST(COUNT(r.BatchId) AS BIGINT) AS rows,
+       CAST(COUNT(DISTINCT r.OrderNumber) AS BIGINT) AS distinct_orders,
+       CAST(COALESCE(SUM(r.nulls), 0) AS BIGINT) AS null_cells,
+       min(r.pd) AS first_payment_date, max(r.pd) AS last_payment_date,
+       CAST(SUM(r.TotalPrice) AS DECIMAL(28, 2)) AS total_value,
+       CAST(COUNT(DISTINCT {sql_nk("r.ClientName")}) AS BIGINT) AS clients
+FROM order_sheets s LEFT JOIN r USING (BatchId) GROUP BY s.BatchId, s.ReceivedAt"""
+
+_ROW_TEXT = " || chr(31) || ".join(
+    f"COALESCE('v' || CAST({c} AS VARCHAR), 'n')" for c in ["SheetRow"] + STAGING_COLUMNS)
+
+# Sheets whose rows repeat, as a multiset, those of an earlier sheet.
+RESENT_SHEETS_SQL = f"""
+WITH content AS (SELECT BatchId, string_agg({_ROW_TEXT}, chr(30) ORDER BY {_ROW_TEXT}) AS c
+                 FROM order_rows GROUP BY BatchId),
+s AS (SELECT s.*, c.c FROM order_sheets s JOIN content c USING (BatchId)),
+pairs AS (SELECT a.BatchId, b.BatchId AS original_batch_id, a.SourceFile = b.SourceFile AS same_file,
+                 CAST(floor((epoch_us(a.ReceivedAt) - epoch_us(b.ReceivedAt)) / 3600000000) AS BIGINT)
+                   AS hours_later,
+                 row_number() OVER (PARTITION BY a.BatchId ORDER BY b.ReceivedAt, b.BatchId) AS k
+          FROM s a JOIN s b ON a.c = b.c
+           AND (b.ReceivedAt < a.ReceivedAt OR (b.ReceivedAt = a.ReceivedAt AND b.BatchId < a.BatchId)))
+SELECT CAST(BatchId AS BIGINT) AS BatchId, CAST(original_batch_id AS BIGINT) AS original_batch_id,
+       same_file, hours_later
+FROM pairs WHERE k = 1"""
+
+# Distinct staged rows paid more than 30 days before their sheet arrived.
+LATE_ROWS_SQL = f"""
+WITH r AS (SELECT DISTINCT r.BatchId, r.SheetRow, r.OrderNumber,
+                  {sql_parse_date("r.PaymentDate")} AS payment_date,
+                  {sql_utc_date("s.ReceivedAt")} AS received_date
+           FROM order_rows r JOIN order_sheets s USING (BatchId))
+SELECT CAST(BatchId AS BIGINT) AS BatchId, CAST(SheetRow AS BIGINT) AS SheetRow, OrderNumber,
+       payment_date, received_date, CAST(received_date - payment_date AS INTEGER) AS days_late
+FROM r WHERE payment_date IS NOT NULL AND received_date - payment_date > 30"""
+
+# Orders sent more than once with different amounts.
+RESENT_ORDER_CONFLICTS_SQL = """
+WITH occ AS (SELECT OrderNumber, TotalPrice, ProductQuantity, Currency, BatchId, FALSE AS p
+             FROM order_rows WHERE OrderNumber IS NOT NULL
+             UNION ALL
+             SELECT OrderNumber, TotalPrice, ProductQuantity, Currency, NULL, TRUE FROM prior_fact)
+SELECT OrderNumber,
+       CAST(COUNT(DISTINCT struct_pack(t := TotalPrice, q := ProductQuantity, c := Currency))
+            AS BIGINT) AS versions,
+       CAST(COUNT(DISTINCT BatchId) AS BIGINT) AS sheets, bool_or(p) AS in_prior
+FROM occ GROUP BY OrderNumber
+HAVING COUNT(DISTINCT struct_pack(t := TotalPrice, q := ProductQuantity, c := Currency)) >= 2"""
+
+_OTHER_COLUMNS = [c for c in STAGING_COLUMNS if c not in ("UnitPrice", "OrderNumber")]
+
+# Products whose rows disagree on the type, and the type a load would keep.
+PRODUCT_TYPE_CONFLICTS_SQL = f"""
+WITH r AS (SELECT *, {sql_nk("ProductName")} AS product_key FROM order_rows
+           WHERE ProductName IS NOT NULL),
+t AS (SELECT product_key, list_sort(list_distinct(list({sql_nk("ProductType")}))) AS types
+      FROM r WHERE ProductType IS NOT NULL GROUP BY product_key
+      HAVING COUNT(DISTINCT {sql_nk("ProductType")}) >= 2),
+c AS (SELECT product_key, ProductType AS chosen_type,
+             row_number() OVER (PARTITION BY product_key ORDER BY UnitPrice DESC,
+                                OrderNumber, {", ".join(_OTHER_COLUMNS)}) AS k
+      FROM r WHERE UnitPrice IS NOT NULL AND ProductType IS NOT NULL)
+SELECT t.product_key, t.types, c.chosen_type
+FROM t LEFT JOIN c ON c.product_key = t.product_key AND c.k = 1"""
+
+# Sheets holding an internal rename or move, with the numbers of such pairs.
+REPLAY_UNSAFE_SHEETS_SQL = f"""
+WITH ids AS (SELECT DISTINCT BatchId, {sql_nk("DeliveryAddress")} AS ka,
+                    {sql_nk("DeliveryPostcode")} AS kp, {sql_nk("ClientName")} AS kn
+             FROM order_rows WHERE DeliveryAddress IS NOT NULL AND DeliveryPostcode IS NOT NULL
+               AND ClientName IS NOT NULL),
+pairs AS (SELECT a.BatchId,
+                 COUNT(*) FILTER (WHERE a.ka = b.ka AND a.kp = b.kp AND a.kn < b.kn) AS renames,
+                 COUNT(*) FILTER (WHERE a.kn = b.kn AND a.ka < b.ka AND a.kp <> b.kp) AS moves
+          FROM ids a JOIN ids b ON a.BatchId = b.BatchId
+           AND (a.kn = b.kn OR (a.ka = b.ka AND a.kp = b.kp))
+          GROUP BY a.BatchId)
+SELECT CAST(BatchId AS BIGINT) AS BatchId, CAST(renames AS BIGINT) AS renames,
+       CAST(moves AS BIGINT) AS moves
+FROM pairs WHERE renames > 0 OR moves > 0"""
+
+# Sheets whose newest payment date lags the progress of earlier sheets by over a week.
+OUT_OF_ORDER_SHEETS_SQL = f"""
+WITH c AS (SELECT s.BatchId, s.ReceivedAt, max({sql_parse_date("r.PaymentDate")}) AS content_date
+           FROM order_sheets s JOIN order_rows r USING (BatchId)
+           GROUP BY s.BatchId, s.ReceivedAt HAVING content_date IS NOT NULL),
+w AS (SELECT *, max(content_date) OVER (ORDER BY ReceivedAt, BatchId
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_date FROM c)
+SELECT CAST(BatchId AS BIGINT) AS BatchId, content_date, watermark_date,
+       CAST(watermark_date - content_date AS INTEGER) AS lag_days
+FROM w WHERE watermark_date - content_date > 7"""
+
+# Accepted rows priced more than half away from their product's lower median price.
+PRICE_OUTLIERS_SQL = f"""
+WITH {GATE_SQL.strip()},
+r AS (SELECT *, {sql_nk("ProductName")} AS product_key FROM order_rows
+      WHERE BatchId IN (SELECT BatchId FROM gate WHERE passed)
+        AND ProductName IS NOT NULL AND UnitPrice IS NOT NULL),
+o AS (SELECT product_key, UnitPrice,
+             row_number() OVER (PARTITION BY product_key ORDER BY UnitPrice) AS k,
+             COUNT(*) OVER (PARTITION BY product_key) AS n FROM r),
+m AS (SELECT product_key, UnitPrice AS median_price FROM o WHERE k = (n + 1) // 2)
+SELECT DISTINCT CAST(BatchId AS BIGINT) AS BatchId, CAST(SheetRow AS BIGINT) AS SheetRow,
+       OrderNumber, product_key, UnitPrice, median_price,
+       CAST(CAST(UnitPrice - median_price AS DOUBLE) / CAST(median_price AS DOUBLE) AS DOUBLE)
+         AS deviation
+FROM r JOIN m USING (product_key)
+WHERE median_price > 0 AND abs(UnitPrice - median_price) > median_price / 2"""
+
+# Eight invariant checks over the stored dimensions.
+DIMENSION_INTEGRITY_AUDIT_SQL = f"""
+WITH c AS (
+  SELECT 'delivery_identity_unique' AS check_name,
+         (SELECT COUNT(*) - COUNT(DISTINCT ({sql_nk("DeliveryAddress")}, {sql_nk("DeliveryPostcode")},
+                 {sql_nk("ClientName")})) FROM prior_delivery) AS violations
+  UNION ALL SELECT 'delivery_current_with_valid_to',
+         (SELECT COUNT(*) FROM prior_delivery WHERE MostRecent = 1 AND ValidTo IS NOT NULL)
+  UNION ALL SELECT 'delivery_expired_without_valid_to',
+         (SELECT COUNT(*) FROM prior_delivery WHERE MostRecent = 0 AND ValidTo IS NULL)
+  UNION ALL SELECT 'delivery_flag_invalid',
+         (SELECT COUNT(*) FROM prior_delivery WHERE MostRecent IS NULL OR MostRecent NOT IN (0, 1))
+  UNION ALL SELECT 'product_name_unique',
+         (SELECT COUNT(*) - COUNT(DISTINCT {sql_nk("ProductName")}) FROM prior_product)
+  UNION ALL SELECT 'payment_code_unique',
+         (SELECT COUNT(*) - COUNT(DISTINCT PaymentBillingCode) FROM prior_payment)
+  UNION ALL SELECT 'payment_code_unique_normalised',
+         (SELECT COUNT(*) - COUNT(DISTINCT {sql_nk("PaymentBillingCode")}) FROM prior_payment)
+  UNION ALL SELECT 'ids_consecutive',
+         (SELECT (SELECT COALESCE(max(DeliveryId), 0) - COUNT(DISTINCT DeliveryId)
+                  FILTER (WHERE DeliveryId >= 1) FROM prior_delivery)
+               + (SELECT COALESCE(max(ProductId), 0) - COUNT(DISTINCT ProductId)
+                  FILTER (WHERE ProductId >= 1) FROM prior_product)
+               + (SELECT COALESCE(max(PaymentId), 0) - COUNT(DISTINCT PaymentId)
+                  FILTER (WHERE PaymentId >= 1) FROM prior_payment)))
+SELECT check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM c"""
+
+# Fact rows whose surrogate keys point at no dimension row.
+FOREIGN_KEY_AUDIT_SQL = """
+SELECT 'DeliveryId' AS key_column, 'dim_delivery_details' AS dimension,
+       CAST(COUNT(*) AS BIGINT) AS orphans, COUNT(*) = 0 AS passed
+FROM prior_fact f WHERE f.DeliveryId IS NULL
+   OR f.DeliveryId NOT IN (SELECT DeliveryId FROM prior_delivery WHERE DeliveryId IS NOT NULL)
+UNION ALL
+SELECT 'ProductId', 'dim_product_details', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0
+FROM prior_fact f WHERE f.ProductId IS NULL
+   OR f.ProductId NOT IN (SELECT ProductId FROM prior_product WHERE ProductId IS NOT NULL)
+UNION ALL
+SELECT 'PaymentId', 'dim_payment_details', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0
+FROM prior_fact f WHERE f.PaymentId IS NULL
+   OR f.PaymentId NOT IN (SELECT PaymentId FROM prior_payment WHERE PaymentId IS NOT NULL)"""

@@ -20,6 +20,21 @@ CASES = {
     "unloaded_orders": (checks.unloaded_orders, checks.UNLOADED_ORDERS_SQL),
     "rejection_rate_by_month": (checks.rejection_rate_by_month,
                                 checks.REJECTION_RATE_BY_MONTH_SQL),
+    "spelling_variants": (profiles.spelling_variants, profiles.SPELLING_VARIANTS_SQL),
+    "column_profile": (profiles.column_profile, profiles.COLUMN_PROFILE_SQL),
+    "batch_profile": (profiles.batch_profile, profiles.BATCH_PROFILE_SQL),
+    "resent_sheets": (profiles.resent_sheets, profiles.RESENT_SHEETS_SQL),
+    "late_rows": (profiles.late_rows, profiles.LATE_ROWS_SQL),
+    "resent_order_conflicts": (profiles.resent_order_conflicts,
+                               profiles.RESENT_ORDER_CONFLICTS_SQL),
+    "product_type_conflicts": (profiles.product_type_conflicts,
+                               profiles.PRODUCT_TYPE_CONFLICTS_SQL),
+    "replay_unsafe_sheets": (profiles.replay_unsafe_sheets, profiles.REPLAY_UNSAFE_SHEETS_SQL),
+    "out_of_order_sheets": (profiles.out_of_order_sheets, profiles.OUT_OF_ORDER_SHEETS_SQL),
+    "price_outliers": (profiles.price_outliers, profiles.PRICE_OUTLIERS_SQL),
+    "dimension_integrity_audit": (profiles.dimension_integrity_audit,
+                                  profiles.DIMENSION_INTEGRITY_AUDIT_SQL),
+    "foreign_key_audit": (profiles.foreign_key_audit, profiles.FOREIGN_KEY_AUDIT_SQL),
 }
 
 
