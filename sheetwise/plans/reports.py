@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetwise.functions.dates import month_start
 from sheetwise.functions.keys import nk
+from sheetwise.plans.common import sql_nk
 from sheetwise.plans.loading import replay, run_ingest
 from sheetwise.session import scratch_path
 from sheetwise.sources.tables import DELIVERY_COLUMNS, Tables
@@ -115,10 +116,11 @@ def revenue_rollup_country_city(spark: SparkSession, data_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("n"), F.sum("TotalPrice").alias("v"))
     joined = per_row.join(t.prior_delivery.select("DeliveryId", "DeliveryCountry",
                                                   "DeliveryCity"), "DeliveryId")
+    level = F.grouping("DeliveryCountry") + F.grouping("DeliveryCity")
     return (joined.rollup("DeliveryCountry", "DeliveryCity")
             .agg(F.sum("n").cast("bigint").alias("orders"),
                  F.sum("v").cast("decimal(28,2)").alias("revenue"),
-                 F.grouping_id().alias("g"))
+                 level.alias("g"))
             .select(F.col("g").cast("int").alias("level"), "DeliveryCountry", "DeliveryCity",
                     "orders", "revenue"))
 
@@ -265,3 +267,147 @@ def current_rows_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.array_sort(F.collect_list("DeliveryId")).alias("delivery_ids"),
                  F.array_sort(F.collect_set(nk("DeliveryAddress"))).alias("addresses"))
             .filter(F.col("current_rows") >= 2))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DELIVERY_SQL_COLUMNS = """CAST(d.DeliveryId AS BIGINT) AS DeliveryId, d.ClientName,
+       d.DeliveryAddress, d.DeliveryPostcode, d.DeliveryCity, d.DeliveryCountry,
+       d.DeliveryContactNumber, d.ValidFrom, d.ValidTo, CAST(d.MostRecent AS INTEGER) AS MostRecent"""
+
+# Every stored delivery row with the summed value of its orders.
+REVENUE_BY_DELIVERY_SQL = f"""
+SELECT {_DELIVERY_SQL_COLUMNS},
+       (SELECT CAST(SUM(f.TotalPrice) AS DECIMAL(28, 2)) FROM prior_fact f
+        WHERE f.DeliveryId = d.DeliveryId) AS TotalPrice
+FROM prior_delivery d ORDER BY d.DeliveryId"""
+
+# Orders, units and revenue per product type and currency.
+REVENUE_BY_PRODUCT_TYPE_SQL = """
+SELECT p.ProductType, f.Currency, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(SUM(f.ProductQuantity) AS BIGINT) AS units,
+       CAST(SUM(f.TotalPrice) AS DECIMAL(28, 2)) AS revenue
+FROM prior_fact f JOIN prior_product p ON f.ProductId = p.ProductId
+GROUP BY p.ProductType, f.Currency"""
+
+# Orders, revenue and distinct delivery rows per payment month and currency.
+MONTHLY_REVENUE_BY_CURRENCY_SQL = """
+SELECT CAST(date_trunc('month', y.PaymentDate) AS DATE) AS month, f.Currency,
+       CAST(COUNT(*) AS BIGINT) AS orders, CAST(SUM(f.TotalPrice) AS DECIMAL(28, 2)) AS revenue,
+       CAST(COUNT(DISTINCT f.DeliveryId) AS BIGINT) AS clients
+FROM prior_fact f JOIN prior_payment y ON f.PaymentId = y.PaymentId
+GROUP BY 1, f.Currency"""
+
+# Revenue by country and city with country subtotals and a grand total.
+REVENUE_ROLLUP_COUNTRY_CITY_SQL = """
+SELECT CAST(GROUPING(d.DeliveryCountry) + GROUPING(d.DeliveryCity) AS INTEGER) AS level,
+       d.DeliveryCountry, d.DeliveryCity, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(SUM(f.TotalPrice) AS DECIMAL(28, 2)) AS revenue
+FROM prior_fact f JOIN prior_delivery d ON f.DeliveryId = d.DeliveryId
+GROUP BY ROLLUP (d.DeliveryCountry, d.DeliveryCity)"""
+
+# The five products with the highest revenue within each product type.
+TOP_PRODUCTS_PER_TYPE_SQL = """
+WITH r AS (SELECT p.ProductType, p.ProductId, p.ProductName, SUM(f.TotalPrice) AS revenue
+           FROM prior_fact f JOIN prior_product p ON f.ProductId = p.ProductId
+           GROUP BY p.ProductType, p.ProductId, p.ProductName),
+k AS (SELECT *, row_number() OVER (PARTITION BY ProductType ORDER BY revenue DESC, ProductId)
+                AS rank FROM r)
+SELECT ProductType, CAST(rank AS INTEGER) AS rank, CAST(ProductId AS BIGINT) AS ProductId,
+       ProductName, CAST(revenue AS DECIMAL(28, 2)) AS revenue
+FROM k WHERE rank <= 5"""
+
+# Delivery rows valid on 2023-06-30.
+DELIVERY_AS_OF_SQL = f"""
+SELECT {_DELIVERY_SQL_COLUMNS} FROM prior_delivery d
+WHERE (d.ValidFrom IS NULL OR d.ValidFrom <= DATE '2023-06-30')
+  AND (d.ValidTo IS NULL OR d.ValidTo > DATE '2023-06-30')"""
+
+# Expired delivery rows holding orders, with the client's current rows.
+ORDERS_ON_EXPIRED_ROWS_SQL = f"""
+WITH per_row AS (SELECT DeliveryId, COUNT(*) AS orders, SUM(TotalPrice) AS revenue
+                 FROM prior_fact GROUP BY DeliveryId),
+cur AS (SELECT {sql_nk("ClientName")} AS ck, list_sort(list(CAST(DeliveryId AS BIGINT))) AS ids
+        FROM prior_delivery WHERE MostRecent = 1 GROUP BY ck)
+SELECT CAST(d.DeliveryId AS BIGINT) AS DeliveryId, d.ClientName,
+       CAST(p.orders AS BIGINT) AS orders, CAST(p.revenue AS DECIMAL(28, 2)) AS revenue,
+       COALESCE(c.ids, []::BIGINT[]) AS current_ids
+FROM prior_delivery d JOIN per_row p ON p.DeliveryId = d.DeliveryId
+LEFT JOIN cur c ON c.ck = {sql_nk("d.ClientName")}
+WHERE d.MostRecent = 0"""
+
+# Billing codes stored more than once under one normalised key.
+PAYMENT_CODE_CASE_COLLISIONS_SQL = f"""
+WITH g AS (SELECT {sql_nk("PaymentBillingCode")} AS code_key,
+                  list_sort(list(CAST(PaymentId AS BIGINT))) AS payment_ids,
+                  list_sort(list(PaymentBillingCode)) AS codes,
+                  CAST(min(PaymentId) AS BIGINT) AS lookup_id
+           FROM prior_payment GROUP BY code_key HAVING COUNT(*) >= 2)
+SELECT code_key, payment_ids, codes, lookup_id,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM prior_fact f
+        WHERE list_contains(g.payment_ids, CAST(f.PaymentId AS BIGINT))) AS fact_rows
+FROM g"""
+
+# One wide row per order with its delivery, product and payment attributes.
+DENORMALIZED_ORDERS_SQL = """
+SELECT f.OrderNumber, CAST(f.DeliveryId AS BIGINT) AS DeliveryId,
+       CAST(f.ProductId AS BIGINT) AS ProductId, CAST(f.PaymentId AS BIGINT) AS PaymentId,
+       f.TotalPrice, f.Currency, CAST(f.ProductQuantity AS BIGINT) AS ProductQuantity,
+       d.ClientName, d.DeliveryAddress, d.DeliveryPostcode, d.DeliveryCity, d.DeliveryCountry,
+       CAST(d.MostRecent AS INTEGER) AS MostRecent, p.ProductName, p.ProductType, p.UnitPrice,
+       y.PaymentBillingCode, y.PaymentType, y.PaymentDate
+FROM prior_fact f JOIN prior_delivery d ON f.DeliveryId = d.DeliveryId
+JOIN prior_product p ON f.ProductId = p.ProductId
+JOIN prior_payment y ON f.PaymentId = y.PaymentId"""
+
+# Running order value per delivery row in payment-date order.
+CLIENT_RUNNING_REVENUE_SQL = """
+SELECT f.OrderNumber, CAST(f.DeliveryId AS BIGINT) AS DeliveryId, y.PaymentDate,
+       CAST(row_number() OVER w AS BIGINT) AS order_seq,
+       CAST(SUM(f.TotalPrice) OVER w AS DECIMAL(28, 2)) AS running_revenue
+FROM prior_fact f JOIN prior_payment y ON f.PaymentId = y.PaymentId
+WINDOW w AS (PARTITION BY f.DeliveryId ORDER BY y.PaymentDate NULLS FIRST, f.OrderNumber
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+# First and last payment date and order count per delivery row.
+FIRST_LAST_ORDER_PER_DELIVERY_SQL = """
+SELECT CAST(f.DeliveryId AS BIGINT) AS DeliveryId, CAST(COUNT(*) AS BIGINT) AS orders,
+       min(y.PaymentDate) AS first_payment_date, max(y.PaymentDate) AS last_payment_date,
+       CAST(COUNT(DISTINCT f.PaymentId) AS BIGINT) AS distinct_payments
+FROM prior_fact f JOIN prior_payment y ON f.PaymentId = y.PaymentId
+GROUP BY f.DeliveryId"""
+
+# Revenue over every combination of normalised payment type and currency.
+REVENUE_CUBE_PAYMENT_TYPE_CURRENCY_SQL = f"""
+SELECT CAST(GROUPING({sql_nk("y.PaymentType")}, f.Currency) AS INTEGER) AS grouping,
+       {sql_nk("y.PaymentType")} AS payment_type, f.Currency,
+       CAST(COUNT(*) AS BIGINT) AS orders, CAST(SUM(f.TotalPrice) AS DECIMAL(28, 2)) AS revenue
+FROM prior_fact f JOIN prior_payment y ON f.PaymentId = y.PaymentId
+GROUP BY CUBE ({sql_nk("y.PaymentType")}, f.Currency)"""
+
+# Order lines grouped back into orders by the order-number stem.
+ORDER_LINE_COUNTS_SQL = """
+SELECT CASE WHEN strpos(OrderNumber, '-') > 0
+            THEN regexp_extract(OrderNumber, '^(.*)-[^-]*$', 1) ELSE OrderNumber END AS order_base,
+       CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(ProductQuantity) AS BIGINT) AS units,
+       CAST(SUM(TotalPrice) AS DECIMAL(28, 2)) AS revenue,
+       list_sort(list_distinct(list(Currency))) AS currencies
+FROM prior_fact GROUP BY order_base"""
+
+# The ten clients with the highest order value over all their delivery rows.
+TOP_CLIENTS_BY_REVENUE_SQL = f"""
+WITH c AS (SELECT {sql_nk("d.ClientName")} AS client_key, SUM(f.TotalPrice) AS revenue,
+                  COUNT(f.OrderNumber) AS orders, COUNT(DISTINCT d.DeliveryId) AS delivery_rows
+           FROM prior_delivery d LEFT JOIN prior_fact f ON f.DeliveryId = d.DeliveryId
+           GROUP BY client_key HAVING SUM(f.TotalPrice) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, client_key) AS INTEGER) AS rank,
+       client_key, CAST(revenue AS DECIMAL(28, 2)) AS revenue, CAST(orders AS BIGINT) AS orders,
+       CAST(delivery_rows AS BIGINT) AS delivery_rows
+FROM c ORDER BY revenue DESC, client_key LIMIT 10"""
+
+# Clients holding several current delivery rows.
+CURRENT_ROWS_PER_CLIENT_SQL = f"""
+SELECT {sql_nk("ClientName")} AS client_key, CAST(COUNT(*) AS BIGINT) AS current_rows,
+       list_sort(list(CAST(DeliveryId AS BIGINT))) AS delivery_ids,
+       list_sort(list_distinct(list({sql_nk("DeliveryAddress")}))) AS addresses
+FROM prior_delivery WHERE MostRecent = 1 GROUP BY client_key HAVING COUNT(*) >= 2"""

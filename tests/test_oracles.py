@@ -35,6 +35,31 @@ CASES = {
     "dimension_integrity_audit": (profiles.dimension_integrity_audit,
                                   profiles.DIMENSION_INTEGRITY_AUDIT_SQL),
     "foreign_key_audit": (profiles.foreign_key_audit, profiles.FOREIGN_KEY_AUDIT_SQL),
+    "revenue_by_delivery": (reports.revenue_by_delivery, reports.REVENUE_BY_DELIVERY_SQL),
+    "revenue_by_product_type": (reports.revenue_by_product_type,
+                                reports.REVENUE_BY_PRODUCT_TYPE_SQL),
+    "monthly_revenue_by_currency": (reports.monthly_revenue_by_currency,
+                                    reports.MONTHLY_REVENUE_BY_CURRENCY_SQL),
+    "revenue_rollup_country_city": (reports.revenue_rollup_country_city,
+                                    reports.REVENUE_ROLLUP_COUNTRY_CITY_SQL),
+    "top_products_per_type": (reports.top_products_per_type, reports.TOP_PRODUCTS_PER_TYPE_SQL),
+    "delivery_as_of": (reports.delivery_as_of, reports.DELIVERY_AS_OF_SQL),
+    "orders_on_expired_rows": (reports.orders_on_expired_rows,
+                               reports.ORDERS_ON_EXPIRED_ROWS_SQL),
+    "payment_code_case_collisions": (reports.payment_code_case_collisions,
+                                     reports.PAYMENT_CODE_CASE_COLLISIONS_SQL),
+    "denormalized_orders": (reports.denormalized_orders, reports.DENORMALIZED_ORDERS_SQL),
+    "client_running_revenue": (reports.client_running_revenue,
+                               reports.CLIENT_RUNNING_REVENUE_SQL),
+    "first_last_order_per_delivery": (reports.first_last_order_per_delivery,
+                                      reports.FIRST_LAST_ORDER_PER_DELIVERY_SQL),
+    "revenue_cube_payment_type_currency": (reports.revenue_cube_payment_type_currency,
+                                           reports.REVENUE_CUBE_PAYMENT_TYPE_CURRENCY_SQL),
+    "order_line_counts": (reports.order_line_counts, reports.ORDER_LINE_COUNTS_SQL),
+    "top_clients_by_revenue": (reports.top_clients_by_revenue,
+                               reports.TOP_CLIENTS_BY_REVENUE_SQL),
+    "current_rows_per_client": (reports.current_rows_per_client,
+                                reports.CURRENT_ROWS_PER_CLIENT_SQL),
 }
 
 
