@@ -36,15 +36,19 @@ def choose_sheet(t: Tables, gate: DataFrame | None = None) -> int:
     """The sheet a single-sheet job loads when none is named.
 
     It is the earliest received sheet, by ReceivedAt then BatchId, that has rows and
-    passes the gate: the sheet the next incremental run over the prior star would load.
+    passes the gate: the sheet the next incremental run over the prior star would
+    load. When no sheet with rows passes, the earliest sheet with rows is taken, then
+    the earliest sheet at all; jobs that gate (run_ingest) then leave the star as it is.
     """
     gate = gate if gate is not None else verdicts(t)
-    nonempty = t.rows.select("BatchId").distinct()
-    row = (t.sheets.join(gate.filter("passed"), "BatchId", "left_semi")
-           .join(nonempty, "BatchId", "left_semi")
-           .orderBy("ReceivedAt", "BatchId").select("BatchId").first())
+    nonempty = t.rows.select("BatchId").distinct().withColumn("has_rows", F.lit(True))
+    row = (t.sheets.join(gate.select("BatchId", "passed"), "BatchId", "left")
+           .join(nonempty, "BatchId", "left")
+           .orderBy(F.col("has_rows").isNull(), ~F.coalesce(F.col("passed"), F.lit(False)),
+                    "ReceivedAt", "BatchId")
+           .select("BatchId").first())
     if row is None:
-        raise ValueError("no received sheet passes the quality gate")
+        raise ValueError("no sheet has been received")
     return int(row[0])
 
 
@@ -102,7 +106,7 @@ gate AS (
 
 CHOSEN_SHEET_SQL = f"""{GATE_SQL},
 chosen AS (
-  SELECT BatchId, ReceivedAt, {sql_utc_date("ReceivedAt")} AS as_of FROM gate
-  WHERE passed AND BatchId IN (SELECT BatchId FROM order_rows)
-  ORDER BY ReceivedAt, BatchId LIMIT 1),
+  SELECT BatchId, ReceivedAt, passed, {sql_utc_date("ReceivedAt")} AS as_of FROM gate
+  ORDER BY BatchId NOT IN (SELECT BatchId FROM order_rows), NOT passed, ReceivedAt, BatchId
+  LIMIT 1),
 b AS (SELECT r.* FROM order_rows r WHERE r.BatchId = (SELECT BatchId FROM chosen))"""

@@ -19,7 +19,8 @@ from sheetwise.operators.loads import (load_delivery, load_facts, load_payment,
                                        load_star, price_change_events, product_sheet_prices,
                                        stage_rows)
 from sheetwise.operators.quality import evaluate_rules, gate_verdicts, require_pass
-from sheetwise.plans.common import accepted_staged, choose_sheet, one_sheet, rules_of, verdicts
+from sheetwise.plans.common import (CHOSEN_SHEET_SQL, accepted_staged, choose_sheet, one_sheet,
+                                     rules_of, sql_nk, sql_parse_date, verdicts)
 from sheetwise.session import materialize, scratch_path
 from sheetwise.sources.tables import (DELIVERY_COLUMNS, FACT_COLUMNS, PAYMENT_COLUMNS,
                                       PRODUCT_COLUMNS, Tables)
@@ -368,3 +369,162 @@ def price_changes(t: Tables, gate: DataFrame | None = None) -> DataFrame:
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price change that the type 1 product dimension overwrites."""
     return price_changes(Tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Single-sheet loads use the sheet ``b`` that a job picks when none is named: the
+# earliest received non-empty sheet that passes the gate.
+
+_B_IDS = f"""
+ids AS (SELECT {sql_nk("DeliveryAddress")} AS ka, {sql_nk("DeliveryPostcode")} AS kp,
+               {sql_nk("ClientName")} AS kn, * FROM b
+        WHERE ClientName IS NOT NULL AND DeliveryAddress IS NOT NULL
+          AND DeliveryPostcode IS NOT NULL),
+prior_ids AS (SELECT {sql_nk("DeliveryAddress")} AS ka, {sql_nk("DeliveryPostcode")} AS kp,
+                     {sql_nk("ClientName")} AS kn, * FROM prior_delivery),
+expiry AS (
+  SELECT d.DeliveryId,
+         EXISTS (SELECT 1 FROM ids s WHERE s.ka = d.ka AND s.kp = d.kp AND s.kn <> d.kn) AS ren,
+         EXISTS (SELECT 1 FROM ids s WHERE s.kn = d.kn AND s.ka <> d.ka AND s.kp <> d.kp) AS mov
+  FROM prior_ids d WHERE d.MostRecent = 1),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY ka, kp, kn ORDER BY OrderNumber, ClientName,
+              DeliveryAddress, DeliveryPostcode, DeliveryCity, DeliveryCountry,
+              DeliveryContactNumber) AS k FROM ids),
+inserted AS (
+  SELECT (SELECT COALESCE(max(DeliveryId), 0) FROM prior_delivery)
+           + row_number() OVER (ORDER BY ka, kp, kn) AS DeliveryId,
+         ClientName, DeliveryAddress, DeliveryPostcode, DeliveryCity, DeliveryCountry,
+         DeliveryContactNumber, (SELECT as_of FROM chosen) AS ValidFrom,
+         CAST(NULL AS DATE) AS ValidTo, 1 AS MostRecent, ka, kp, kn
+  FROM firsts f WHERE k = 1 AND NOT EXISTS (
+    SELECT 1 FROM prior_ids p WHERE p.ka = f.ka AND p.kp = f.kp AND p.kn = f.kn)),
+delivery_after AS (
+  SELECT d.DeliveryId, d.ClientName, d.DeliveryAddress, d.DeliveryPostcode, d.DeliveryCity,
+         d.DeliveryCountry, d.DeliveryContactNumber, d.ValidFrom,
+         CASE WHEN e.ren OR e.mov THEN (SELECT as_of FROM chosen) ELSE d.ValidTo END AS ValidTo,
+         CASE WHEN e.ren OR e.mov THEN 0 ELSE d.MostRecent END AS MostRecent, d.ka, d.kp, d.kn
+  FROM prior_ids d LEFT JOIN expiry e USING (DeliveryId)
+  UNION ALL SELECT * FROM inserted)"""
+
+_DELIVERY_OUT = """CAST(DeliveryId AS BIGINT) AS DeliveryId, ClientName, DeliveryAddress,
+       DeliveryPostcode, DeliveryCity, DeliveryCountry, DeliveryContactNumber, ValidFrom,
+       ValidTo, CAST(MostRecent AS INTEGER) AS MostRecent"""
+
+# Current delivery rows that sheet b expires by a rename or a move.
+SCD2_EXPIRE_SQL = f"""
+WITH {CHOSEN_SHEET_SQL.strip()}, {_B_IDS.strip()}
+SELECT CAST(DeliveryId AS BIGINT) AS DeliveryId, (SELECT as_of FROM chosen) AS ValidTo,
+       0 AS MostRecent,
+       CASE WHEN ren AND mov THEN 'both' WHEN ren THEN 'rename' ELSE 'move' END AS reason
+FROM expiry WHERE ren OR mov"""
+
+# New current delivery rows for the identities sheet b brings.
+SCD2_INSERT_SQL = f"""
+WITH {CHOSEN_SHEET_SQL.strip()}, {_B_IDS.strip()}
+SELECT {_DELIVERY_OUT} FROM inserted"""
+
+# The delivery dimension after loading sheet b.
+LOAD_DELIVERY_DIMENSION_SQL = f"""
+WITH {CHOSEN_SHEET_SQL.strip()}, {_B_IDS.strip()}
+SELECT {_DELIVERY_OUT} FROM delivery_after"""
+
+_B_PRODUCTS = f"""
+bp AS (SELECT {sql_nk("ProductName")} AS kname, * FROM b
+       WHERE ProductName IS NOT NULL AND UnitPrice IS NOT NULL),
+prices AS (SELECT kname, max(UnitPrice) AS price FROM bp GROUP BY kname),
+prior_p AS (SELECT {sql_nk("ProductName")} AS kname, * FROM prior_product),
+new_p AS (
+  SELECT (SELECT COALESCE(max(ProductId), 0) FROM prior_product)
+           + row_number() OVER (ORDER BY kname) AS ProductId,
+         ProductName, ProductType, UnitPrice, kname
+  FROM (SELECT *, row_number() OVER (PARTITION BY kname ORDER BY UnitPrice DESC, OrderNumber,
+                    ProductName, ProductType) AS k FROM bp) x
+  WHERE k = 1 AND kname NOT IN (SELECT kname FROM prior_p)),
+product_after AS (
+  SELECT p.ProductId, p.ProductName, p.ProductType, COALESCE(n.price, p.UnitPrice) AS UnitPrice,
+         p.kname
+  FROM prior_p p LEFT JOIN prices n USING (kname)
+  UNION ALL SELECT * FROM new_p)"""
+
+# Stored products whose price sheet b overwrites, with the old and the new price.
+SCD1_UPDATE_SQL = f"""
+WITH {CHOSEN_SHEET_SQL.strip()}, {_B_PRODUCTS.strip()}
+SELECT CAST(p.ProductId AS BIGINT) AS ProductId, p.ProductName, p.UnitPrice AS old_price,
+       n.price AS UnitPrice,
+       CASE WHEN n.price > p.UnitPrice THEN 'raised' WHEN n.price < p.UnitPrice THEN 'lowered'
+            ELSE 'same' END AS change
+FROM prior_p p JOIN prices n USING (kname)"""
+
+# New products sheet b brings, at their highest price in the sheet.
+SCD1_INSERT_SQL = f"""
+WITH {CHOSEN_SHEET_SQL.strip()}, {_B_PRODUCTS.strip()}
+SELECT CAST(ProductId AS BIGINT) AS ProductId, ProductName, ProductType, UnitPrice FROM new_p"""
+
+# The product dimension after loading sheet b.
+LOAD_PRODUCT_DIMENSION_SQL = f"""
+WITH {CHOSEN_SHEET_SQL.strip()}, {_B_PRODUCTS.strip()}
+SELECT CAST(ProductId AS BIGINT) AS ProductId, ProductName, ProductType, UnitPrice
+FROM product_after"""
+
+_B_PAYMENTS = f"""
+groups AS (
+  SELECT kc, kt, pdate, PaymentBillingCode AS raw_code, PaymentType AS raw_type
+  FROM (SELECT *, row_number() OVER (PARTITION BY kc, kt, pdate
+                    ORDER BY OrderNumber, PaymentBillingCode, PaymentType) AS g
+        FROM (SELECT *, {sql_nk("PaymentBillingCode")} AS kc, {sql_nk("PaymentType")} AS kt,
+                     {sql_parse_date("PaymentDate")} AS pdate FROM b
+              WHERE PaymentBillingCode IS NOT NULL) x) y
+  WHERE g = 1),
+kept AS (
+  SELECT *, row_number() OVER (PARTITION BY raw_code ORDER BY kc, kt, pdate) AS k FROM groups
+  WHERE raw_code NOT IN (SELECT PaymentBillingCode FROM prior_payment)),
+new_y AS (
+  SELECT (SELECT COALESCE(max(PaymentId), 0) FROM prior_payment)
+           + row_number() OVER (ORDER BY kc, kt, pdate) AS PaymentId,
+         raw_code AS PaymentBillingCode, raw_type AS PaymentType, pdate AS PaymentDate, kc
+  FROM kept WHERE k = 1),
+payment_after AS (
+  SELECT PaymentId, PaymentBillingCode, PaymentType, PaymentDate,
+         {sql_nk("PaymentBillingCode")} AS kc FROM prior_payment
+  UNION ALL SELECT * FROM new_y)"""
+
+# Payment rows for billing codes sheet b brings that are not stored yet.
+SCD0_INSERT_SQL = f"""
+WITH {CHOSEN_SHEET_SQL.strip()}, {_B_PAYMENTS.strip()}
+SELECT CAST(PaymentId AS BIGINT) AS PaymentId, PaymentBillingCode, PaymentType, PaymentDate
+FROM new_y"""
+
+_B_FACTS = f"""
+{_B_IDS.strip()}, {_B_PRODUCTS.strip()}, {_B_PAYMENTS.strip()},
+loadable AS (
+  SELECT s.OrderNumber, d.DeliveryId, p.ProductId, y.PaymentId, s.TotalPrice, s.Currency,
+         s.ProductQuantity, s.SheetRow
+  FROM ids s
+  JOIN (SELECT ka, kp, kn, min(DeliveryId) AS DeliveryId FROM delivery_after
+        GROUP BY ka, kp, kn) d ON d.ka = s.ka AND d.kp = s.kp AND d.kn = s.kn
+  JOIN (SELECT kname, min(ProductId) AS ProductId FROM product_after GROUP BY kname) p
+    ON p.kname = {sql_nk("s.ProductName")}
+  JOIN (SELECT kc, min(PaymentId) AS PaymentId FROM payment_after GROUP BY kc) y
+    ON y.kc = {sql_nk("s.PaymentBillingCode")}
+  WHERE s.OrderNumber IS NOT NULL
+    AND s.OrderNumber NOT IN (SELECT OrderNumber FROM prior_fact)),
+new_facts AS (
+  SELECT * EXCLUDE (k) FROM (
+    SELECT *, row_number() OVER (PARTITION BY OrderNumber ORDER BY SheetRow) AS k
+    FROM loadable) x WHERE k = 1)"""
+
+_FACT_OUT = """OrderNumber, CAST(DeliveryId AS BIGINT) AS DeliveryId,
+       CAST(ProductId AS BIGINT) AS ProductId, CAST(PaymentId AS BIGINT) AS PaymentId,
+       TotalPrice, Currency, CAST(ProductQuantity AS BIGINT) AS ProductQuantity"""
+
+# Fact rows sheet b appends.
+FACT_LOAD_SQL = f"""
+WITH {CHOSEN_SHEET_SQL.strip()}, {_B_FACTS.strip()}
+SELECT {_FACT_OUT} FROM new_facts"""
+
+# The fact table after one incremental run of sheet b (unchanged when b fails the gate).
+RUN_INGEST_SQL = f"""
+WITH {CHOSEN_SHEET_SQL.strip()}, {_B_FACTS.strip()}
+SELECT {_FACT_OUT} FROM new_facts WHERE (SELECT passed FROM chosen)
+UNION ALL SELECT {_FACT_OUT} FROM prior_fact"""

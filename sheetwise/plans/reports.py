@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from sheetwise.functions.dates import month_start
 from sheetwise.functions.keys import nk
-from sheetwise.plans.common import sql_nk
-from sheetwise.plans.loading import replay, run_ingest
+from sheetwise.plans.common import CHOSEN_SHEET_SQL, sql_nk
+from sheetwise.plans.loading import _B_FACTS, replay, run_ingest
 from sheetwise.session import scratch_path
 from sheetwise.sources.tables import DELIVERY_COLUMNS, Tables
 from sheetwise.sources.warehouse import Warehouse
@@ -411,3 +411,17 @@ SELECT {sql_nk("ClientName")} AS client_key, CAST(COUNT(*) AS BIGINT) AS current
        list_sort(list(CAST(DeliveryId AS BIGINT))) AS delivery_ids,
        list_sort(list_distinct(list({sql_nk("DeliveryAddress")}))) AS addresses
 FROM prior_delivery WHERE MostRecent = 1 GROUP BY client_key HAVING COUNT(*) >= 2"""
+
+
+# Order value per delivery row after one incremental run of sheet b (the stored star
+# when b fails the gate).
+REVENUE_BY_DELIVERY_AFTER_RUN_SQL = f"""
+WITH {CHOSEN_SHEET_SQL.strip()}, {_B_FACTS.strip()},
+fact_after AS (SELECT DeliveryId, TotalPrice FROM new_facts WHERE (SELECT passed FROM chosen)
+               UNION ALL SELECT DeliveryId, TotalPrice FROM prior_fact),
+dim_after AS (SELECT * EXCLUDE (ka, kp, kn) FROM delivery_after WHERE (SELECT passed FROM chosen)
+              UNION ALL SELECT * FROM prior_delivery WHERE NOT (SELECT passed FROM chosen))
+SELECT {_DELIVERY_SQL_COLUMNS},
+       (SELECT CAST(SUM(f.TotalPrice) AS DECIMAL(28, 2)) FROM fact_after f
+        WHERE f.DeliveryId = d.DeliveryId) AS TotalPrice
+FROM dim_after d"""

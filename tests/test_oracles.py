@@ -60,6 +60,19 @@ CASES = {
                                reports.TOP_CLIENTS_BY_REVENUE_SQL),
     "current_rows_per_client": (reports.current_rows_per_client,
                                 reports.CURRENT_ROWS_PER_CLIENT_SQL),
+    "scd2_expire": (loading.scd2_expire, loading.SCD2_EXPIRE_SQL),
+    "scd2_insert": (loading.scd2_insert, loading.SCD2_INSERT_SQL),
+    "load_delivery_dimension": (loading.load_delivery_dimension,
+                                loading.LOAD_DELIVERY_DIMENSION_SQL),
+    "scd1_update": (loading.scd1_update, loading.SCD1_UPDATE_SQL),
+    "scd1_insert": (loading.scd1_insert, loading.SCD1_INSERT_SQL),
+    "load_product_dimension": (loading.load_product_dimension,
+                               loading.LOAD_PRODUCT_DIMENSION_SQL),
+    "scd0_insert": (loading.scd0_insert, loading.SCD0_INSERT_SQL),
+    "fact_load": (loading.fact_load, loading.FACT_LOAD_SQL),
+    "run_ingest": (loading.run_ingest, loading.RUN_INGEST_SQL),
+    "revenue_by_delivery_after_run": (reports.revenue_by_delivery_after_run,
+                                      reports.REVENUE_BY_DELIVERY_AFTER_RUN_SQL),
 }
 
 
