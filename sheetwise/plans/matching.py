@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.functions.keys import nk
@@ -11,46 +11,77 @@ from sheetwise.sources.tables import Tables
 
 MIN_NAME_LENGTH = 8
 MAX_DISTANCE = 2
+SEGMENTS = MAX_DISTANCE + 1
 
 
-def deletion_variants(names: DataFrame, col: str = "name") -> DataFrame:
-    """Every string made by deleting up to two code points from a name.
+def _segment(length: Column, i: Column) -> tuple[Column, Column]:
+    """Start (1-based) and length of segment ``i`` when a name of ``length`` is cut in
+    MAX_DISTANCE + 1 near-equal parts, the shorter parts first."""
+    base = F.floor(length / SEGMENTS).cast("int")
+    short = F.lit(SEGMENTS) - length % SEGMENTS
+    seg_len = F.when(i < short, base).otherwise(base + 1)
+    start = F.lit(1) + i * base + F.greatest(i - short, F.lit(0))
+    return start, seg_len
 
-    Two strings within edit distance 2 share at least one variant with at most two
-    deletions from each, so joining on variants finds every candidate pair without
-    comparing all pairs. The second deletion is taken at or after the first one's
-    position in the shortened string, so each deletion set is produced once.
+
+def similar_pairs(names: DataFrame, col: str = "name") -> DataFrame:
+    """Unordered pairs of distinct names at most MAX_DISTANCE edits apart, with distance.
+
+    Candidates come from the pigeonhole rule (partition-based similarity join): cut a
+    name into MAX_DISTANCE + 1 segments; a name within MAX_DISTANCE edits of it holds
+    one segment unchanged, shifted by at most MAX_DISTANCE positions, and differs in
+    length by at most MAX_DISTANCE. Each name is indexed by its segments and probed
+    with the substrings of matching length at the shifted positions, a fixed number of
+    keys per name (so no name is compared with all others and long names cost no more
+    than short ones). Candidates joined on (length, segment, text) are then checked
+    with the exact edit distance over code points.
     """
-    base = names.select(F.col(col).alias("name"))
-    none = base.select("name", F.col("name").alias("variant"))
-    one = (base.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("p"))
-           .select("name", "p", F.expr("concat(substring(name, 1, p - 1), substring(name, p + 1))")
-                   .alias("variant")))
-    two = (one.filter(F.length("variant") > 0)
-           .select("name", "p", "variant",
-                   F.explode(F.sequence(F.lit(1), F.length("variant"))).alias("q"))
-           .filter(F.col("q") >= F.col("p"))
-           .select("name", F.expr("concat(substring(variant, 1, q - 1), substring(variant, q + 1))")
-                   .alias("variant")))
-    return none.unionByName(one.select("name", "variant")).unionByName(two).distinct()
+    base = names.select(F.col(col).alias("name")).withColumn("len", F.length("name"))
+    segs = F.sequence(F.lit(0), F.lit(SEGMENTS - 1))
+    index = (base.select("name", "len", F.explode(segs).alias("i"))
+             .select("name", "len", "i", *_named(_segment(F.col("len"), F.col("i")))))
+    index = index.select(F.col("name").alias("name_a"), "len", "i",
+                         F.expr("substring(name, start, seg_len)").alias("piece"))
+    shifts = F.sequence(F.lit(-MAX_DISTANCE), F.lit(MAX_DISTANCE))
+    probes = (base.select(F.col("name").alias("name_b"), F.col("len").alias("len_b"),
+                          F.explode(F.sequence(F.col("len") - MAX_DISTANCE,
+                                               F.col("len") + MAX_DISTANCE)).alias("len"))
+              .select("name_b", "len_b", "len", F.explode(segs).alias("i"))
+              .select("name_b", "len_b", "len", "i",
+                      *_named(_segment(F.col("len"), F.col("i"))))
+              .select("name_b", "len_b", "len", "i", "seg_len", "start",
+                      F.explode(shifts).alias("shift"))
+              .withColumn("at", F.col("start") + F.col("shift"))
+              .filter((F.col("at") >= 1) & (F.col("at") + F.col("seg_len") - 1 <= F.col("len_b")))
+              .select("name_b", "len", "i",
+                      F.expr("substring(name_b, at, seg_len)").alias("piece")))
+    pairs = (index.join(probes, ["len", "i", "piece"])
+             .filter(F.col("name_a") < F.col("name_b"))
+             .select("name_a", "name_b").distinct())
+    dist = F.levenshtein("name_a", "name_b", MAX_DISTANCE)
+    return (pairs.withColumn("distance", dist)
+            .filter((F.col("distance") >= 1) & (F.col("distance") <= MAX_DISTANCE))
+            .select("name_a", "name_b", F.col("distance").cast("int")))
+
+
+def _named(cols: tuple[Column, Column]) -> list[Column]:
+    return [cols[0].alias("start"), cols[1].alias("seg_len")]
 
 
 def similar_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of client names at most two edits apart, likely typing variants."""
+    """Pairs of client names at most two edits apart, likely typing variants.
+
+    Names are the distinct normalised client names of the staged rows and the stored
+    delivery dimension, at least MIN_NAME_LENGTH code points long. Only pairs sharing
+    a segment are compared (see :func:`similar_pairs`); a pair is reported once, the
+    smaller name first.
+    """
     t = Tables(spark, data_dir)
     names = (t.rows.select(nk("ClientName").alias("name"))
              .unionByName(t.prior_delivery.select(nk("ClientName").alias("name")))
              .filter(F.col("name").isNotNull() & (F.length("name") >= MIN_NAME_LENGTH))
              .distinct())
-    variants = deletion_variants(names)
-    a = variants.select(F.col("name").alias("name_a"), "variant")
-    b = variants.select(F.col("name").alias("name_b"), "variant")
-    pairs = (a.join(b, "variant").filter(F.col("name_a") < F.col("name_b"))
-             .select("name_a", "name_b").distinct())
-    dist = F.levenshtein("name_a", "name_b", MAX_DISTANCE)
-    return (pairs.withColumn("distance", dist)
-            .filter((F.col("distance") >= 1) & (F.col("distance") <= MAX_DISTANCE))
-            .select("name_a", "name_b", F.col("distance").cast("int")))
+    return similar_pairs(names)
 
 
 def connected_components(edges_of: DataFrame, node_col: str, key_cols: list[list[str]],
