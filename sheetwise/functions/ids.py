@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +10,18 @@ from sheetwise.session import materialize
 
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id puts the partition index above bit 33
 
+# Up to this many rows are numbered by one ordered window in a single task; more rows
+# are range-partitioned and numbered in parallel.
+SINGLE_TASK_LIMIT = 500_000
+
 
 def assign_consecutive_ids(df: DataFrame, order: list[Column], id_col: str,
                            start: Column | int = 0) -> DataFrame:
     """Number the rows of ``df`` start+1, start+2, ... in the total order ``order``.
 
-    A global ``row_number()`` would move every row into a single partition. Instead the
+    A global ``row_number()`` would move every row into a single partition, so it is
+    used only when the row count, taken first, is at most SINGLE_TASK_LIMIT (a new
+    sheet's identities, products or codes usually are). Otherwise the
     rows are range-partitioned on the order, sorted within partitions and checkpointed
     (range bounds are sampled, so the layout must be fixed before it is read twice).
     Each row's position is its index in its partition plus the row count of all earlier
@@ -23,6 +30,23 @@ def assign_consecutive_ids(df: DataFrame, order: list[Column], id_col: str,
     ``start`` may be a literal or a Column (for example a scalar subquery result joined in).
     """
     spark = df.sparkSession
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = cached.count()
+        if rows <= SINGLE_TASK_LIMIT:
+            # The row count is checked, so one task holds a bounded number of rows.
+            w = Window.orderBy(*order)
+            return materialize(cached.withColumn(
+                id_col, (start_col + F.row_number().over(w)).cast("bigint")))
+        return _range_numbered(cached, order, id_col, start_col)
+    finally:
+        cached.unpersist()
+
+
+def _range_numbered(df: DataFrame, order: list[Column], id_col: str,
+                    start_col: Column) -> DataFrame:
+    spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = materialize(df.repartitionByRange(max(n, 1), *order).sortWithinPartitions(*order))
     positioned = (
@@ -34,7 +58,6 @@ def assign_consecutive_ids(df: DataFrame, order: list[Column], id_col: str,
     counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         positioned.join(F.broadcast(offsets), "_pid")
         .withColumn(id_col, (start_col + F.col("_off") + F.col("_pos") + F.lit(1)).cast("bigint"))

@@ -42,14 +42,15 @@ def choose_sheet(t: Tables, gate: DataFrame | None = None) -> int:
     """
     gate = gate if gate is not None else verdicts(t)
     nonempty = t.rows.select("BatchId").distinct().withColumn("has_rows", F.lit(True))
-    row = (t.sheets.join(gate.select("BatchId", "passed"), "BatchId", "left")
-           .join(nonempty, "BatchId", "left")
-           .orderBy(F.col("has_rows").isNull(), ~F.coalesce(F.col("passed"), F.lit(False)),
-                    "ReceivedAt", "BatchId")
-           .select("BatchId").first())
-    if row is None:
+    rank = F.struct(F.col("has_rows").isNull().alias("empty"),
+                    (~F.coalesce(F.col("passed"), F.lit(False))).alias("failed"),
+                    F.col("ReceivedAt").alias("at"), F.col("BatchId").alias("batch"))
+    best = (t.sheets.join(gate.select("BatchId", "passed"), "BatchId", "left")
+            .join(nonempty, "BatchId", "left")
+            .agg(F.min(rank).alias("best")).first()[0])
+    if best is None:
         raise ValueError("no sheet has been received")
-    return int(row[0])
+    return int(best["batch"])
 
 
 def one_sheet(t: Tables, batch_id: int) -> DataFrame:

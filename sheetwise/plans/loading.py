@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,19 +191,31 @@ def load_run(spark: SparkSession, all_rows: DataFrame, warehouse: Warehouse, she
         staged = stage_rows(batch.join(accepted.select("BatchId"), "BatchId", "left_semi"),
                             accepted)
         star = warehouse.read()
-        delivery = materialize(load_delivery(star["dim_delivery_details"], staged))
-        product = materialize(load_product(star["dim_product_details"], staged))
-        payment = materialize(load_payment(star["dim_payment_details"], staged))
-        facts = materialize(load_facts(star["fact_orders"], staged, delivery, product, payment))
-        changes = price_change_events(star["dim_product_details"], staged)
-        log_rows = run_log_records(sheets, gate, delivery, product, payment, facts, changes)
-        warehouse.write_quarantine(run_id, quarantined)
-        warehouse.write_table(run_id, "dim_delivery_details", delivery)
-        warehouse.write_table(run_id, "dim_product_details", product)
-        warehouse.write_table(run_id, "dim_payment_details",
-                              payment.filter(F.col("_ins").isNotNull()))
-        warehouse.write_table(run_id, "fact_orders", facts)
-        warehouse.write_log(run_id, log_rows)
+        # Each loaded table is read by the writes, the fact lookup and the run log;
+        # it is kept for the run instead of being recomputed for each of them.
+        kept = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+            return kept[-1]
+
+        try:
+            delivery = keep(load_delivery(star["dim_delivery_details"], staged))
+            product = keep(load_product(star["dim_product_details"], staged))
+            payment = keep(load_payment(star["dim_payment_details"], staged))
+            facts = keep(load_facts(star["fact_orders"], staged, delivery, product, payment))
+            changes = price_change_events(star["dim_product_details"], staged)
+            log_rows = run_log_records(sheets, gate, delivery, product, payment, facts, changes)
+            warehouse.write_quarantine(run_id, quarantined)
+            warehouse.write_table(run_id, "dim_delivery_details", delivery)
+            warehouse.write_table(run_id, "dim_product_details", product)
+            warehouse.write_table(run_id, "dim_payment_details",
+                                  payment.filter(F.col("_ins").isNotNull()))
+            warehouse.write_table(run_id, "fact_orders", facts)
+            warehouse.write_log(run_id, log_rows)
+        finally:
+            for df in kept:
+                df.unpersist()
     if stop_before_commit:
         return run_id
     warehouse.commit(run_id, run_seq, n_sheets)

@@ -208,3 +208,14 @@ def test_ids_do_not_depend_on_partitioning(spark, workdir):
     assert sorted(a.collect()) == sorted(b.collect())
     ids = sorted(r.DeliveryId for r in a.collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_range_numbering_equals_single_task_numbering(spark, monkeypatch):
+    from sheetwise.functions import ids
+
+    df = spark.range(0, 3000).select((F.col("id") * 7919 % 3001).alias("k"))
+    small = ids.assign_consecutive_ids(df, [F.col("k").asc()], "n", 10)
+    monkeypatch.setattr(ids, "SINGLE_TASK_LIMIT", 10)
+    large = ids.assign_consecutive_ids(df.repartition(5), [F.col("k").asc()], "n", 10)
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert sorted(r.n for r in large.collect()) == list(range(11, 3011))
