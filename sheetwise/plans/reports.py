@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetwise.functions.dates import month_start
 from sheetwise.functions.keys import nk
+from sheetwise.functions.windows import running_totals
 from sheetwise.plans.common import CHOSEN_SHEET_SQL, sql_nk
 from sheetwise.plans.loading import _B_FACTS, replay, run_ingest
 from sheetwise.session import scratch_path
@@ -197,15 +198,17 @@ def denormalized_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running order value per delivery row in payment-date order."""
+    """Running order value per delivery row in payment-date order.
+
+    One client can hold a large share of all orders, so the running sums are computed
+    per partition slice and stitched by offsets (see :func:`running_totals`).
+    """
     t = Tables(spark, data_dir)
-    w = (Window.partitionBy("DeliveryId")
-         .orderBy(F.col("PaymentDate").asc_nulls_first(), F.col("OrderNumber").asc()))
-    return (_fact_with_payment(t)
-            .withColumn("order_seq", F.row_number().over(w).cast("bigint"))
-            .withColumn("running_revenue", F.sum("TotalPrice").over(
-                w.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(28,2)"))
-            .select("OrderNumber", "DeliveryId", "PaymentDate", "order_seq", "running_revenue"))
+    order = [F.col("PaymentDate").asc_nulls_first(), F.col("OrderNumber").asc()]
+    rows = _fact_with_payment(t).select("OrderNumber", "DeliveryId", "PaymentDate", "TotalPrice")
+    return (running_totals(rows, "DeliveryId", order, "TotalPrice", "order_seq", "running")
+            .select("OrderNumber", "DeliveryId", "PaymentDate", "order_seq",
+                    F.col("running").cast("decimal(28,2)").alias("running_revenue")))
 
 
 def first_last_order_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
