@@ -21,11 +21,17 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "sheetwise") -> SparkSession:
-    """A session with the recommended settings, for local runs and tests."""
+                  app_name: str = "sheetwise", driver_memory: str = "8g") -> SparkSession:
+    """A session with the recommended settings, for local runs and tests.
+
+    In local mode the driver's heap is the executors' heap, so it is sized here; the
+    setting only takes effect when this call starts the JVM.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
