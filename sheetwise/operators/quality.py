@@ -227,44 +227,46 @@ def require_pass(report: DataFrame, batch_id: int, sheet_col: str = "BatchId") -
 
 def row_violations(rows: DataFrame, rules: list[Rule], sheet_col: str = "BatchId",
                    row_col: str = "SheetRow") -> DataFrame:
-    """The staged rows that break row-level rules, one row per (sheet, row, rule)."""
+    """The staged rows that break row-level rules, one row per (sheet, row, rule).
+
+    One pass over the rows: each row gets the array of rules it breaks, which is
+    exploded. Uniqueness needs the per-sheet count of each value, joined back as a flag
+    (an aggregate keyed on (sheet, value), so a hot sheet is still spread by value).
+    """
     present = set(rows.columns)
-    base = rows.dropDuplicates([sheet_col, row_col])
-    parts = []
+    base = rows
+    hits: list[Column] = []
+
+    def hit(rule: Rule, cond: Column) -> Column:
+        return F.when(cond, F.struct(
+            F.lit(rule.rule_id).cast("bigint").alias("RuleId"),
+            F.lit(rule.check_name).alias("check_name"),
+            F.lit(rule.column_name).alias("column_name")))
+
     for rule in rules:
-        cond: Column | None = None
         if rule.check_name == NONNULL and rule.column_name in present:
-            cond = F.col(rule.column_name).isNull()
+            hits.append(hit(rule, F.col(rule.column_name).isNull()))
         elif (rule.check_name == TYPE and (rule.expected_type or "").upper() == "DATE"
-              and isinstance(rows.schema[rule.column_name].dataType, T.StringType)
-              if rule.column_name in present else False):
+              and rule.column_name in present
+              and isinstance(rows.schema[rule.column_name].dataType, T.StringType)):
             c = F.col(rule.column_name)
-            cond = c.isNotNull() & parse_payment_date(c).isNull()
+            hits.append(hit(rule, c.isNotNull() & parse_payment_date(c).isNull()))
         elif rule.check_name == MULTIPLIED and {"UnitPrice", "ProductQuantity",
                                                   "TotalPrice"} <= present:
-            cond = price_mismatch()
-        if cond is not None:
-            parts.append(base.filter(cond).select(
-                sheet_col, row_col,
-                F.lit(rule.rule_id).cast("bigint").alias("RuleId"),
-                F.lit(rule.check_name).alias("check_name"),
-                F.lit(rule.column_name).alias("column_name"),
-                "OrderNumber"))
-    for rule in rules:
-        if rule.check_name == UNIQUE and rule.column_name in present:
+            hits.append(hit(rule, price_mismatch()))
+        elif rule.check_name == UNIQUE and rule.column_name in present:
             c = rule.column_name
+            flag = f"_rep_{rule.rule_id}"
             repeated = (rows.filter(F.col(c).isNotNull()).groupBy(sheet_col, c)
-                        .agg(F.count(F.lit(1)).alias("_c")).filter("_c > 1").drop("_c"))
-            parts.append(base.join(repeated, [sheet_col, c], "left_semi").select(
-                sheet_col, row_col,
-                F.lit(rule.rule_id).cast("bigint").alias("RuleId"),
-                F.lit(rule.check_name).alias("check_name"),
-                F.lit(rule.column_name).alias("column_name"),
-                "OrderNumber"))
-    if not parts:
-        return base.limit(0).select(sheet_col, row_col).withColumn(
-            "RuleId", F.lit(None).cast("bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+                        .agg(F.count(F.lit(1)).alias("_c")).filter("_c > 1")
+                        .select(sheet_col, c, F.lit(True).alias(flag)))
+            base = base.join(repeated, [sheet_col, c], "left")
+            hits.append(hit(rule, F.col(flag).isNotNull()))
+    if not hits:
+        return (rows.limit(0).select(sheet_col, row_col)
+                .withColumn("RuleId", F.lit(None).cast("bigint")))
+    broken = F.filter(F.array(*hits), lambda x: x.isNotNull())
+    return (base.select(sheet_col, row_col, "OrderNumber", F.explode(broken).alias("v"))
+            .select(sheet_col, row_col, "v.RuleId", "v.check_name", "v.column_name",
+                    "OrderNumber")
+            .dropDuplicates([sheet_col, row_col, "RuleId"]))
