@@ -20,8 +20,9 @@ from sheetwise.operators.loads import (load_delivery, load_facts, load_payment,
                                        load_star, price_change_events, product_sheet_prices,
                                        stage_rows)
 from sheetwise.operators.quality import evaluate_rules, gate_verdicts, require_pass
-from sheetwise.plans.common import (CHOSEN_SHEET_SQL, accepted_staged, choose_sheet, one_sheet,
-                                     rules_of, sql_nk, sql_parse_date, verdicts)
+from sheetwise.plans.common import (CHOSEN_SHEET_SQL, GATE_SQL, accepted_staged, choose_sheet,
+                                     one_sheet, rules_of, sql_nk, sql_parse_date, sql_utc_date,
+                                     verdicts)
 from sheetwise.session import materialize, scratch_path
 from sheetwise.sources.tables import (DELIVERY_COLUMNS, FACT_COLUMNS, PAYMENT_COLUMNS,
                                       PRODUCT_COLUMNS, Tables)
@@ -384,6 +385,32 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_changes(Tables(spark, data_dir))
 
 
+def product_price_as_of(spark: SparkSession, data_dir: str, on: str = "2024-12-31") -> DataFrame:
+    """The price of every product as the product dimension held it at the end of a day.
+
+    The type 1 dimension keeps only the latest price; with the price history the price
+    in force after all accepted sheets received up to ``on`` (UTC day) is recovered,
+    with the sheet that set it (null BatchId and valid_from for a stored price that no
+    sheet changed). Products first priced after ``on`` are absent.
+    """
+    t = Tables(spark, data_dir)
+    received = t.sheets.select("BatchId", "ReceivedAt")
+    day = F.to_date(F.lit(on))
+    changes = (price_changes(t).join(received, "BatchId")
+               .filter(F.col("valid_from") <= day)
+               .select("product_key", "BatchId", "ReceivedAt", "valid_from", "unit_price"))
+    stored = (t.prior_product.withColumn("product_key", nk("ProductName"))
+              .groupBy("product_key").agg(F.min_by("UnitPrice", "ProductId").alias("unit_price"))
+              .select("product_key", F.lit(None).cast("bigint").alias("BatchId"),
+                      F.lit(None).cast("timestamp").alias("ReceivedAt"),
+                      F.lit(None).cast("date").alias("valid_from"), "unit_price"))
+    latest = F.max(F.struct(F.col("ReceivedAt").alias("at"), "BatchId", "valid_from",
+                            "unit_price"))
+    return (changes.unionByName(stored).groupBy("product_key").agg(latest.alias("p"))
+            .select("product_key", F.col("p.unit_price").alias("unit_price"),
+                    F.col("p.BatchId").alias("BatchId"), F.col("p.valid_from").alias("valid_from")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Single-sheet loads use the sheet ``b`` that a job picks when none is named: the
 # earliest received non-empty sheet that passes the gate.
@@ -541,3 +568,25 @@ RUN_INGEST_SQL = f"""
 WITH {CHOSEN_SHEET_SQL.strip()}, {_B_FACTS.strip()}
 SELECT {_FACT_OUT} FROM new_facts WHERE (SELECT passed FROM chosen)
 UNION ALL SELECT {_FACT_OUT} FROM prior_fact"""
+
+# Price of every product in force at the end of 2024-12-31, with the sheet that set it.
+PRODUCT_PRICE_AS_OF_SQL = f"""
+WITH {GATE_SQL.strip()},
+sp AS (SELECT {sql_nk("r.ProductName")} AS k, r.BatchId, g.ReceivedAt, max(r.UnitPrice) AS price
+       FROM order_rows r JOIN gate g USING (BatchId)
+       WHERE g.passed AND r.ProductName IS NOT NULL AND r.UnitPrice IS NOT NULL
+       GROUP BY 1, 2, 3),
+start AS (SELECT {sql_nk("ProductName")} AS k, arg_min(UnitPrice, ProductId) AS price
+          FROM prior_product GROUP BY 1),
+seq AS (SELECT k, BatchId, ReceivedAt, price FROM sp
+        UNION ALL SELECT k, NULL, NULL, price FROM start),
+lagged AS (SELECT *, lag(price) OVER (PARTITION BY k ORDER BY ReceivedAt NULLS FIRST,
+                                      BatchId NULLS FIRST) AS prev FROM seq),
+changes AS (SELECT * FROM lagged WHERE ReceivedAt IS NULL OR prev IS NULL OR price <> prev),
+in_force AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY ReceivedAt DESC NULLS LAST,
+                                          BatchId DESC NULLS LAST) AS n
+             FROM changes
+             WHERE ReceivedAt IS NULL OR {sql_utc_date("ReceivedAt")} <= DATE '2024-12-31')
+SELECT k AS product_key, price AS unit_price, CAST(BatchId AS BIGINT) AS BatchId,
+       {sql_utc_date("ReceivedAt")} AS valid_from
+FROM in_force WHERE n = 1"""

@@ -71,6 +71,7 @@ CASES = {
     "scd0_insert": (loading.scd0_insert, loading.SCD0_INSERT_SQL),
     "fact_load": (loading.fact_load, loading.FACT_LOAD_SQL),
     "run_ingest": (loading.run_ingest, loading.RUN_INGEST_SQL),
+    "product_price_as_of": (loading.product_price_as_of, loading.PRODUCT_PRICE_AS_OF_SQL),
     "revenue_by_delivery_after_run": (reports.revenue_by_delivery_after_run,
                                       reports.REVENUE_BY_DELIVERY_AFTER_RUN_SQL),
 }
