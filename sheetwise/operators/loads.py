@@ -101,7 +101,8 @@ def load_delivery(prior: DataFrame, staged: DataFrame) -> DataFrame:
                   F.col("kn").alias("s_kn")).distinct()
     hit = F.struct(F.col("s_ord").alias("o"), F.col("s_as_of").alias("as_of"))
     renames = (current.join(si, (F.col("ka") == F.col("s_ka")) & (F.col("kp") == F.col("s_kp")))
-               .filter((F.col("s_kn") != F.col("kn")) & _inserted_before(F.col("_ins"), F.col("s_ord")))
+               .filter((F.col("s_kn") != F.col("kn"))
+                       & _inserted_before(F.col("_ins"), F.col("s_ord")))
                .groupBy("DeliveryId").agg(F.min(hit).alias("ren")))
     moves = (current.join(si, F.col("kn") == F.col("s_kn"))
              .filter((F.col("s_ka") != F.col("ka")) & (F.col("s_kp") != F.col("kp"))
@@ -110,7 +111,8 @@ def load_delivery(prior: DataFrame, staged: DataFrame) -> DataFrame:
     out = all_rows.join(renames, "DeliveryId", "left").join(moves, "DeliveryId", "left")
     exp = F.least(F.col("ren"), F.col("mov"))
     reason = (F.when(F.col("ren.o") == F.col("mov.o"), F.lit("both"))
-              .when(F.col("ren").isNotNull() & (F.col("mov").isNull() | (F.col("ren.o") < F.col("mov.o"))),
+              .when(F.col("ren").isNotNull()
+                    & (F.col("mov").isNull() | (F.col("ren.o") < F.col("mov.o"))),
                     F.lit("rename"))
               .when(F.col("mov").isNotNull(), F.lit("move")))
     return out.select(

@@ -124,7 +124,8 @@ def rejection_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return (base.join(failed_checks, "month", "left")
             .select("month", "sheets", "rejected", "rejected_rows",
                     F.coalesce("failures_by_check",
-                               F.create_map().cast("map<string,bigint>")).alias("failures_by_check")))
+                               F.create_map().cast("map<string,bigint>"))
+                    .alias("failures_by_check")))
 
 
 def quarantine_folder(root: str, batch_id: int) -> str:
@@ -132,7 +133,7 @@ def quarantine_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"BatchId={batch_id}")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL of the results (DuckDB)
 
 _STAGED = ["OrderNumber", "ClientName", "ProductName", "ProductType", "UnitPrice",
            "ProductQuantity", "TotalPrice", "Currency", "DeliveryAddress", "DeliveryCity",
@@ -277,6 +278,7 @@ checks AS (SELECT month, check_name, COUNT(DISTINCT BatchId) AS k
 SELECT CAST(s.month AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS sheets,
        CAST(COUNT(*) FILTER (WHERE NOT passed) AS BIGINT) AS rejected,
        CAST(COALESCE(SUM(n) FILTER (WHERE NOT passed), 0) AS BIGINT) AS rejected_rows,
-       COALESCE((SELECT map(list(check_name ORDER BY check_name), list(CAST(k AS BIGINT) ORDER BY check_name))
+       COALESCE((SELECT map(list(check_name ORDER BY check_name),
+                            list(CAST(k AS BIGINT) ORDER BY check_name))
                  FROM checks c WHERE c.month = s.month), MAP()) AS failures_by_check
 FROM sheet s GROUP BY s.month"""

@@ -59,8 +59,8 @@ def one_sheet(t: Tables, batch_id: int) -> DataFrame:
                       t.sheets.filter(F.col("BatchId") == batch_id))
 
 
-# ---------------------------------------------------------------- reference SQL pieces
-# DuckDB text shared by the reference SQL of the queries: the normalised key, the strict
+# ---------------------------------------------------------------- SQL pieces
+# DuckDB text shared by the SQL statements of the query results: the normalised key, the strict
 # PaymentDate parser, the gate spelled out column by column, and the sheet that a
 # single-sheet job loads when none is named.
 

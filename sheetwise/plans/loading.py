@@ -157,7 +157,8 @@ def load_run(spark: SparkSession, all_rows: DataFrame, warehouse: Warehouse, she
     """One run: gate ``sheets``, quarantine the rejected ones, load the rest, commit.
 
     ``all_rows`` holds staging rows of any sheets; the run takes those of ``sheets``
-    (BatchId and ReceivedAt of each). The sheets' rows are staged once (PaymentDate parsed into ``payment_date``) as a
+    (BatchId and ReceivedAt of each). The sheets' rows are staged once (PaymentDate
+    parsed into ``payment_date``) as a
     temp view dropped on exit, also after an error. All rules are evaluated before
     anything is loaded. With ``single_sheet`` a failing sheet raises ``ValueError``
     after its failure report is logged, and nothing is written. Accepted sheets are
@@ -411,7 +412,7 @@ def product_price_as_of(spark: SparkSession, data_dir: str, on: str = "2024-12-3
                     F.col("p.BatchId").alias("BatchId"), F.col("p.valid_from").alias("valid_from")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL of the results (DuckDB)
 # Single-sheet loads use the sheet ``b`` that a job picks when none is named: the
 # earliest received non-empty sheet that passes the gate.
 

@@ -292,7 +292,7 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts).withColumn("passed", F.col("orphans") == 0)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL of the results (DuckDB)
 
 # Natural-key values with two or more raw spellings of one normalised key.
 SPELLING_VARIANTS_SQL = f"""
@@ -333,12 +333,14 @@ RESENT_SHEETS_SQL = f"""
 WITH content AS (SELECT BatchId, string_agg({_ROW_TEXT}, chr(30) ORDER BY {_ROW_TEXT}) AS c
                  FROM order_rows GROUP BY BatchId),
 s AS (SELECT s.*, c.c FROM order_sheets s JOIN content c USING (BatchId)),
-pairs AS (SELECT a.BatchId, b.BatchId AS original_batch_id, a.SourceFile = b.SourceFile AS same_file,
-                 CAST(floor((epoch_us(a.ReceivedAt) - epoch_us(b.ReceivedAt)) / 3600000000) AS BIGINT)
-                   AS hours_later,
+pairs AS (SELECT a.BatchId, b.BatchId AS original_batch_id,
+                 a.SourceFile = b.SourceFile AS same_file,
+                 CAST(floor((epoch_us(a.ReceivedAt) - epoch_us(b.ReceivedAt))
+                            / 3600000000) AS BIGINT) AS hours_later,
                  row_number() OVER (PARTITION BY a.BatchId ORDER BY b.ReceivedAt, b.BatchId) AS k
           FROM s a JOIN s b ON a.c = b.c
-           AND (b.ReceivedAt < a.ReceivedAt OR (b.ReceivedAt = a.ReceivedAt AND b.BatchId < a.BatchId)))
+           AND (b.ReceivedAt < a.ReceivedAt
+                OR (b.ReceivedAt = a.ReceivedAt AND b.BatchId < a.BatchId)))
 SELECT CAST(BatchId AS BIGINT) AS BatchId, CAST(original_batch_id AS BIGINT) AS original_batch_id,
        same_file, hours_later
 FROM pairs WHERE k = 1"""
@@ -430,7 +432,8 @@ WHERE median_price > 0 AND abs(UnitPrice - median_price) > median_price / 2"""
 DIMENSION_INTEGRITY_AUDIT_SQL = f"""
 WITH c AS (
   SELECT 'delivery_identity_unique' AS check_name,
-         (SELECT COUNT(*) - COUNT(DISTINCT ({sql_nk("DeliveryAddress")}, {sql_nk("DeliveryPostcode")},
+         (SELECT COUNT(*) - COUNT(DISTINCT ({sql_nk("DeliveryAddress")},
+                 {sql_nk("DeliveryPostcode")},
                  {sql_nk("ClientName")})) FROM prior_delivery) AS violations
   UNION ALL SELECT 'delivery_current_with_valid_to',
          (SELECT COUNT(*) FROM prior_delivery WHERE MostRecent = 1 AND ValidTo IS NOT NULL)

@@ -272,11 +272,12 @@ def current_rows_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("current_rows") >= 2))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL of the results (DuckDB)
 
 _DELIVERY_SQL_COLUMNS = """CAST(d.DeliveryId AS BIGINT) AS DeliveryId, d.ClientName,
        d.DeliveryAddress, d.DeliveryPostcode, d.DeliveryCity, d.DeliveryCountry,
-       d.DeliveryContactNumber, d.ValidFrom, d.ValidTo, CAST(d.MostRecent AS INTEGER) AS MostRecent"""
+       d.DeliveryContactNumber, d.ValidFrom, d.ValidTo,
+       CAST(d.MostRecent AS INTEGER) AS MostRecent"""
 
 # Every stored delivery row with the summed value of its orders.
 REVENUE_BY_DELIVERY_SQL = f"""

@@ -1,4 +1,4 @@
-"""Compare a query's DataFrame with reference SQL run by DuckDB over the same tables."""
+"""Compare a query's DataFrame with SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

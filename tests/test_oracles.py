@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB, on the shipped test tables."""
+"""Each query against the SQL of its result, run by DuckDB, on the shipped test tables."""
 
 import os
 
@@ -83,7 +83,7 @@ def _cases():
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(_cases()))
-def test_query_matches_reference_sql(spark, data_root, scale, name):
+def test_query_matches_its_sql(spark, data_root, scale, name):
     fn, sql = _cases()[name]
     folder = os.path.join(data_root, scale)
     assert_same(fn(spark, folder), folder, sql)

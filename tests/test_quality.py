@@ -79,7 +79,8 @@ def test_missing_column_and_wrong_type_fail_without_crash(spark):
 
 
 def test_empty_sheet_passes(spark, workdir):
-    folder = write_tables(spark, workdir, [sheet(1, "2024-01-01", BASE), sheet(2, "2024-01-02", [])])
+    folder = write_tables(spark, workdir, [sheet(1, "2024-01-01", BASE),
+                                           sheet(2, "2024-01-02", [])])
     verdicts = {r.BatchId: r.passed for r in checks.gate_verdicts(spark, folder).collect()}
     assert verdicts == {1: True, 2: True}
 

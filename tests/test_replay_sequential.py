@@ -1,6 +1,6 @@
 """The set-wise backfill against a sheet-by-sheet replay done in DuckDB.
 
-The replay applies the single-sheet reference SQL to one sheet at a time, in arrival
+The replay applies the single-sheet SQL statements to one sheet at a time, in arrival
 order, each time against the star the previous sheets left: the plain definition of
 a backfill. The Spark jobs compute all sheets at once, so this checks that their
 set-wise formulation gives the same star.
