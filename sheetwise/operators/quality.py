@@ -18,8 +18,10 @@ count, done as a two-level aggregate keyed on (sheet, value) first.
 from __future__ import annotations
 
 import logging
+import sys
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,9 @@ MULTIPLIED = "column_is_multiplied_correctly"
 KNOWN_CHECKS = (UNIQUE, NONNULL, TYPE, MULTIPLIED)
 
 GATE_ERROR = "Data quality check failed!"
+
+# Failure reports are logged on the executors, which then need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_RULES = 10_000
 
 
@@ -214,6 +219,26 @@ def render_failure_report(report_rows: list) -> str:
     return "\n".join(lines)
 
 
+def _log_failure_partition(rows) -> None:
+    by_sheet: dict = {}
+    for r in rows:
+        by_sheet.setdefault(r[0], []).append(r)
+    for sheet, sheet_rows in by_sheet.items():
+        logging.getLogger(__name__).error("sheet %s failed its quality rules:\n%s", sheet,
+                                          render_failure_report(sheet_rows))
+
+
+def log_failures(report: DataFrame, sheet_col: str = "BatchId") -> None:
+    """Log the failure report of every failing sheet where it is computed.
+
+    The report rows are grouped by sheet on the executors and each sheet's report is
+    logged there, so the number of failing sheets never matters to the driver.
+    """
+    failures = failure_report(report, gate_verdicts(report, sheet_col), sheet_col)
+    (failures.repartition(sheet_col).sortWithinPartitions(sheet_col, "check_name")
+     .foreachPartition(_log_failure_partition))
+
+
 def require_pass(report: DataFrame, batch_id: int, sheet_col: str = "BatchId") -> None:
     """Raise ``ValueError`` when the sheet fails the gate, after logging its failures."""
     one = report.filter(F.col(sheet_col) == batch_id)

@@ -22,8 +22,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each received sheet may be loaded: all its error-severity rules pass."""
-    return verdicts(Tables(spark, data_dir))
+    """Whether each received sheet may be loaded: all its error-severity rules pass.
+
+    The failure report of every failing sheet is logged on the way (see
+    :func:`sheetwise.operators.quality.log_failures`).
+    """
+    report = quality(Tables(spark, data_dir))
+    Q.log_failures(report)
+    return Q.gate_verdicts(report)
 
 
 def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
