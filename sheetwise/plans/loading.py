@@ -309,12 +309,12 @@ def replay_all_batches(spark: SparkSession, data_dir: str,
     return wh.fact_lineage().select(*REPLAY_COLUMNS)
 
 
-def resume_after_stop(spark: SparkSession, data_dir: str, runs_before_stop: int = 2,
+def resume_after_stop(spark: SparkSession, data_dir: str, runs_before_stop: int = 1,
                       sheets_per_run: int | None = None,
                       warehouse_root: str | None = None) -> DataFrame:
     """A backfill stopped twice, once between runs and once mid-write, then resumed.
 
-    The sheets go in runs of ``sheets_per_run`` (a quarter of them when None). The
+    The sheets go in runs of ``sheets_per_run`` (a third of them when None). The
     first attempt stops after ``runs_before_stop`` committed runs; the second writes a
     run and stops before committing it; the third finishes. The result is the final
     fact table with the sheet that loaded each order, as an uninterrupted replay gives.
@@ -323,7 +323,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str, runs_before_stop: int
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "star"))
     if sheets_per_run is None:
         n = t.sheets.count()
-        sheets_per_run = max(1, (n + 3) // 4)
+        sheets_per_run = max(1, (n + 2) // 3)
     backfill(spark, t, wh, sheets_per_run, max_runs=runs_before_stop)
     backfill(spark, t, wh, sheets_per_run, max_runs=1, stop_before_commit=True)
     backfill(spark, t, wh, sheets_per_run)
