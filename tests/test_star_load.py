@@ -219,3 +219,21 @@ def test_range_numbering_equals_single_task_numbering(spark, monkeypatch):
     large = ids.assign_consecutive_ids(df.repartition(5), [F.col("k").asc()], "n", 10)
     assert sorted(small.collect()) == sorted(large.collect())
     assert sorted(r.n for r in large.collect()) == list(range(11, 3011))
+
+
+def test_order_without_product_row_is_dropped(spark, workdir):
+    rows = [order_row("X-1", "Alder", "1 Road", "P1", "Harp", 10, 1, "C1"),
+            order_row("X-2", "Alder", "1 Road", "P1", "Lute", None, 1, "C1", total=5)]
+    t, staged = _staged(spark, write_tables(spark, workdir, [sheet(1, "2024-01-01", rows)]))
+    from sheetwise.operators.loads import load_star
+    star = load_star(t.prior_delivery, t.prior_product, t.prior_payment, t.prior_fact, staged)
+    assert [r.OrderNumber for r in star.new_facts.collect()] == ["X-1"]
+    assert [r.ProductName for r in star.product.collect()] == ["Harp"]
+
+
+def test_ascii_only_key_keeps_accented_capitals(spark):
+    from sheetwise.functions.keys import nk, nk_ascii
+
+    df = spark.createDataFrame([(" ORGAN ",), ("Élan",), ("Cello\t",)], "v string")
+    assert [r[0] for r in df.select(nk("v")).collect()] == ["organ", "élan", "cello\t"]
+    assert [r[0] for r in df.select(nk_ascii("v")).collect()] == ["organ", "Élan", "cello\t"]
