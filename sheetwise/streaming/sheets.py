@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -205,3 +206,53 @@ def read_first_arrivals(spark: SparkSession, sink: str) -> DataFrame:
                     F.col("f.pos.row").alias("SheetRow"), F.col("f.TotalPrice").alias("TotalPrice"),
                     F.col("f.ProductQuantity").alias("ProductQuantity"),
                     F.col("f.Currency").alias("Currency")))
+
+
+# ------------------------------------------------------------------ late sheet alerts
+
+def _earlier_epochs(spark: SparkSession, root: str, epoch_id: int, schema) -> DataFrame:
+    """Rows the sink got from epochs before ``epoch_id`` (none when it is still empty)."""
+    try:
+        return spark.read.parquet(root).filter(F.col("epoch") < epoch_id)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def start_late_sheet_alerts(notices: DataFrame, rows: DataFrame, state: str, sink: str,
+                            checkpoint: str, tolerance_days: int = 7,
+                            available_now: bool = True) -> StreamingQuery:
+    """Alert on sheets whose newest payment date lags the stream's payment-date progress.
+
+    A sheet's content date is the largest PaymentDate among its rows that parse; the
+    watermark of a sheet is the largest content date of all sheets that arrived
+    before it. Each micro-batch takes the watermark left by earlier epochs (one
+    scalar, kept in ``state`` as the content dates seen so far), orders its own sheets
+    by arrival, and writes an alert for every sheet more than ``tolerance_days``
+    behind. State and alerts are written per epoch, so a replayed epoch replaces
+    its own earlier attempt and reads only the epochs before it.
+    """
+    content_schema = "BatchId bigint, content_date date"
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        sheets = batch.select("BatchId", "ReceivedAt").dropDuplicates(["BatchId"])
+        content = (rows.join(sheets.select("BatchId"), "BatchId", "left_semi")
+                   .groupBy("BatchId")
+                   .agg(F.max(parse_payment_date("PaymentDate")).alias("content_date"))
+                   .filter(F.col("content_date").isNotNull())
+                   .join(sheets, "BatchId"))
+        seen = _earlier_epochs(spark, state, epoch_id, content_schema)
+        mark = seen.agg(F.max("content_date")).first()[0]
+        earlier = Window.orderBy("ReceivedAt", "BatchId").rowsBetween(
+            Window.unboundedPreceding, -1)
+        watermark = F.greatest(F.max("content_date").over(earlier),
+                               F.lit(mark).cast("date"))
+        lag = F.datediff("watermark_date", "content_date")
+        alerts = (content.withColumn("watermark_date", watermark)
+                  .filter(F.col("watermark_date").isNotNull() & (lag > tolerance_days))
+                  .select("BatchId", "content_date", "watermark_date",
+                          lag.cast("int").alias("lag_days")))
+        _write_epoch(content.select("BatchId", "content_date"), state, epoch_id)
+        _write_epoch(alerts, sink, epoch_id)
+
+    return _run(notices.writeStream.foreachBatch(handle), checkpoint, available_now)
