@@ -108,3 +108,28 @@ def test_daily_totals_and_dedup_survive_restarts(spark, workdir):
              for r in S.read_first_arrivals(spark, dedup).collect()}
     assert first["A-1"][:2] == (1, 1) and first["B-3"][:2] == (3, 6)
     assert len(first) == 7
+
+
+def test_late_sheet_alerts_across_restarts(spark, workdir):
+    early = [dict(r, PaymentDate="2024-01-01") for r in BASE]
+    late = [dict(r, PaymentDate="2023-11-01") for r in BASE]
+    folder = write_tables(spark, workdir + "/in", [
+        sheet(1, "2024-01-02", early), sheet(2, "2024-01-03", late),
+        sheet(3, "2024-01-04", early), sheet(4, "2024-01-05", [])])
+    t = Tables(spark, folder)
+    landing = workdir + "/landing"
+
+    def run():
+        rows = spark.read.schema(STAGING_SCHEMA).parquet(os.path.join(landing, "rows"))
+        S.start_late_sheet_alerts(S.sheet_notices(spark, os.path.join(landing, "sheets")),
+                                  rows, workdir + "/state", workdir + "/alerts",
+                                  workdir + "/ckpt").awaitTermination()
+
+    _arrive(t, landing, [1])
+    run()
+    _arrive(t, landing, [2, 3])
+    run()
+    _arrive(t, landing, [4])
+    run()
+    out = spark.read.parquet(workdir + "/alerts").collect()
+    assert [(r.BatchId, r.lag_days) for r in out] == [(2, 61)]
