@@ -79,7 +79,7 @@ def frequent(docs: DataFrame, size: int, bits: int = SKETCH_BITS) -> np.ndarray:
                 sums[part] += np.frombuffer(counts.as_py(), np.uint32)
         for part, total in sums.items():
             usual = np.median(total)
-            heavy = total > usual + 8 * np.sqrt(usual) + 30
+            heavy = total > usual + 4 * np.sqrt(usual) + 8
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([np.packbits(heavy).tobytes()], pa.binary())],
                 ["part", "heavy"])
