@@ -76,6 +76,7 @@ def cut(docs: DataFrame, source: str, key: str = "doc_id", text: str = "text",
                     out, held = [], 0
         if out:
             yield batch()
+        codes.forget()
 
     return rows.mapInArrow(pieces, schema)
 

@@ -13,17 +13,16 @@ import json
 import os
 import re
 import unicodedata
+from struct import pack
 from typing import Any
 
-import numpy as np
-
 # The white space of the tokenizers' split patterns (Unicode White_Space).
-_WHITE = "\t-\r \x85\xa0  -     　"
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _MARKS = ".,!?;:|$%&*#\"()-"
 _LONG_GAP = re.compile(f"[{_WHITE}][{_WHITE}](?:[{_WHITE}]|$)")
 _WORD = re.compile(f"[^{_WHITE}]+")
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-MAX_WORDS = 600_000  # words a worker remembers before it starts afresh, about 130 MB
+MAX_WORDS = 400_000  # words a worker remembers before it starts afresh, about 90 MB
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -60,8 +59,7 @@ class WordCodes(dict):
 
     def __missing__(self, chunk: str) -> Any:
         if len(self) > MAX_WORDS + len(self.known):
-            self.clear()
-            self.update(self.known)
+            self.forget()
         text = chunk.lower() if self.lower and "\u03a3" not in chunk else chunk
         word = text.rstrip(_MARKS)
         if len(word) < len(text) and word.removeprefix(" ").isalpha():
@@ -77,6 +75,11 @@ class WordCodes(dict):
         self[chunk] = out
         return out
 
+    def forget(self) -> None:
+        """Give back what was remembered; workers live on after their task."""
+        self.clear()
+        self.update(self.known)
+
     def chunks(self, text: str) -> list[str]:
         """``text`` in pieces that can be encoded one by one.
 
@@ -95,4 +98,5 @@ class WordCodes(dict):
 
 
 def id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return pack(f"<{len(ids)}I", *ids)
