@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetwise.llm import packing, stages
-from sheetwise.llm.tables import documents, stored
+from sheetwise.llm.tables import documents, limit_batches, stored
 from sheetwise.llm.vocabulary import tokenizer_json
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told."""
+    limit_batches(spark)
     return stages.with_known_language(docs)
 
 

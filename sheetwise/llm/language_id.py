@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sheetwise.llm.sampling import fit_logistic, labelled_sample
 from sheetwise.llm.tables import documents
-from sheetwise.llm.words import text_slices
+from sheetwise.llm.words import SLICE_ROWS, text_slices
 
 BUCKETS = 4096
 TRAINING_TEXTS = 2400  # over all languages; bounds what the driver fits on
@@ -137,8 +137,8 @@ def identify(spark: SparkSession, model: LanguageModel | None, text: str = "text
     def predict(column: pa.Array) -> pa.Array:
         known = shared.value
         langs, scores = [], []
-        for at in range(0, len(column), 1024):
-            chances = known.chances(profiles(column.slice(at, 1024)))
+        for at in range(0, len(column), SLICE_ROWS):
+            chances = known.chances(profiles(column.slice(at, SLICE_ROWS)))
             best = chances.argmax(1)
             langs += [known.languages[b] for b in best]
             scores.append(chances[np.arange(len(best)), best])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.llm.tables import documents, sized, stored
-from sheetwise.llm.words import Words, text_slices
+from sheetwise.llm.words import SLICE_ROWS, Words, text_slices
 
 TOPICS = 8
 TRAINING_TEXTS = 3_000  # bounds what the topics are found in
@@ -69,8 +69,8 @@ def topic_and_words(spark: SparkSession, centres: np.ndarray, text: str = "text"
     @F.arrow_udf("struct<topic int, words long>")
     def assign(column: pa.Array) -> pa.Array:
         topics, words = [], []
-        for at in range(0, len(column), 1024):
-            x, n = _word_profiles(column.slice(at, 1024))
+        for at in range(0, len(column), SLICE_ROWS):
+            x, n = _word_profiles(column.slice(at, SLICE_ROWS))
             topics.append((x @ shared.value.T).argmax(1))
             words.append(n)
         join = [np.concatenate([np.zeros(0, np.int64), *c]) for c in (topics, words)]

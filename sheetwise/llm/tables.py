@@ -8,7 +8,22 @@ from pyspark.sql import functions as F
 from sheetwise.session import scratch_path
 
 
+TEXTS_PER_BATCH = "1000"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send fewer texts to a Python worker at once than the default, made for short rows.
+
+    A batch is held in memory on both sides. A number set by the user stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, TEXTS_PER_BATCH)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus in ``folder``."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
