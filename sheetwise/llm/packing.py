@@ -29,7 +29,7 @@ _PIECES = ("doc_id {key}, start long, length int, ids binary, doc_tokens long, "
            "task int, nth long")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _ids(source: str) -> WordCodes:
     return WordCodes(source, id_bytes)
 
@@ -76,7 +76,7 @@ def cut(docs: DataFrame, source: str, key: str = "doc_id", text: str = "text",
                     out, held = [], 0
         if out:
             yield batch()
-        codes.forget()
+        _ids.cache_clear()  # workers live on after their task
 
     return rows.mapInArrow(pieces, schema)
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from sheetwise.llm import language_id, mixing, secrets, shingle_join
 from sheetwise.llm.tables import sized, stored
 
-LEAST_SCORE = 0.5  # below it no language is likelier than all others together
-
 
 def with_known_language(docs: DataFrame) -> DataFrame:
     """Documents whose language can be told; texts without letters go."""
@@ -17,7 +15,7 @@ def with_known_language(docs: DataFrame) -> DataFrame:
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("found language", language_id.identify(docs.sparkSession, model))
-    return found.filter(F.col("found language.score") >= LEAST_SCORE).select(*docs.columns)
+    return found.filter(F.col("found language.lang") != language_id.UNDETERMINED).select(*docs.columns)
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ class WordCodes(dict):
 
     def __missing__(self, chunk: str) -> Any:
         if len(self) > MAX_WORDS + len(self.known):
-            self.forget()
+            self.clear()
+            self.update(self.known)
         text = chunk.lower() if self.lower and "\u03a3" not in chunk else chunk
         word = text.rstrip(_MARKS)
         if len(word) < len(text) and word.removeprefix(" ").isalpha():
@@ -75,11 +76,6 @@ class WordCodes(dict):
         self[chunk] = out
         return out
 
-    def forget(self) -> None:
-        """Give back what was remembered; workers live on after their task."""
-        self.clear()
-        self.update(self.known)
-
     def chunks(self, text: str) -> list[str]:
         """``text`` in pieces that can be encoded one by one.
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20  # texts worked on at once; a longer text makes a slice of its own
+SLICE_BYTES = 1 << 18  # texts worked on at once; a longer text makes a slice of its own
 SLICE_ROWS = 256
 
 _SPACE = np.zeros(256, bool)
@@ -49,7 +49,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                   base: int) -> np.ndarray:
     """Hash ``codes[start:end]`` for all ranges in constant time each, by prefix sums."""
-    size = 1 << max(20, int(len(codes)).bit_length())
+    size = 1 << max(18, int(len(codes)).bit_length())
     up, down = _powers(base, size)
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * up[:len(codes)], out=total[1:])
