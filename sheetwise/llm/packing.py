@@ -21,10 +21,11 @@ from pyspark.sql.window import Window
 
 from sheetwise.llm.tables import documents, sized, stored
 from sheetwise.llm.vocabulary import WordCodes, id_bytes, tokenizer_json
+from sheetwise.llm.words import release_memory
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 _PIECES = ("doc_id {key}, start long, length int, ids binary, doc_tokens long, "
            "task int, nth long")
 
@@ -76,7 +77,9 @@ def cut(docs: DataFrame, source: str, key: str = "doc_id", text: str = "text",
                     out, held = [], 0
         if out:
             yield batch()
-        _ids.cache_clear()  # workers live on after their task
+        del codes
+        _ids.cache_clear()
+        release_memory()
 
     return rows.mapInArrow(pieces, schema)
 

@@ -9,7 +9,6 @@ marks or rare characters goes through its whole encoding.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import unicodedata
@@ -22,7 +21,7 @@ _MARKS = ".,!?;:|$%&*#\"()-"
 _LONG_GAP = re.compile(f"[{_WHITE}][{_WHITE}](?:[{_WHITE}]|$)")
 _WORD = re.compile(f"[^{_WHITE}]+")
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-MAX_WORDS = 400_000  # words a worker remembers before it starts afresh, about 90 MB
+MAX_WORDS = 300_000  # words a worker remembers before it starts afresh, about 70 MB
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -45,13 +44,12 @@ class WordCodes(dict):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        layout = json.loads(source)
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.special = [t["content"] for t in layout["added_tokens"]]
-        self.lower = layout["normalizer"] is not None
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.lower = self.tokenizer.normalizer is not None
         self.letters = _byte_letters()
         self.value = value
         self.known = known or {}

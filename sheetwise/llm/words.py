@@ -7,6 +7,7 @@ and no loop over words. A word is a run of bytes other than space and ``\\t\\n\\
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -56,6 +57,14 @@ def _range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as Python workers live on after their task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows of about ``SLICE_BYTES``.
 
@@ -78,7 +87,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         end = min(max(end, first + 1), first + SLICE_ROWS, len(column))
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
-    pa.default_memory_pool().release_unused()  # workers live on after their task
+    release_memory()
 
 
 class Words:
