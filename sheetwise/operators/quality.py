@@ -4,7 +4,7 @@ A rule names a check and a column. Checks:
 
 * ``all_values_unique`` -- non-null values minus distinct non-null values (nulls never repeat);
 * ``all_values_nonnull`` -- null cells;
-* ``column_is_correct_type`` -- 0 for a text column declared as text; for an expected
+* ``column_is_correct_type`` -- 0 for a column of the expected type; for an expected
   ``DATE`` held as text, the non-null values that do not parse; 1 when the column is
   missing or declared with another type;
 * ``column_is_multiplied_correctly`` -- rows whose UnitPrice x ProductQuantity differs from
@@ -38,9 +38,21 @@ KNOWN_CHECKS = (UNIQUE, NONNULL, TYPE, MULTIPLIED)
 
 GATE_ERROR = "Data quality check failed!"
 
+# Column types that an expected type other than DATE allows.
+COLUMN_TYPES = {
+    "TEXT": T.StringType,
+    "INTEGER": (T.ByteType, T.ShortType, T.IntegerType, T.LongType),
+    "DECIMAL": T.DecimalType,
+    "REAL": (T.FloatType, T.DoubleType),
+    "BOOLEAN": T.BooleanType,
+}
+
+
+class GateError(ValueError):
+    """A sheet failed its quality rules."""
+
 # Failure reports are logged on the executors, which then need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,10 +65,8 @@ class Rule:
 
 
 def collect_rules(rules: DataFrame) -> list[Rule]:
-    """Bring the rule table to the driver; it is configuration, bounded by MAX_RULES."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} quality rules")
+    """Bring the rule table, which is configuration, to the driver."""
+    rows = rules.collect()
     out = []
     for r in sorted(rows, key=lambda r: r["RuleId"]):
         if r["CheckName"] not in KNOWN_CHECKS:
@@ -83,7 +93,10 @@ def _type_violation(rule: Rule, schema: T.StructType) -> Column | int:
             c = F.col(rule.column_name)
             return F.count_if(c.isNotNull() & parse_payment_date(c).isNull())
         return 1
-    return 0 if isinstance(dtype, T.StringType) else 1
+    kind = expected.split("(")[0].strip()
+    if kind not in COLUMN_TYPES:
+        raise ValueError(f"unknown expected type {rule.expected_type!r}")
+    return 0 if isinstance(dtype, COLUMN_TYPES[kind]) else 1
 
 
 def price_mismatch(unit: str = "UnitPrice", qty: str = "ProductQuantity",
@@ -146,6 +159,10 @@ def evaluate_rules(sheets: DataFrame, rows: DataFrame, rules: list[Rule],
     The sheet x rule rows come from exploding a per-sheet array built from the rule
     list, not from a cross join.
     """
+    if not rules:
+        return sheets.select(sheet_col).limit(0).selectExpr(
+            sheet_col, "0L RuleId", "'' check_name", "'' column_name", "'' severity", "true passed",
+            "0L violations")
     metrics = sheet_metrics(rows, rules, sheet_col)
     joined = sheets.select(sheet_col).join(metrics, sheet_col, "left")
     empty_literal = {}
@@ -240,14 +257,14 @@ def log_failures(report: DataFrame, sheet_col: str = "BatchId") -> None:
 
 
 def require_pass(report: DataFrame, batch_id: int, sheet_col: str = "BatchId") -> None:
-    """Raise ``ValueError`` when the sheet fails the gate, after logging its failures."""
+    """Raise :class:`GateError` when the sheet fails the gate, after logging its failures."""
     one = report.filter(F.col(sheet_col) == batch_id)
     verdict = gate_verdicts(one, sheet_col).first()
     if verdict is not None and not verdict["passed"]:
         details = failure_report(one, gate_verdicts(one, sheet_col), sheet_col).collect()
         log.error("sheet %s failed its quality rules:\n%s", batch_id,
                   render_failure_report(details))
-        raise ValueError(GATE_ERROR)
+        raise GateError(GATE_ERROR)
 
 
 def row_violations(rows: DataFrame, rules: list[Rule], sheet_col: str = "BatchId",

@@ -74,9 +74,9 @@ def duplicate_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows whose total is not unit price times quantity, with the difference."""
-    rows = Tables(spark, data_dir).rows.dropDuplicates(["BatchId", "SheetRow"])
+    rows = Tables(spark, data_dir).rows
     product = F.col("UnitPrice") * F.col("ProductQuantity").cast("decimal(20,0)")
-    return rows.filter(Q.price_mismatch()).select(
+    return rows.filter(Q.price_mismatch()).dropDuplicates(["BatchId", "SheetRow"]).select(
         "BatchId", "SheetRow", "OrderNumber", "UnitPrice", "ProductQuantity", "TotalPrice",
         (F.col("TotalPrice") - product).cast("decimal(38,2)").alias("difference"))
 

@@ -32,10 +32,6 @@ def accepted_staged(t: Tables, gate: DataFrame | None = None) -> DataFrame:
     return stage_rows(t.rows, sheets)
 
 
-# Sheets whose gate is evaluated per round while looking for the default sheet.
-CANDIDATES_PER_ROUND = 64
-
-
 def choose_sheet(t: Tables, gate: DataFrame | None = None) -> int:
     """The sheet a single-sheet job loads when none is named.
 
@@ -43,39 +39,9 @@ def choose_sheet(t: Tables, gate: DataFrame | None = None) -> int:
     passes the gate: the sheet the next incremental run over the prior star would
     load. When no sheet with rows passes, the earliest sheet with rows is taken, then
     the earliest sheet at all; jobs that gate (run_ingest) then leave the star as it is.
-
-    Without a precomputed ``gate``, the rules are evaluated only on the rows of the
-    earliest CANDIDATES_PER_ROUND sheets with rows (a pushed-down filter), then on the
-    next ones if none of them passes, so picking a sheet does not gate every sheet.
+    All sheets are gated in one aggregate; name the sheet to save that.
     """
-    if gate is not None:
-        return _choose_from_gate(t, gate)
-    with_rows = (t.sheets.join(t.rows.select("BatchId").distinct(), "BatchId", "left_semi")
-                 .select("BatchId", "ReceivedAt"))
-    rules = rules_of(t)
-    first_with_rows = None
-    seen: list[int] = []
-    while True:
-        todo = with_rows.filter(~F.col("BatchId").isin(seen)) if seen else with_rows
-        batch = todo.orderBy("ReceivedAt", "BatchId").limit(CANDIDATES_PER_ROUND).collect()
-        if not batch:
-            break
-        first_with_rows = first_with_rows or int(batch[0]["BatchId"])
-        ids = [int(r["BatchId"]) for r in batch]
-        sheets = t.sheets.filter(F.col("BatchId").isin(ids))
-        passed = {int(r["BatchId"]) for r in gate_verdicts(evaluate_rules(
-            sheets, t.rows.filter(F.col("BatchId").isin(ids)), rules)).collect()
-            if r["passed"]}
-        for r in batch:
-            if int(r["BatchId"]) in passed:
-                return int(r["BatchId"])
-        seen.extend(ids)
-    if first_with_rows is not None:
-        return first_with_rows
-    best = t.sheets.agg(F.min(F.struct("ReceivedAt", "BatchId")).alias("b")).first()[0]
-    if best is None:
-        raise ValueError("no sheet has been received")
-    return int(best["BatchId"])
+    return _choose_from_gate(t, gate if gate is not None else verdicts(t))
 
 
 def _choose_from_gate(t: Tables, gate: DataFrame) -> int:

@@ -19,7 +19,7 @@ from sheetwise.functions.keys import nk
 from sheetwise.operators.loads import (load_delivery, load_facts, load_payment, load_product,
                                        load_star, price_change_events, product_sheet_prices,
                                        stage_rows)
-from sheetwise.operators.quality import evaluate_rules, gate_verdicts, require_pass
+from sheetwise.operators.quality import GateError, evaluate_rules, gate_verdicts, require_pass
 from sheetwise.plans.common import (CHOSEN_SHEET_SQL, GATE_SQL, accepted_staged, choose_sheet,
                                      one_sheet, rules_of, sql_nk, sql_parse_date, sql_utc_date,
                                      verdicts)
@@ -232,6 +232,8 @@ def ingest_sheet(spark: SparkSession, t: Tables, batch_id: int, warehouse: Wareh
     """
     warehouse.create_if_absent(seed_tables(t))
     sheet = t.sheets.filter(F.col("BatchId") == batch_id)
+    if sheet.isEmpty():
+        raise LookupError(f"no sheet {batch_id} has been received")
     load_run(spark, t.rows, warehouse, sheet, rules_of(t), single_sheet=batch_id)
     return batch_id
 
@@ -248,7 +250,7 @@ def run_ingest(spark: SparkSession, data_dir: str, batch_id: int | None = None,
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "star"))
     try:
         ingest_sheet(spark, t, b, wh)
-    except ValueError as err:
+    except GateError as err:
         log.error("run for sheet %s failed: %s", b, err)
         wh.create_if_absent(seed_tables(t))
     return wh.read()["fact_orders"]
@@ -309,12 +311,12 @@ def replay_all_batches(spark: SparkSession, data_dir: str,
     return wh.fact_lineage().select(*REPLAY_COLUMNS)
 
 
-def resume_after_stop(spark: SparkSession, data_dir: str, runs_before_stop: int = 1,
+def resume_after_stop(spark: SparkSession, data_dir: str, runs_before_stop: int = 2,
                       sheets_per_run: int | None = None,
                       warehouse_root: str | None = None) -> DataFrame:
     """A backfill stopped twice, once between runs and once mid-write, then resumed.
 
-    The sheets go in runs of ``sheets_per_run`` (a third of them when None). The
+    The sheets go in runs of ``sheets_per_run`` (a quarter of them when None). The
     first attempt stops after ``runs_before_stop`` committed runs; the second writes a
     run and stops before committing it; the third finishes. The result is the final
     fact table with the sheet that loaded each order, as an uninterrupted replay gives.
@@ -323,7 +325,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str, runs_before_stop: int
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "star"))
     if sheets_per_run is None:
         n = t.sheets.count()
-        sheets_per_run = max(1, (n + 2) // 3)
+        sheets_per_run = max(1, (n + 3) // 4)
     backfill(spark, t, wh, sheets_per_run, max_runs=runs_before_stop)
     backfill(spark, t, wh, sheets_per_run, max_runs=1, stop_before_commit=True)
     backfill(spark, t, wh, sheets_per_run)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.functions.keys import nk
-from sheetwise.session import materialize
+from sheetwise.operators.components import connected_components
 from sheetwise.sources.tables import Tables
 
 MIN_NAME_LENGTH = 8
@@ -84,39 +84,24 @@ def similar_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_pairs(names)
 
 
-def connected_components(edges_of: DataFrame, node_col: str, key_cols: list[list[str]],
-                         max_rounds: int = 64) -> DataFrame:
-    """Label every node with the smallest node id of its component.
+def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery rows grouped into clusters linked by shared names or shared places.
 
-    Nodes are linked through shared keys (each entry of ``key_cols`` is one kind of
-    key; a null key links nothing). Each round, every key takes the smallest label of
-    its nodes and every node the smallest label of its keys: min-label propagation
-    through key hubs, so no pair of nodes is ever materialised. Rounds stop when no
-    label changes; lineage is cut every round.
+    Every row is linked to the smallest row that shares its name, and to the smallest one
+    that shares its place, so no pairs within a name or a place are built.
     """
-    labels = edges_of.select(node_col, F.col(node_col).alias("label")).distinct()
-    links = [edges_of.select(node_col, *keys).dropna(subset=keys).distinct() for keys in key_cols]
-    for _ in range(max_rounds):
-        candidates = labels
-        for keys, link in zip(key_cols, links):
-            hub = (link.join(labels, node_col).groupBy(*keys)
-                   .agg(F.min("label").alias("label")))
-            candidates = candidates.unionByName(link.join(hub, keys).select(node_col, "label"))
-        new = materialize(candidates.groupBy(node_col).agg(F.min("label").alias("label")))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), node_col)
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
-def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery rows grouped into clusters linked by shared names or shared places."""
     d = Tables(spark, data_dir).prior_delivery.select(
         "DeliveryId", nk("ClientName").alias("kn"), nk("DeliveryAddress").alias("ka"),
         nk("DeliveryPostcode").alias("kp"))
-    labels = connected_components(d, "DeliveryId", [["kn"], ["ka", "kp"]])
+    links = None
+    for keys in (["kn"], ["ka", "kp"]):
+        rows = d.dropna(subset=keys)
+        hub = rows.groupBy(*keys).agg(F.min("DeliveryId").alias("a"))
+        own = rows.join(hub, keys).select("a", F.col("DeliveryId").alias("b"))
+        links = own if links is None else links.unionByName(own)
+    found = connected_components(links).withColumnRenamed("id", "DeliveryId")
+    labels = d.select("DeliveryId").distinct().join(found, "DeliveryId", "left").select(
+        "DeliveryId", F.coalesce("component", "DeliveryId").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "DeliveryId", F.col("label").cast("bigint").alias("cluster_id"),

@@ -123,13 +123,12 @@ def resent_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows(spark: SparkSession, data_dir: str, lag_days: int = 30) -> DataFrame:
     """Staged rows paid more than ``lag_days`` before their sheet arrived."""
     t = Tables(spark, data_dir)
-    rows = (t.rows.dropDuplicates(["BatchId", "SheetRow"])
-            .withColumn("payment_date", parse_payment_date("PaymentDate"))
+    rows = (t.rows.withColumn("payment_date", parse_payment_date("PaymentDate"))
             .filter(F.col("payment_date").isNotNull())
             .join(t.sheets.select("BatchId", utc_date("ReceivedAt").alias("received_date")),
                   "BatchId"))
     days = F.datediff("received_date", "payment_date")
-    return (rows.filter(days > lag_days)
+    return (rows.filter(days > lag_days).dropDuplicates(["BatchId", "SheetRow"])
             .select("BatchId", "SheetRow", "OrderNumber", "payment_date", "received_date",
                     days.cast("int").alias("days_late")))
 
@@ -198,14 +197,24 @@ def replay_unsafe_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_order_sheets(spark: SparkSession, data_dir: str, tolerance_days: int = 7) -> DataFrame:
-    """Sheets whose newest payment date lags the progress of earlier sheets."""
+    """Sheets whose newest payment date lags the progress of earlier sheets.
+
+    The progress before a month is carried over from the months' maxima, so sheets are
+    only put in order within their month of arrival.
+    """
     t = Tables(spark, data_dir)
     content = (t.rows.groupBy("BatchId")
                .agg(F.max(parse_payment_date("PaymentDate")).alias("content_date"))
                .filter(F.col("content_date").isNotNull())
                .join(t.sheets.select("BatchId", "ReceivedAt"), "BatchId"))
-    earlier = Window.orderBy("ReceivedAt", "BatchId").rowsBetween(Window.unboundedPreceding, -1)
-    marked = content.withColumn("watermark_date", F.max("content_date").over(earlier))
+    content = content.withColumn("month", F.trunc(F.to_date("ReceivedAt"), "month"))
+    before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)  # few months
+    months = (content.groupBy("month").agg(F.max("content_date").alias("latest"))
+              .select("month", F.max("latest").over(before).alias("carried")))
+    earlier = (Window.partitionBy("month").orderBy("ReceivedAt", "BatchId")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    marked = content.join(months, "month").withColumn(
+        "watermark_date", F.greatest("carried", F.max("content_date").over(earlier)))
     lag = F.datediff("watermark_date", "content_date")
     return (marked.filter(F.col("watermark_date").isNotNull() & (lag > tolerance_days))
             .select("BatchId", "content_date", "watermark_date", lag.cast("int").alias("lag_days")))
@@ -228,10 +237,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     medians = (cum.filter(F.col("cum") >= F.ceil(F.col("n") / 2))
                .groupBy("product_key").agg(F.min("UnitPrice").alias("median_price")))
     dev = (F.col("UnitPrice") - F.col("median_price")) / F.col("median_price")
-    return (rows.dropDuplicates(["BatchId", "SheetRow"]).join(medians, "product_key")
+    return (rows.join(medians, "product_key")
             .filter((F.col("median_price") > 0)
                     & (F.abs(F.col("UnitPrice") - F.col("median_price"))
                        > F.col("median_price") / 2))
+            .dropDuplicates(["BatchId", "SheetRow"])
             .select("BatchId", "SheetRow", "OrderNumber", "product_key", "UnitPrice",
                     "median_price", dev.cast("double").alias("deviation")))
 
@@ -280,9 +290,9 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     fact = t.prior_fact
     parts = []
-    for key, dim_name, dim in (("DeliveryId", "dim_delivery_details", t.prior_delivery),
-                               ("ProductId", "dim_product_details", t.prior_product),
-                               ("PaymentId", "dim_payment_details", t.prior_payment)):
+    for key, dim_name, dim in (("DeliveryId", "prior_delivery", t.prior_delivery),
+                               ("ProductId", "prior_product", t.prior_product),
+                               ("PaymentId", "prior_payment", t.prior_payment)):
         ids = dim.select(key).filter(F.col(key).isNotNull()).distinct()
         orphans = fact.select(key).join(ids, key, "left_anti").agg(
             F.count(F.lit(1)).alias("orphans"))
@@ -458,15 +468,15 @@ SELECT check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS p
 
 # Fact rows whose surrogate keys point at no dimension row.
 FOREIGN_KEY_AUDIT_SQL = """
-SELECT 'DeliveryId' AS key_column, 'dim_delivery_details' AS dimension,
+SELECT 'DeliveryId' AS key_column, 'prior_delivery' AS dimension,
        CAST(COUNT(*) AS BIGINT) AS orphans, COUNT(*) = 0 AS passed
 FROM prior_fact f WHERE f.DeliveryId IS NULL
    OR f.DeliveryId NOT IN (SELECT DeliveryId FROM prior_delivery WHERE DeliveryId IS NOT NULL)
 UNION ALL
-SELECT 'ProductId', 'dim_product_details', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0
+SELECT 'ProductId', 'prior_product', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0
 FROM prior_fact f WHERE f.ProductId IS NULL
    OR f.ProductId NOT IN (SELECT ProductId FROM prior_product WHERE ProductId IS NOT NULL)
 UNION ALL
-SELECT 'PaymentId', 'dim_payment_details', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0
+SELECT 'PaymentId', 'prior_payment', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0
 FROM prior_fact f WHERE f.PaymentId IS NULL
    OR f.PaymentId NOT IN (SELECT PaymentId FROM prior_payment WHERE PaymentId IS NOT NULL)"""

@@ -22,7 +22,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,12 +65,21 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 # ------------------------------------------------------------------ ingest
 
-def start_ingest(notices: DataFrame, rows: DataFrame, rules: list[Rule],
+def landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging rows that lie in ``folder`` now.
+
+    Called in every micro-batch: a DataFrame made before the stream started would lack
+    the sheets that arrived since.
+    """
+    return spark.read.schema(STAGING_SCHEMA).parquet(folder)
+
+
+def start_ingest(notices: DataFrame, rows_folder: str, rules: list[Rule],
                  warehouse: Warehouse, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Load each micro-batch of notified sheets into the star, one committed run each.
 
-    ``rows`` is a static DataFrame over the landing rows. Each micro-batch gates its
+    ``rows_folder`` is where staging rows land. Each micro-batch gates its
     sheets one by one, quarantines the rejected ones and loads the accepted ones in
     arrival order (see :func:`sheetwise.plans.loading.load_run`). Sheets already in
     the warehouse's run log are skipped, so a micro-batch replayed after a crash loads
@@ -83,7 +92,7 @@ def start_ingest(notices: DataFrame, rows: DataFrame, rules: list[Rule],
         spark = batch.sparkSession
         sheets = (batch.select("BatchId", "ReceivedAt").dropDuplicates(["BatchId"])
                   .join(warehouse.handled_sheets(), "BatchId", "left_anti"))
-        load_run(spark, rows, warehouse, sheets, rules)
+        load_run(spark, landed(spark, rows_folder), warehouse, sheets, rules)
 
     return _run(notices.writeStream.foreachBatch(handle), checkpoint, available_now)
 
@@ -105,24 +114,19 @@ def sheet_verdicts(sheets: DataFrame, rows: DataFrame, rules: list[Rule]) -> Dat
                     .alias("failed_checks")))
 
 
-def start_quality_monitor(notices: DataFrame, rows: DataFrame, rules: list[Rule],
+def start_quality_monitor(notices: DataFrame, rows_folder: str, rules: list[Rule],
                           sink: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Emit the verdict of every arriving sheet once, into ``sink`` (one folder per epoch)."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         sheets = batch.select("BatchId", "ReceivedAt").dropDuplicates(["BatchId"])
-        sheet_rows = rows.join(sheets.select("BatchId"), "BatchId", "left_semi")
+        sheet_rows = landed(batch.sparkSession, rows_folder).join(sheets.select("BatchId"), "BatchId", "left_semi")
         _write_epoch(sheet_verdicts(sheets, sheet_rows, rules), sink, epoch_id)
 
     return _run(notices.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
-def read_epochs(spark: SparkSession, sink: str, schema) -> DataFrame:
-    """Everything a foreachBatch sink holds: the union of its epoch folders."""
-    return spark.read.schema(schema).parquet(sink)
-
-
 # ------------------------------------------------------------------ daily totals
 
 def daily_order_totals(rows: DataFrame) -> DataFrame:
@@ -167,45 +171,38 @@ def read_daily_totals(spark: SparkSession, sink: str) -> DataFrame:
 
 # ------------------------------------------------------------------ order de-duplication
 
-def arrival_position(received_at: str | Column = "ReceivedAt") -> Column:
-    """Where a row stands in the stream: its sheet's arrival, then its row in the sheet."""
-    return F.struct(F.col(received_at).alias("at"), F.col("BatchId").alias("batch"),
-                    F.col("SheetRow").alias("row"))
+def first_in_sheets(rows: DataFrame) -> DataFrame:
+    """Per non-null order number and sheet, its first row: the state of the de-duplication.
 
-
-def first_arrivals(rows: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Per non-null order number, its earliest row: the state of the de-duplication.
-
-    The minimum over arrival positions is kept per order in the state store, so the
-    result does not depend on how rows are cut into micro-batches.
+    When a sheet arrived is looked up on reading, from the notices there are by then, so
+    the state depends neither on them nor on how rows are cut into micro-batches.
     """
-    positioned = (rows.filter(F.col("OrderNumber").isNotNull())
-                  .join(sheets.select("BatchId", "ReceivedAt"), "BatchId"))
-    first = F.min(F.struct(arrival_position().alias("pos"), "TotalPrice", "ProductQuantity",
-                           "Currency"))
-    return positioned.groupBy("OrderNumber").agg(first.alias("f"))
+    first = F.min(F.struct("SheetRow", "TotalPrice", "ProductQuantity", "Currency"))
+    return (rows.filter(F.col("OrderNumber").isNotNull()).groupBy("OrderNumber", "BatchId")
+            .agg(first.alias("f")))
 
 
-def start_dedup_orders(rows_stream: DataFrame, sheets: DataFrame, sink: str, checkpoint: str,
+def start_dedup_orders(rows_stream: DataFrame, sink: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Keep the first arrival of every order number; write each epoch's updates."""
-    updates = first_arrivals(rows_stream, sheets)
+    """Keep the first row of every order number and sheet; write each epoch's updates."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         _write_epoch(batch, sink, epoch_id)
 
-    return _run(updates.writeStream.outputMode("update").foreachBatch(handle),
+    return _run(first_in_sheets(rows_stream).writeStream.outputMode("update").foreachBatch(handle),
                 checkpoint, available_now)
 
 
-def read_first_arrivals(spark: SparkSession, sink: str) -> DataFrame:
-    """One row per order number: its first arrival's sheet, row and amounts."""
-    log = spark.read.parquet(sink)
-    return (log.groupBy("OrderNumber").agg(F.min("f").alias("f"))
-            .select("OrderNumber", F.col("f.pos.batch").alias("BatchId"),
-                    F.col("f.pos.row").alias("SheetRow"), F.col("f.TotalPrice").alias("TotalPrice"),
-                    F.col("f.ProductQuantity").alias("ProductQuantity"),
-                    F.col("f.Currency").alias("Currency")))
+def read_first_arrivals(spark: SparkSession, sink: str, sheets: DataFrame) -> DataFrame:
+    """One row per order number: its first arrival's sheet, row and amounts.
+
+    ``sheets`` has the sheets received so far.
+    """
+    at = F.struct("ReceivedAt", "BatchId", "f")
+    return (spark.read.parquet(sink).join(sheets.select("BatchId", "ReceivedAt"), "BatchId")
+            .groupBy("OrderNumber").agg(F.min(at).alias("first"))
+            .select("OrderNumber", "first.BatchId", "first.f.SheetRow", "first.f.TotalPrice",
+                    "first.f.ProductQuantity", "first.f.Currency"))
 
 
 # ------------------------------------------------------------------ late sheet alerts
@@ -218,7 +215,7 @@ def _earlier_epochs(spark: SparkSession, root: str, epoch_id: int, schema) -> Da
         return spark.createDataFrame([], schema)
 
 
-def start_late_sheet_alerts(notices: DataFrame, rows: DataFrame, state: str, sink: str,
+def start_late_sheet_alerts(notices: DataFrame, rows_folder: str, state: str, sink: str,
                             checkpoint: str, tolerance_days: int = 7,
                             available_now: bool = True) -> StreamingQuery:
     """Alert on sheets whose newest payment date lags the stream's payment-date progress.
@@ -236,7 +233,7 @@ def start_late_sheet_alerts(notices: DataFrame, rows: DataFrame, state: str, sin
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         sheets = batch.select("BatchId", "ReceivedAt").dropDuplicates(["BatchId"])
-        content = (rows.join(sheets.select("BatchId"), "BatchId", "left_semi")
+        content = (landed(spark, rows_folder).join(sheets.select("BatchId"), "BatchId", "left_semi")
                    .groupBy("BatchId")
                    .agg(F.max(parse_payment_date("PaymentDate")).alias("content_date"))
                    .filter(F.col("content_date").isNotNull())

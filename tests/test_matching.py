@@ -79,3 +79,11 @@ def test_clusters_equal_union_find(spark, data_root, scale):
     expected = sorted((i, min(m), len(m)) for m in members.values() for i in m)
     got = sorted(tuple(r) for r in matching.client_identity_clusters(spark, folder).collect())
     assert got == expected
+
+
+def test_a_long_chain_is_one_component(spark):
+    from sheetwise.operators.components import connected_components
+
+    links = spark.range(1, 1000).selectExpr("id * 7 % 1009 AS a", "(id + 1) * 7 % 1009 AS b")
+    found = connected_components(links).collect()
+    assert len(found) == 1000 and {r.component for r in found} == {min(r.id for r in found)}

@@ -116,3 +116,21 @@ def test_gate_raises_for_single_failing_sheet(spark, workdir):
     folder = write_tables(spark, workdir, [sheet(1, "2024-01-01", rows)])
     with pytest.raises(ValueError, match="Data quality check failed!"):
         Q.require_pass(_report(spark, folder), 1)
+
+
+def test_columns_must_have_their_expected_type(spark, workdir):
+    folder = write_tables(spark, workdir, [sheet(1, "2024-01-01", BASE)])
+    wanted = [("ClientName", "TEXT", True), ("ProductQuantity", "TEXT", False),
+              ("ProductQuantity", "INTEGER", True), ("ClientName", "INTEGER", False),
+              ("UnitPrice", "DECIMAL(18,2)", True), ("ProductQuantity", "DECIMAL", False),
+              ("PaymentDate", "DATE", True), ("UnitPrice", "DATE", False)]
+    rules = [Q.Rule(i, Q.TYPE, c, kind, "error") for i, (c, kind, _) in enumerate(wanted)]
+    got = {r.RuleId: r.passed for r in _report(spark, folder, rules).collect()}
+    assert got == {i: passed for i, (_, _, passed) in enumerate(wanted)}
+
+
+def test_no_rules_give_an_empty_report(spark, workdir):
+    t = Tables(spark, write_tables(spark, workdir, [sheet(1, "2024-01-01", BASE)]))
+    report = Q.evaluate_rules(t.sheets, t.rows, [])
+    assert report.count() == 0
+    Q.require_pass(report, 1)

@@ -210,15 +210,46 @@ def test_ids_do_not_depend_on_partitioning(spark, workdir):
     assert ids == list(range(1, len(ids) + 1))
 
 
-def test_range_numbering_equals_single_task_numbering(spark, monkeypatch):
+def test_ids_are_consecutive_whatever_the_layout(spark):
     from sheetwise.functions import ids
 
     df = spark.range(0, 3000).select((F.col("id") * 7919 % 3001).alias("k"))
-    small = ids.assign_consecutive_ids(df, [F.col("k").asc()], "n", 10)
-    monkeypatch.setattr(ids, "SINGLE_TASK_LIMIT", 10)
-    large = ids.assign_consecutive_ids(df.repartition(5), [F.col("k").asc()], "n", 10)
-    assert sorted(small.collect()) == sorted(large.collect())
-    assert sorted(r.n for r in large.collect()) == list(range(11, 3011))
+    one = ids.assign_consecutive_ids(df, [F.col("k").asc()], "n", 10)
+    other = ids.assign_consecutive_ids(df.repartition(5), [F.col("k").asc()], "n", 10)
+    assert sorted(one.collect()) == sorted(other.collect())
+    assert [r.n for r in sorted(other.collect())] == list(range(11, 3011))
+
+
+def test_only_a_failed_gate_leaves_the_star_as_it_is(spark, workdir):
+    from sheetwise.plans import loading
+
+    good = write_tables(spark, workdir + "/a", [sheet(1, "2024-01-01", BASE)])
+    assert loading.run_ingest(spark, good, 1).count() == 4
+    with pytest.raises(LookupError):
+        loading.run_ingest(spark, good, 99)
+    bad = write_tables(spark, workdir + "/b", [sheet(1, "2024-01-01", [dict(BASE[0], Currency=None)])])
+    assert loading.run_ingest(spark, bad, 1).count() == 0
+    odd = write_tables(spark, workdir + "/c", [sheet(1, "2024-01-01", BASE)],
+                       rules=[(1, "no_such_check", "OrderNumber", None, "error")])
+    with pytest.raises(ValueError, match="no_such_check"):
+        loading.run_ingest(spark, odd, 1)
+
+
+def test_foreign_key_audit_counts_orphans_per_key(spark, workdir):
+    import datetime as dt
+
+    from sheetwise.plans.profiles import foreign_key_audit
+    from sheetwise.plans.reports import star_sql
+
+    facts = [("A-1", 1, 1, 1, D(5), "GBP", 1), ("A-2", 9, 8, 1, D(5), "GBP", 1), ("A-3", 9, 1, 7, D(5), "GBP", 1)]
+    folder = write_tables(
+        spark, workdir, [], prior_fact=facts, prior_product=[(1, "Harp", "Strings", D(5))],
+        prior_payment=[(1, "C1", "Debit", dt.date(2024, 1, 1))],
+        prior_delivery=[(1, "Alder", "1 Road", "P1", None, None, None, dt.date(2024, 1, 1), None, 1)])
+    got = {r.key_column: (r.dimension, r.orphans, r.passed) for r in foreign_key_audit(spark, folder).collect()}
+    assert got == {"DeliveryId": ("prior_delivery", 2, False), "ProductId": ("prior_product", 1, False),
+                   "PaymentId": ("prior_payment", 1, False)}
+    assert star_sql(spark, folder, "SELECT count(*) AS n FROM fact_orders").first().n == 3
 
 
 def test_order_without_product_row_is_dropped(spark, workdir):

@@ -37,9 +37,8 @@ def test_ingest_stream_restarts_without_loading_twice(spark, workdir):
     rules = rules_of(t)
 
     def run():
-        rows = spark.read.schema(STAGING_SCHEMA).parquet(os.path.join(landing, "rows"))
-        q = S.start_ingest(S.sheet_notices(spark, os.path.join(landing, "sheets")), rows,
-                           rules, wh, ckpt)
+        q = S.start_ingest(S.sheet_notices(spark, os.path.join(landing, "sheets")),
+                           landing + "/rows", rules, wh, ckpt)
         q.awaitTermination()
         assert q.exception() is None
 
@@ -63,9 +62,8 @@ def test_quality_monitor_emits_each_verdict_once(spark, workdir):
     landing, ckpt, sink = workdir + "/landing", workdir + "/ckpt", workdir + "/verdicts"
 
     def run():
-        rows = spark.read.schema(STAGING_SCHEMA).parquet(os.path.join(landing, "rows"))
         q = S.start_quality_monitor(S.sheet_notices(spark, os.path.join(landing, "sheets")),
-                                    rows, rules_of(t), sink, ckpt)
+                                    landing + "/rows", rules_of(t), sink, ckpt)
         q.awaitTermination()
 
     _arrive(t, landing, [1, 2])
@@ -94,7 +92,7 @@ def test_daily_totals_and_dedup_survive_restarts(spark, workdir):
         rows = S.staged_rows(spark, os.path.join(landing, "rows"))
         S.start_daily_totals(rows, totals, workdir + "/c1").awaitTermination()
         rows = S.staged_rows(spark, os.path.join(landing, "rows"))
-        S.start_dedup_orders(rows, t.sheets, dedup, workdir + "/c2").awaitTermination()
+        S.start_dedup_orders(rows, dedup, workdir + "/c2").awaitTermination()
 
     for ids in ([1], [2, 3], [4, 5]):
         _arrive(t, landing, ids)
@@ -105,7 +103,7 @@ def test_daily_totals_and_dedup_survive_restarts(spark, workdir):
     # Sheet 2 lacks one currency; every other base row is counted three times.
     assert daily[("2024-01-01", "GBP")] == (4 + 3 + 4 + 1, 3 + 1)
     first = {r.OrderNumber: (r.BatchId, r.SheetRow, r.TotalPrice)
-             for r in S.read_first_arrivals(spark, dedup).collect()}
+             for r in S.read_first_arrivals(spark, dedup, t.sheets).collect()}
     assert first["A-1"][:2] == (1, 1) and first["B-3"][:2] == (3, 6)
     assert len(first) == 7
 
@@ -120,9 +118,8 @@ def test_late_sheet_alerts_across_restarts(spark, workdir):
     landing = workdir + "/landing"
 
     def run():
-        rows = spark.read.schema(STAGING_SCHEMA).parquet(os.path.join(landing, "rows"))
         S.start_late_sheet_alerts(S.sheet_notices(spark, os.path.join(landing, "sheets")),
-                                  rows, workdir + "/state", workdir + "/alerts",
+                                  landing + "/rows", workdir + "/state", workdir + "/alerts",
                                   workdir + "/ckpt").awaitTermination()
 
     _arrive(t, landing, [1])
@@ -133,3 +130,32 @@ def test_late_sheet_alerts_across_restarts(spark, workdir):
     run()
     out = spark.read.parquet(workdir + "/alerts").collect()
     assert [(r.BatchId, r.lag_days) for r in out] == [(2, 61)]
+
+
+def test_running_streams_take_sheets_that_arrive_later(spark, workdir):
+    folder = write_tables(spark, workdir + "/in", _sheets())
+    t = Tables(spark, folder)
+    landing = workdir + "/landing"
+    wh = Warehouse(spark, workdir + "/star")
+    wh.create_if_absent(loading.seed_tables(t))
+    _arrive(t, landing, [1])
+    notices = S.sheet_notices(spark, landing + "/sheets")
+    streams = [S.start_ingest(notices, landing + "/rows", rules_of(t), wh, workdir + "/c1",
+                              available_now=False),
+               S.start_quality_monitor(notices, landing + "/rows", rules_of(t),
+                                       workdir + "/verdicts", workdir + "/c2", available_now=False),
+               S.start_dedup_orders(S.staged_rows(spark, landing + "/rows"), workdir + "/dedup",
+                                    workdir + "/c3", available_now=False)]
+    try:
+        for q in streams:
+            q.processAllAvailable()
+        _arrive(t, landing, [2, 3])
+        for q in streams:
+            q.processAllAvailable()
+    finally:
+        for q in streams:
+            q.stop()
+    assert wh.fact_lineage().count() == 7
+    verdicts = {r.BatchId: r.passed for r in spark.read.parquet(workdir + "/verdicts").collect()}
+    assert verdicts == {1: True, 2: False, 3: True}
+    assert S.read_first_arrivals(spark, workdir + "/dedup", t.sheets).count() == 7
