@@ -33,7 +33,7 @@ def frequent_words(texts: DataFrame, source: str, text: str = "text",
     """Token counts of the most frequent words in about ``rows`` rows of ``texts``."""
     total = texts.count()
     part = F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(rows / max(total, 1) * (1 << 30))
-    sample = texts.filter(part).select(F.col(text).alias("text")).limit(2 * rows)
+    sample = texts.filter(part & F.col(text).isNotNull()).select(F.col(text).alias("text")).limit(2 * rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
