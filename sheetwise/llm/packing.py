@@ -32,7 +32,9 @@ _PIECES = ("doc_id {key}, start long, length int, ids binary, doc_tokens long, "
 
 @lru_cache(maxsize=1)
 def _ids(source: str) -> WordCodes:
-    return WordCodes(source, id_bytes)
+    codes = WordCodes(source, id_bytes)
+    release_memory()  # building a tokenizer takes twice what it keeps
+    return codes
 
 
 def cut(docs: DataFrame, source: str, key: str = "doc_id", text: str = "text",
