@@ -96,12 +96,15 @@ def with_next(rows: DataFrame, key: str, columns: dict[str, Callable[[], Column]
     there = F.struct(F.get(F.lit(before), at).alias("range"), F.lit(True).alias("guest"))
     placed = rows.withColumn("place", F.explode(
         F.when(F.get(F.lit(first), at) == F.col(key), F.array(here, there)).otherwise(F.array(here))))
-    order = Window.partitionBy("place.range").orderBy("place.guest", key, value)
+    # Plain columns, so that both windows below share one exchange.
+    placed = placed.select(*rows.columns, F.col("place.range").alias("place range"),
+                           F.col("place.guest").alias("place guest"))
+    order = Window.partitionBy("place range").orderBy("place guest", key, value)
     out = placed.withColumn(f"next_{value}", F.lead(value).over(order))
     for name, made in columns.items():
         out = out.withColumn(name, made())
         out = out.withColumn(f"next_{name}", F.lead(name).over(order))
-    return out.filter(~F.col("place.guest")).drop("place")
+    return out.filter(~F.col("place guest")).drop("place range", "place guest")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
