@@ -77,6 +77,7 @@ def cut(docs: DataFrame, source: str, key: str = "doc_id", text: str = "text",
                 if held > _BATCH_BYTES:
                     yield batch()
                     out, held = [], 0
+                    release_memory()  # encoding leaves gaps between the words kept
         if out:
             yield batch()
         del codes
