@@ -292,7 +292,7 @@ def backfill(spark: SparkSession, t: Tables, warehouse: Warehouse,
 
 def replay(t: Tables):
     """The whole backfill, set-wise and unpublished: every accepted sheet in arrival order."""
-    gate = verdicts(t)
+    gate = materialize(verdicts(t))  # every branch of the load reads it
     staged = accepted_staged(t, gate)
     return gate, load_star(t.prior_delivery, t.prior_product, t.prior_payment, t.prior_fact,
                            staged)
@@ -335,21 +335,21 @@ def resume_after_stop(spark: SparkSession, data_dir: str, runs_before_stop: int
 def replay_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery dimension after every accepted sheet, in arrival order."""
     t = Tables(spark, data_dir)
-    gate = verdicts(t)
+    gate = materialize(verdicts(t))  # every branch of the load reads it
     return load_delivery(t.prior_delivery, accepted_staged(t, gate)).select(*DELIVERY_COLUMNS)
 
 
 def replay_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension after every accepted sheet, in arrival order."""
     t = Tables(spark, data_dir)
-    gate = verdicts(t)
+    gate = materialize(verdicts(t))  # every branch of the load reads it
     return load_product(t.prior_product, accepted_staged(t, gate)).select(*PRODUCT_COLUMNS)
 
 
 def replay_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment dimension after every accepted sheet, in arrival order."""
     t = Tables(spark, data_dir)
-    gate = verdicts(t)
+    gate = materialize(verdicts(t))  # every branch of the load reads it
     return load_payment(t.prior_payment, accepted_staged(t, gate)).select(*PAYMENT_COLUMNS)
 
 
