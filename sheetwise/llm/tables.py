@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from sheetwise.session import scratch_path
 
-
-TEXTS_PER_BATCH = "1000"
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+}
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Send fewer texts to a Python worker at once than the default, made for short rows.
+    """Send less text to a Python worker at once than Spark's defaults, made for short rows.
 
-    A batch is held in memory on both sides. A number set by the user stays.
+    A batch is held in memory on both sides, in buffers that double as they grow. Limits
+    set by the user stay.
     """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if spark.conf.get(name) == "10000":
-        spark.conf.set(name, TEXTS_PER_BATCH)
+    known = spark.conf.getAll
+    for name, most in BATCH_LIMITS.items():
+        if name not in known:
+            spark.conf.set(name, most)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
