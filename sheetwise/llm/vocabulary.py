@@ -21,7 +21,7 @@ _MARKS = ".,!?;:|$%&*#\"()-"
 _LONG_GAP = re.compile(f"[{_WHITE}][{_WHITE}](?:[{_WHITE}]|$)")
 _WORD = re.compile(f"[^{_WHITE}]+")
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-MAX_WORDS = 300_000  # words a worker remembers before it starts afresh, about 70 MB
+NEW_WORDS = 100_000  # words a worker learns before it forgets those not seen meanwhile
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -38,7 +38,11 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordCodes(dict):
-    """Chunk of text to what ``value`` makes of its token ids; filled on first use."""
+    """Chunk of text to what ``value`` makes of its token ids; filled on first use.
+
+    Words come in two generations. When the newer one is full it becomes the older one, and
+    a word found there moves back, so that frequent words stay and rare ones go.
+    """
 
     def __init__(self, source: str, value: Any, known: dict[str, Any] | None = None):
         from tokenizers import Tokenizer
@@ -53,26 +57,33 @@ class WordCodes(dict):
         self.letters = _byte_letters()
         self.value = value
         self.known = known or {}
+        self.older: dict[str, Any] = {}
         super().__init__(self.known)
 
     def __missing__(self, chunk: str) -> Any:
-        if len(self) > MAX_WORDS + len(self.known):
+        if len(self) >= NEW_WORDS + len(self.known):
+            self.older = {k: v for k, v in self.items() if k not in self.known}
             self.clear()
             self.update(self.known)
+        out = self.older.pop(chunk, None)
+        if out is None:
+            out = self.encoded(chunk)
+        self[chunk] = out
+        return out
+
+    def encoded(self, chunk: str) -> Any:
+        """``value`` of a chunk's token ids, by way of the plain word in it if it has one."""
         text = chunk.lower() if self.lower and "\u03a3" not in chunk else chunk
         word = text.rstrip(_MARKS)
         if len(word) < len(text) and word.removeprefix(" ").isalpha():
-            out = self[word] + self[text[len(word):]]
-        elif (word == text and word.removeprefix(" ").isalpha() and len(word) < 100
-              and not (self.lower and "\u03a3" in word)
-              and (word.isascii() or unicodedata.is_normalized("NFC", word))):
+            return self[word] + self[text[len(word):]]
+        if (word == text and word.removeprefix(" ").isalpha() and len(word) < 100
+                and not (self.lower and "\u03a3" in word)
+                and (word.isascii() or unicodedata.is_normalized("NFC", word))):
             plain = (word.replace(" ", self.letters[32]) if word.isascii()
                      else "".join(map(self.letters.__getitem__, word.encode())))
-            out = self.value([t.id for t in self.model.tokenize(plain)])
-        else:
-            out = self.value(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
-        self[chunk] = out
-        return out
+            return self.value([t.id for t in self.model.tokenize(plain)])
+        return self.value(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
 
     def chunks(self, text: str) -> list[str]:
         """``text`` in pieces that can be encoded one by one.
