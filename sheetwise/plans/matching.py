@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,18 @@ from sheetwise.sources.tables import Tables
 
 MIN_NAME_LENGTH = 8
 MAX_DISTANCE = 2
-SEGMENTS = MAX_DISTANCE + 1
+SEGMENTS = MAX_DISTANCE + 2  # so that two of them stay whole
+
+# How far two whole segments can have moved, by the difference of the lengths: every step
+# before the first, between them and behind the second costs an edit.
+_STEPS = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
+MOVES = [(longer, one, two) for longer, one, two in product(_STEPS, repeat=3)
+         if abs(one) + abs(two - one) + abs(longer - two) <= MAX_DISTANCE]
 
 
 def _segment(length: Column, i: Column) -> tuple[Column, Column]:
     """Start (1-based) and length of segment ``i`` when a name of ``length`` is cut in
-    MAX_DISTANCE + 1 near-equal parts, the shorter parts first."""
+    SEGMENTS near-equal parts, the shorter parts first."""
     base = F.floor(length / SEGMENTS).cast("int")
     short = F.lit(SEGMENTS) - length % SEGMENTS
     seg_len = F.when(i < short, base).otherwise(base + 1)
@@ -27,35 +35,38 @@ def _segment(length: Column, i: Column) -> tuple[Column, Column]:
 def similar_pairs(names: DataFrame, col: str = "name") -> DataFrame:
     """Unordered pairs of distinct names at most MAX_DISTANCE edits apart, with distance.
 
-    Candidates come from the pigeonhole rule (partition-based similarity join): cut a
-    name into MAX_DISTANCE + 1 segments; a name within MAX_DISTANCE edits of it holds
-    one segment unchanged, shifted by at most MAX_DISTANCE positions, and differs in
-    length by at most MAX_DISTANCE. Each name is indexed by its segments and probed
-    with the substrings of matching length at the shifted positions, a fixed number of
-    keys per name (so no name is compared with all others and long names cost no more
-    than short ones). Candidates joined on (length, segment, text) are then checked
-    with the exact edit distance over code points.
+    Candidates come from the pigeonhole rule (partition-based similarity join): of the
+    SEGMENTS parts of a name, a name within MAX_DISTANCE edits of it holds two unchanged,
+    moved by a few positions at most. Each name is indexed by every two of its parts and
+    probed with the substrings at the places where they can be, a fixed number of keys per
+    name. A common ending or first name alone thus makes no candidates. These are then
+    checked with the exact edit distance over code points.
     """
     base = names.select(F.col(col).alias("name")).withColumn("len", F.length("name"))
-    segs = F.sequence(F.lit(0), F.lit(SEGMENTS - 1))
-    index = (base.select("name", "len", F.explode(segs).alias("i"))
-             .select("name", "len", "i", *_named(_segment(F.col("len"), F.col("i")))))
-    index = index.select(F.col("name").alias("name_a"), "len", "i",
-                         F.expr("substring(name, start, seg_len)").alias("piece"))
-    shifts = F.sequence(F.lit(-MAX_DISTANCE), F.lit(MAX_DISTANCE))
-    probes = (base.select(F.col("name").alias("name_b"), F.col("len").alias("len_b"),
-                          F.explode(F.sequence(F.col("len") - MAX_DISTANCE,
-                                               F.col("len") + MAX_DISTANCE)).alias("len"))
-              .select("name_b", "len_b", "len", F.explode(segs).alias("i"))
-              .select("name_b", "len_b", "len", "i",
-                      *_named(_segment(F.col("len"), F.col("i"))))
-              .select("name_b", "len_b", "len", "i", "seg_len", "start",
-                      F.explode(shifts).alias("shift"))
-              .withColumn("at", F.col("start") + F.col("shift"))
-              .filter((F.col("at") >= 1) & (F.col("at") + F.col("seg_len") - 1 <= F.col("len_b")))
-              .select("name_b", "len", "i",
-                      F.expr("substring(name_b, at, seg_len)").alias("piece")))
-    pairs = (index.join(probes, ["len", "i", "piece"])
+    two = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
+                              for i, j in combinations(range(SEGMENTS), 2)])).alias("two")
+    moves = F.explode(F.array(*[
+        F.struct(F.lit(longer).alias("longer"), F.lit(i).alias("i"), F.lit(j).alias("j"))
+        for longer, i, j in MOVES])).alias("move")
+
+    def piece(own: Column, which: str, move: Column) -> Column:
+        """The part of a name where segment ``which`` of one of length ``len`` would be;
+        null beyond its ends."""
+        start, size = _segment(F.col("len"), F.col(f"two.{which}"))
+        at = start + move
+        return F.when((at >= 1) & (at + size - 1 <= F.length(own)), F.substring(own, at, size))
+
+    key = ["len", "two", "one", "other"]
+    index = base.select("name", "len", two).select(
+        F.col("name").alias("name_a"), "len", "two", piece(F.col("name"), "i", F.lit(0)).alias("one"),
+        piece(F.col("name"), "j", F.lit(0)).alias("other"))
+    probes = (base.select("name", "len", moves)
+              .select("name", (F.col("len") - F.col("move.longer")).alias("len"), "move", two)
+              .select(F.col("name").alias("name_b"), "len", "two",
+                      piece(F.col("name"), "i", F.col("move.i")).alias("one"),
+                      piece(F.col("name"), "j", F.col("move.j")).alias("other"))
+              .dropna(subset=["one", "other"]))
+    pairs = (index.join(probes, key)
              .filter(F.col("name_a") < F.col("name_b"))
              .select("name_a", "name_b").distinct())
     dist = F.levenshtein("name_a", "name_b", MAX_DISTANCE)
@@ -64,16 +75,12 @@ def similar_pairs(names: DataFrame, col: str = "name") -> DataFrame:
             .select("name_a", "name_b", F.col("distance").cast("int")))
 
 
-def _named(cols: tuple[Column, Column]) -> list[Column]:
-    return [cols[0].alias("start"), cols[1].alias("seg_len")]
-
-
 def similar_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of client names at most two edits apart, likely typing variants.
 
     Names are the distinct normalised client names of the staged rows and the stored
     delivery dimension, at least MIN_NAME_LENGTH code points long. Only pairs sharing
-    a segment are compared (see :func:`similar_pairs`); a pair is reported once, the
+    two segments are compared (see :func:`similar_pairs`); a pair is reported once, the
     smaller name first.
     """
     t = Tables(spark, data_dir)
