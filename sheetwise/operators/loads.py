@@ -67,11 +67,19 @@ def _inserted_before(ins: Column, ord_: Column) -> Column:
 
 # ---------------------------------------------------------------- delivery (type 2)
 
-def load_delivery(prior: DataFrame, staged: DataFrame) -> DataFrame:
-    """The delivery dimension after all staged sheets, with _ins, _exp and reason."""
-    s = with_identity(staged.filter(F.col("ClientName").isNotNull()
-                                    & F.col("DeliveryAddress").isNotNull()
-                                    & F.col("DeliveryPostcode").isNotNull()))
+def _identified(staged: DataFrame) -> DataFrame:
+    """Staged rows that name a delivery identity, with its keys."""
+    return with_identity(staged.dropna(subset=["ClientName", "DeliveryAddress", "DeliveryPostcode"]))
+
+
+def stored_before(prior: DataFrame, staged: DataFrame) -> DataFrame:
+    """Stored delivery rows, marked as older than every staged sheet."""
+    return prior.select(*DELIVERY_COLUMNS, F.lit(None).cast(staged.schema["_ord"].dataType).alias("_ins"))
+
+
+def new_deliveries(prior: DataFrame, staged: DataFrame) -> DataFrame:
+    """Rows for the identities that the staged sheets bring, with _ins."""
+    s = _identified(staged)
     pick = F.struct(F.col("_ord").alias("o"), F.col("_as_of").alias("as_of"),
                     *nulls_last_key("OrderNumber", *DELIVERY_ATTRS))
     first = s.groupBy(*IDENTITY).agg(F.min(pick).alias("f"))
@@ -82,7 +90,7 @@ def load_delivery(prior: DataFrame, staged: DataFrame) -> DataFrame:
         new, [F.col("f.o.at").asc(), F.col("f.o.batch").asc(), F.col("ka").asc(),
               F.col("kp").asc(), F.col("kn").asc()],
         "DeliveryId", start)
-    inserted = numbered.select(
+    return numbered.select(
         "DeliveryId",
         *[F.col(f"f._v{i + 1}").alias(a) for i, a in enumerate(DELIVERY_ATTRS)],
         F.col("f.as_of").alias("ValidFrom"),
@@ -90,10 +98,15 @@ def load_delivery(prior: DataFrame, staged: DataFrame) -> DataFrame:
         F.lit(1).cast("int").alias("MostRecent"),
         F.col("f.o").alias("_ins"),
     )
-    all_rows = (prior.select(*DELIVERY_COLUMNS)
-                .withColumn("_ins", F.lit(None).cast(inserted.schema["_ins"].dataType))
-                .unionByName(inserted))
-    current = with_identity(all_rows.filter(F.col("MostRecent") == 1)).select(
+
+
+def expire_deliveries(rows: DataFrame, staged: DataFrame) -> DataFrame:
+    """``rows``, with _ins, after the renames and moves in the staged sheets.
+
+    Adds _exp and reason. A sheet expires no row that it has inserted itself.
+    """
+    s = _identified(staged)
+    current = with_identity(rows.filter(F.col("MostRecent") == 1)).select(
         "DeliveryId", "_ins", *IDENTITY)
     # The sheet identities, reduced to one row per (sheet, identity) before any join.
     si = s.select(F.col("_ord").alias("s_ord"), F.col("_as_of").alias("s_as_of"),
@@ -108,7 +121,7 @@ def load_delivery(prior: DataFrame, staged: DataFrame) -> DataFrame:
              .filter((F.col("s_ka") != F.col("ka")) & (F.col("s_kp") != F.col("kp"))
                      & _inserted_before(F.col("_ins"), F.col("s_ord")))
              .groupBy("DeliveryId").agg(F.min(hit).alias("mov")))
-    out = all_rows.join(renames, "DeliveryId", "left").join(moves, "DeliveryId", "left")
+    out = rows.join(renames, "DeliveryId", "left").join(moves, "DeliveryId", "left")
     exp = F.least(F.col("ren"), F.col("mov"))
     reason = (F.when(F.col("ren.o") == F.col("mov.o"), F.lit("both"))
               .when(F.col("ren").isNotNull()
@@ -125,6 +138,12 @@ def load_delivery(prior: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def load_delivery(prior: DataFrame, staged: DataFrame) -> DataFrame:
+    """The delivery dimension after all staged sheets, with _ins, _exp and reason."""
+    rows = stored_before(prior, staged).unionByName(new_deliveries(prior, staged))
+    return expire_deliveries(rows, staged)
+
+
 # ---------------------------------------------------------------- product (type 1)
 
 def product_sheet_prices(staged: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from sheetwise.functions.dates import parse_payment_date
 from sheetwise.functions.ids import assign_consecutive_ids
 from sheetwise.functions.keys import nk
-from sheetwise.operators.loads import (load_delivery, load_facts, load_payment, load_product,
-                                       load_star, price_change_events, product_sheet_prices,
-                                       stage_rows)
+from sheetwise.operators.loads import (expire_deliveries, load_delivery, load_facts, load_payment,
+                                       load_product, load_star, new_deliveries,
+                                       price_change_events, product_sheet_prices, stage_rows,
+                                       stored_before)
 from sheetwise.operators.quality import GateError, evaluate_rules, gate_verdicts, require_pass
 from sheetwise.plans.common import (CHOSEN_SHEET_SQL, GATE_SQL, accepted_staged, choose_sheet,
                                      one_sheet, rules_of, sql_nk, sql_parse_date, sql_utc_date,
@@ -42,7 +43,8 @@ def _sheet(t: Tables, batch_id: int | None) -> int:
 def scd2_expire(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     """Current delivery rows that one sheet expires by a rename or a move."""
     t = Tables(spark, data_dir)
-    d = load_delivery(t.prior_delivery, one_sheet(t, _sheet(t, batch_id)))
+    staged = one_sheet(t, _sheet(t, batch_id))
+    d = expire_deliveries(stored_before(t.prior_delivery, staged), staged)
     return d.filter(F.col("_exp").isNotNull()).select("DeliveryId", "ValidTo", "MostRecent",
                                                       "reason")
 
@@ -50,8 +52,8 @@ def scd2_expire(spark: SparkSession, data_dir: str, batch_id: int | None = None)
 def scd2_insert(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     """New current delivery rows for identities one sheet brings."""
     t = Tables(spark, data_dir)
-    d = load_delivery(t.prior_delivery, one_sheet(t, _sheet(t, batch_id)))
-    return d.filter(F.col("_ins").isNotNull()).select(*DELIVERY_COLUMNS)
+    d = new_deliveries(t.prior_delivery, one_sheet(t, _sheet(t, batch_id)))
+    return d.select(*DELIVERY_COLUMNS)
 
 
 def load_delivery_dimension(spark: SparkSession, data_dir: str, batch_id: int | None = None,
