@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from sheetwise.llm import language_id, mixing, secrets, shingle_join
 from sheetwise.llm.tables import sized, stored
 
+# Near copies to drop: looser than exact reuse, so that scattered edits don't hide a copy.
+COPY_SHINGLE_WORDS = 5
+COPY_PERCENT = 80
+
 
 def with_known_language(docs: DataFrame) -> DataFrame:
     """Documents whose language can be told; texts without letters go."""
@@ -23,7 +27,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that share an id one stays; rows without id all do.
     """
-    clusters = stored(shingle_join.similar_documents(docs), "clusters")
+    clusters = stored(shingle_join.similar_documents(docs, size=COPY_SHINGLE_WORDS, percent=COPY_PERCENT), "clusters")
     kept = stored(clusters.filter("doc_id = component_id").groupBy("doc_id").agg(
         (F.count(F.lit(1)) > 1).alias("repeated")), "kept")
     out = docs.join(sized(kept.filter("not repeated").select("doc_id")), "doc_id", "left_semi").unionByName(
