@@ -11,15 +11,21 @@ from sheetwise.llm.tables import sized, stored
 # Near copies to drop: looser than exact reuse, so that scattered edits don't hide a copy.
 COPY_SHINGLE_WORDS = 5
 COPY_PERCENT = 80
+LEAST_CERTAIN = 0.8  # score from which a language counts as told; sentences of a few words reach it
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
+    """Documents whose language can be told, each with a ``lang``: its own, or else the one found.
+
+    Texts without letters go, and those that are like no known language or like several.
+    """
     model = language_id.fit(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("found language", language_id.identify(docs.sparkSession, model))
-    return found.filter(F.col("found language.lang") != language_id.UNDETERMINED).select(*docs.columns)
+    # Exploded, so that the filter and the new column share one look at each text.
+    found = docs.withColumn("found language", F.explode(F.array(language_id.identify(docs.sparkSession, model))))
+    return (found.filter(F.col("found language.score") >= LEAST_CERTAIN)
+            .withColumn("lang", F.coalesce("lang", "found language.lang")).select(*docs.columns))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
