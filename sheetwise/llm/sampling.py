@@ -21,6 +21,19 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, key: str) -> Da
     return rows.filter(drawn < share[F.col(label)]).limit(2 * per_label * len(sizes))
 
 
+def different_values(rows: DataFrame, column: str, wanted: int) -> DataFrame:
+    """About ``wanted`` different values of ``column``, never more than twice that.
+
+    Values are picked by their hash. Nulls and repeats are left out, so that they can't
+    take the place of others.
+    """
+    own = F.col(column)
+    rows = rows.filter(own.isNotNull()).select(own)
+    total = rows.agg(F.approx_count_distinct(F.xxhash64(own))).first()[0]
+    drawn = F.pmod(F.xxhash64(own), F.lit(1 << 30)) < int(wanted / max(total, 1) * (1 << 30))
+    return rows.filter(drawn).distinct().limit(2 * wanted)
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray | None = None,
                  penalty: float = 1e-4, steps: int = 300) -> np.ndarray:
     """Coefficients of one logistic model per column of ``y`` (values -1 and 1).

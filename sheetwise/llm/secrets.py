@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwise.llm.sampling import different_values
 from sheetwise.llm.tables import documents
 
 # Patterns with the shortest match, or value, that counts; listed in order of precedence.
@@ -58,16 +59,18 @@ def pattern_spans(text: Column) -> Column:
 
 
 def labelled_strings(texts: DataFrame, text: str = "text", rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``value`` and ``random``: values that the patterns find in about ``rows`` rows, and
-    the longer words of the same rows as ordinary ones."""
-    total = max(texts.count(), 1)
+    """``value`` and ``random``: values that the patterns find, and longer words as ordinary ones.
+
+    The values come from about ``rows`` texts that hold some, however rare these are, and
+    the words from about as many of all texts.
+    """
     own = F.col(text)
-    sample = texts.filter(F.pmod(F.xxhash64(own), F.lit(1 << 30)) < int(rows / total * (1 << 30))).limit(2 * rows)
     secret = F.regexp_extract_all(own, F.lit(PATTERNS["assign"][0]), F.lit(1))
     plain = F.regexp_extract_all(own, F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{6,40}(?![A-Za-z0-9+/_=-])"), F.lit(0))
-    kinds = F.array(F.struct(secret.alias("values"), F.lit(True).alias("random")),
-                    F.struct(plain.alias("values"), F.lit(False).alias("random")))
-    return (sample.select(F.explode(kinds).alias("k")).select(F.explode("k.values").alias("value"), "k.random")
+    holding = texts.filter(own.rlike(HINTS["assign"]) & F.exists(secret, lambda v: F.length(v) >= PATTERNS["assign"][2]))
+    return (different_values(holding, text, rows).select(F.explode(secret).alias("value"), F.lit(True).alias("random"))
+            .unionByName(different_values(texts, text, rows).select(F.explode(plain).alias("value"),
+                                                                    F.lit(False).alias("random")))
             .filter(F.length("value") >= 6))
 
 
