@@ -8,6 +8,7 @@ document is then drawn with the chance that its combination needs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwise.llm.sampling import different_values
 from sheetwise.llm.tables import documents, sized, stored
 from sheetwise.llm.words import SLICE_ROWS, Words, text_slices
 
 TOPICS = 8
-TRAINING_TEXTS = 3_000  # bounds what the topics are found in
+STARTING_TEXTS = 3_000  # texts that the first centres come from; all texts then move them
+ROUNDS = 25
 KEEP = 0.8  # share of all words to draw
 EVENNESS = 0.7  # targets are actual shares to this power: 1 keeps them, 0 makes them equal
 BUCKETS = 256
@@ -27,41 +30,98 @@ DIMENSIONS = ("source", "lang", "topic")
 
 
 def _word_profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of hashed words, as square roots, and the number of words of each text."""
+    """Shares of hashed words, as square roots, and the number of words of each text.
+
+    Shares are rounded to half precision, as they are stored.
+    """
     out, counts = [np.zeros((0, BUCKETS), np.float32)], [np.zeros(0, np.int64)]
     for first, end, data, offsets in text_slices(texts):
         words = Words(data, offsets, lower=True)
         text = np.repeat(np.arange(end - first), words.counts)
         bucket = (words.hashes % np.uint64(BUCKETS)).astype(np.int64)
         seen = np.bincount(text * BUCKETS + bucket, minlength=(end - first) * BUCKETS).reshape(-1, BUCKETS)
-        out.append(np.sqrt(seen / np.maximum(words.counts, 1)[:, None]).astype(np.float32))
+        out.append(np.sqrt(seen / np.maximum(words.counts, 1)[:, None]).astype(np.float16).astype(np.float32))
         counts.append(words.counts)
     return np.concatenate(out), np.concatenate(counts)
 
 
-def find_topics(texts: DataFrame, text: str = "text", topics: int = TOPICS,
-                rows: int = TRAINING_TEXTS) -> np.ndarray:
-    """Centres of ``topics`` groups of texts with similar words, from about ``rows`` rows."""
-    total = max(texts.count(), 1)
+def profiles(texts: DataFrame, text: str = "text") -> DataFrame:
+    """``texts`` with ``profile``, null without words, and ``words`` in place of the text; stored."""
+    @F.arrow_udf("struct<profile binary, words long>")
+    def describe(column: pa.Array) -> pa.Array:
+        found, words = [], []
+        for at in range(0, len(column), SLICE_ROWS):
+            x, n = _word_profiles(column.slice(at, SLICE_ROWS))
+            found += [row.tobytes() if k else None for row, k in zip(x.astype(np.float16), n)]
+            words += n.tolist()
+        return pa.StructArray.from_arrays([pa.array(found, pa.binary()), pa.array(words, pa.int64())],
+                                          ["profile", "words"])
+
+    rest = [c for c in texts.columns if c != text]
+    return stored(texts.select(*rest, describe(text).alias("of text")).select(*rest, "of text.*"), "profiles")
+
+
+def _stacked(column: pa.Array) -> np.ndarray:
+    """Stored profiles as rows; a null one is zero."""
+    empty = bytes(2 * BUCKETS)
+    return np.frombuffer(b"".join(p or empty for p in column.to_pylist()), np.float16).reshape(-1, BUCKETS).astype(
+        np.float32)
+
+
+def _sums(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The sum of the rows nearest to each centre."""
+    near = (x @ centres.T).argmax(1)
+    return (near == np.arange(len(centres))[:, None]).astype(np.float32) @ x
+
 
-    @F.arrow_udf("binary")
-    def profile(column: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in _word_profiles(column)[0]], pa.binary())
+def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The directions of ``sums``; a centre without rows stays."""
+    size = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.where(size > 0, sums / np.maximum(size, 1e-9), centres).astype(np.float32)
 
-    part = F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(rows / total * (1 << 30))
-    found = texts.filter(part).limit(2 * rows).select(profile(text).alias("x")).collect()
-    x = np.unique(np.stack([np.frombuffer(r.x, np.float32) for r in found]), axis=0) if found else (
-        np.zeros((1, BUCKETS), np.float32))
+
+def find_topics(found: DataFrame, topics: int = TOPICS, rows: int = STARTING_TEXTS) -> np.ndarray:
+    """Centres of ``topics`` groups of texts with similar words, from the stored ``profile`` of all.
+
+    The first centres come from about ``rows`` different texts. Then every text is put to
+    its nearest centre, in the tasks, and each centre moves to the middle of its texts,
+    until none moves. A task hands on one sum for each topic.
+    """
+    start = different_values(found, "profile", rows).collect()
+    x = _stacked(pa.array(sorted(bytes(r.profile) for r in start), pa.binary()))
+    if not len(x):
+        return np.zeros((1, BUCKETS), np.float32)
     centres = x[:1]
     while len(centres) < min(topics, len(x)):  # start far apart
         centres = np.vstack([centres, x[(x @ centres.T).max(1).argmin()]])
-    for _ in range(25):
-        near = (x @ centres.T).argmax(1)
-        sums = np.stack([x[near == k].sum(0) if (near == k).any() else c for k, c in enumerate(centres)])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    for _ in range(ROUNDS):
+        centres = _moved(centres, _sums(x, centres))
+
+    for _ in range(ROUNDS):
+        def add_up(batches: Iterator[pa.RecordBatch], own: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(own.shape)
+            for batch in batches:
+                sums += _sums(_stacked(batch.column(0)), own)
+            yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+
+        parts = found.select("profile").mapInArrow(add_up, "sums binary").collect()
+        last, centres = centres, _moved(centres, sum(np.frombuffer(r.sums).reshape(centres.shape) for r in parts))
+        if np.abs(centres - last).max() < 1e-4:
+            break
     return centres
 
 
+def nearest_topic(spark: SparkSession, centres: np.ndarray, profile: str = "profile") -> Column:
+    """The topic of a stored profile."""
+    shared = spark.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("int")
+    def assign(column: pa.Array) -> pa.Array:
+        return pa.array((_stacked(column) @ shared.value.T).argmax(1), pa.int32())
+
+    return assign(profile)
+
+
 def topic_and_words(spark: SparkSession, centres: np.ndarray, text: str = "text") -> Column:
     """Struct of the nearest topic and the number of words; null texts count as empty."""
     shared = spark.sparkContext.broadcast(centres)
@@ -117,10 +177,10 @@ def plan(docs: DataFrame, targets: dict[str, dict] | None = None, keep: float =
     like any other. The driver holds one row per combination of values.
     """
     spark = docs.sparkSession
-    centres = find_topics(docs.select("text"))
-    rows = docs.select("source", "lang", topic_and_words(spark, centres).alias("t"))
-    cells = (rows.groupBy("source", "lang", F.col("t.topic").alias("topic"))
-             .agg(F.sum("t.words").alias("words")).collect())
+    found = profiles(docs.select("source", "lang", "text"))
+    centres = find_topics(found)
+    cells = (found.select("source", "lang", "words", nearest_topic(spark, centres).alias("topic"))
+             .groupBy("source", "lang", "topic").agg(F.sum("words").alias("words")).collect())
     words = np.array([r.words for r in cells], np.int64)
     labels, shares = [], []
     for name in DIMENSIONS:
