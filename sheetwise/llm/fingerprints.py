@@ -1,9 +1,10 @@
 """Document fingerprints by winnowing.
 
-Every run of ``GRAM`` words is hashed, and of every ``WINDOW`` runs in a row the one with the
-smallest hash is kept, the rightmost of equal ones. Two texts that share ``GRAM + WINDOW - 1``
-words in a row are thus sure to share a kept hash, and the positions say where. Everything
-is built from SQL expressions, so texts never leave the JVM.
+Every run of ``GRAM`` characters is hashed, and of every ``WINDOW`` runs in a row the one with
+the smallest hash is kept, the rightmost of equal ones. Two texts that share
+``GRAM + WINDOW - 1`` characters in a row are thus sure to share a kept hash, and the positions
+say where. White space counts as one space, however long. Everything is built from SQL
+expressions, so texts never leave the JVM.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql.window import Window
 
 from sheetwise.llm.tables import documents
 
-GRAM = 4
-WINDOW = 8  # a power of two
+GRAM = 16
+WINDOW = 32  # a power of two
 _POSITION = 28  # low bits of a packed entry; the 36 above them are hash
 _MASK = (1 << _POSITION) - 1
 RANGE_ROWS = 2_000
@@ -35,11 +36,13 @@ def winnowed(text: Column) -> Column:
 
     Each is packed in a long: the hash above, the distance of its position from
     ``_MASK`` below, so that of equal hashes the rightmost is the smallest. A text of fewer
-    than ``GRAM`` words has one hash, an empty or null one none.
+    than ``GRAM`` characters has one hash, an empty or null one none.
     """
-    def grams(words: Column) -> Column:
-        runs = F.sequence(F.lit(1), F.greatest(F.size(words) - GRAM + 1, F.lit(1)))
-        return F.transform(runs, lambda i: F.xxhash64(F.slice(words, i, GRAM)).bitwiseAND(~_MASK) + (_MASK + 1 - i))
+    def grams(chars: Column) -> Column:
+        # Looks ahead from each character, so that runs overlap.
+        runs = F.regexp_extract_all(chars, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
+        return F.transform(F.when(F.length(chars) < GRAM, F.array(chars)).otherwise(runs),
+                           lambda run, i: F.xxhash64(run).bitwiseAND(~_MASK) + (_MASK - i))
 
     def least(hashes: Column, step: int = 1) -> Column:
         if step == WINDOW:
@@ -49,9 +52,8 @@ def winnowed(text: Column) -> Column:
                     lambda x: least(x, 2 * step))
 
     none = F.array().cast("array<long>")
-    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+"), "")
-    return _let(words, lambda w: F.when(F.size(w) == 0, none).otherwise(
-        F.array_distinct(_let(grams(w), least))))
+    chars = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]+", " "))
+    return _let(chars, lambda c: F.when(c == "", none).otherwise(F.array_distinct(_let(grams(c), least))))
 
 
 def likeness(a: Column, b: Column) -> Column:
