@@ -47,13 +47,16 @@ def winnowed(text: Column) -> Column:
     def least(hashes: Column, step: int = 1) -> Column:
         if step == WINDOW:
             return hashes
-        size = F.greatest(F.size(hashes) - step, F.lit(1))
+        size = F.size(hashes) - step
         return _let(F.zip_with(F.slice(hashes, 1, size), F.slice(hashes, step + 1, size), lambda a, b: F.least(a, b)),
                     lambda x: least(x, 2 * step))
 
+    def picked(hashes: Column) -> Column:
+        return F.when(F.size(hashes) < WINDOW, F.array(F.array_min(hashes))).otherwise(F.array_distinct(least(hashes)))
+
     none = F.array().cast("array<long>")
     chars = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]+", " "))
-    return _let(chars, lambda c: F.when(c == "", none).otherwise(F.array_distinct(_let(grams(c), least))))
+    return _let(chars, lambda c: F.when(c == "", none).otherwise(_let(grams(c), picked)))
 
 
 def likeness(a: Column, b: Column) -> Column:
