@@ -23,6 +23,7 @@ of sheets can be read back from the final tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,11 +32,12 @@ from pyspark.sql import functions as F
 from sheetwise.functions.dates import parse_payment_date, utc_date
 from sheetwise.functions.ids import assign_consecutive_ids, max_id
 from sheetwise.functions.keys import nk, nulls_last_key
-from sheetwise.sources.tables import (DELIVERY_COLUMNS, PAYMENT_COLUMNS, PRODUCT_COLUMNS)
+from sheetwise.sources.tables import DELIVERY_COLUMNS, FACT_COLUMNS, PAYMENT_COLUMNS, PRODUCT_COLUMNS
 
 DELIVERY_ATTRS = ["ClientName", "DeliveryAddress", "DeliveryPostcode", "DeliveryCity",
                   "DeliveryCountry", "DeliveryContactNumber"]
 IDENTITY = ["ka", "kp", "kn"]
+FEW_ROWS = 200_000  # a batch of so many rows has keys that fit any executor
 
 
 def sheet_order(received_at: str | Column = "ReceivedAt",
@@ -65,6 +67,41 @@ def _inserted_before(ins: Column, ord_: Column) -> Column:
     return ins.isNull() | (ord_ > ins)
 
 
+# ---------------------------------------------------------------- stored rows a batch can meet
+
+def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``stored`` whose columns named in ``keys`` have one of its values.
+
+    ``keys`` comes from a batch of few rows and is sent to every executor, so stored rows
+    are filtered where they are read and only those that match move any further.
+    """
+    return stored.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+
+
+def met_by(staged: DataFrame, delivery: DataFrame, product: DataFrame, payment: DataFrame,
+           fact: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The rows of the stored star that loading ``staged`` can look up or change.
+
+    Deliveries are those with an address or a client name of the batch; products, payments
+    and orders those with one of its keys. The loads give the same new and changed rows for
+    them as for the whole star, provided that they are told the largest stored ids. A batch
+    of more than ``FEW_ROWS`` rows gets the star back whole.
+    """
+    if staged.limit(FEW_ROWS + 1).count() > FEW_ROWS:
+        return delivery, product, payment, fact
+    ids = with_identity(staged)
+    places = F.broadcast(ids.select("ka", "kp").distinct().withColumn("_place", F.lit(True)))
+    names = F.broadcast(ids.select("kn").distinct().withColumn("_name", F.lit(True)))
+    met = (with_identity(delivery).join(places, ["ka", "kp"], "left").join(names, "kn", "left")
+           .filter(F.col("_place") | F.col("_name")).select(*delivery.columns))
+    return (met,
+            matching(product.withColumn("_k", nk("ProductName")),
+                     staged.select(nk("ProductName").alias("_k"))).drop("_k"),
+            matching(payment.withColumn("_k", nk("PaymentBillingCode")),
+                     staged.select(nk("PaymentBillingCode").alias("_k"))).drop("_k"),
+            matching(fact, staged.select("OrderNumber")))
+
+
 # ---------------------------------------------------------------- delivery (type 2)
 
 def _identified(staged: DataFrame) -> DataFrame:
@@ -77,22 +114,26 @@ def stored_before(prior: DataFrame, staged: DataFrame) -> DataFrame:
     return prior.select(*DELIVERY_COLUMNS, F.lit(None).cast(staged.schema["_ord"].dataType).alias("_ins"))
 
 
-def new_deliveries(prior: DataFrame, staged: DataFrame) -> DataFrame:
-    """Rows for the identities that the staged sheets bring, with _ins."""
+def new_deliveries(prior: DataFrame, staged: DataFrame, last_id: int | None = None) -> DataFrame:
+    """Rows for the identities that the staged sheets bring, with _ins.
+
+    Each takes its attributes from the row with the smallest order number, then the first
+    in its sheet. Ids follow ``last_id``, by default the largest of ``prior``.
+    """
     s = _identified(staged)
     pick = F.struct(F.col("_ord").alias("o"), F.col("_as_of").alias("as_of"),
-                    *nulls_last_key("OrderNumber", *DELIVERY_ATTRS))
+                    *nulls_last_key("OrderNumber", "SheetRow", *DELIVERY_ATTRS))
     first = s.groupBy(*IDENTITY).agg(F.min(pick).alias("f"))
     prior_k = with_identity(prior.select(*DELIVERY_COLUMNS))
     new = first.join(prior_k.select(*IDENTITY), IDENTITY, "left_anti")
-    start = max_id(prior, "DeliveryId")
+    start = max_id(prior, "DeliveryId") if last_id is None else last_id
     numbered = assign_consecutive_ids(
         new, [F.col("f.o.at").asc(), F.col("f.o.batch").asc(), F.col("ka").asc(),
               F.col("kp").asc(), F.col("kn").asc()],
         "DeliveryId", start)
     return numbered.select(
         "DeliveryId",
-        *[F.col(f"f._v{i + 1}").alias(a) for i, a in enumerate(DELIVERY_ATTRS)],
+        *[F.col(f"f._v{i + 2}").alias(a) for i, a in enumerate(DELIVERY_ATTRS)],
         F.col("f.as_of").alias("ValidFrom"),
         F.lit(None).cast("date").alias("ValidTo"),
         F.lit(1).cast("int").alias("MostRecent"),
@@ -138,9 +179,9 @@ def expire_deliveries(rows: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def load_delivery(prior: DataFrame, staged: DataFrame) -> DataFrame:
+def load_delivery(prior: DataFrame, staged: DataFrame, last_id: int | None = None) -> DataFrame:
     """The delivery dimension after all staged sheets, with _ins, _exp and reason."""
-    rows = stored_before(prior, staged).unionByName(new_deliveries(prior, staged))
+    rows = stored_before(prior, staged).unionByName(new_deliveries(prior, staged, last_id))
     return expire_deliveries(rows, staged)
 
 
@@ -156,7 +197,7 @@ def product_sheet_prices(staged: DataFrame) -> DataFrame:
         F.max("UnitPrice").alias("price"), F.min(pick).alias("pick"))
 
 
-def load_product(prior: DataFrame, staged: DataFrame) -> DataFrame:
+def load_product(prior: DataFrame, staged: DataFrame, last_id: int | None = None) -> DataFrame:
     """The product dimension after all staged sheets, with _ins and _upd (last pricing)."""
     per_sheet = product_sheet_prices(staged)
     per_product = per_sheet.groupBy("kname").agg(
@@ -171,7 +212,7 @@ def load_product(prior: DataFrame, staged: DataFrame) -> DataFrame:
                        .alias("_ins"),
                        F.col("last.o").alias("_upd")))
     new = per_product.join(prior_k.select("kname"), "kname", "left_anti")
-    start = max_id(prior, "ProductId")
+    start = max_id(prior, "ProductId") if last_id is None else last_id
     numbered = assign_consecutive_ids(
         new, [F.col("first.o.at").asc(), F.col("first.o.batch").asc(), F.col("kname").asc()],
         "ProductId", start)
@@ -223,7 +264,7 @@ def payment_groups(staged: DataFrame) -> DataFrame:
                     F.col("pick._v1").alias("raw_code"), F.col("pick._v2").alias("raw_type")))
 
 
-def load_payment(prior: DataFrame, staged: DataFrame) -> DataFrame:
+def load_payment(prior: DataFrame, staged: DataFrame, last_id: int | None = None) -> DataFrame:
     """The payment dimension after all staged sheets, with _ins; stored rows never change."""
     groups = payment_groups(staged)
     first = groups.groupBy("raw_code").agg(F.min(F.struct(
@@ -231,7 +272,7 @@ def load_payment(prior: DataFrame, staged: DataFrame) -> DataFrame:
         F.col("raw_type").alias("raw_type"))).alias("g"))
     new = first.join(prior.select(F.col("PaymentBillingCode").alias("raw_code")),
                      "raw_code", "left_anti")
-    start = max_id(prior, "PaymentId")
+    start = max_id(prior, "PaymentId") if last_id is None else last_id
     order = [F.col("g.o.at").asc(), F.col("g.o.batch").asc()] + [
         F.col(f"g.{f}").asc() for f in ("_n0", "_v0", "_n1", "_v1", "_n2", "_v2")]
     numbered = assign_consecutive_ids(new, order, "PaymentId", start)
@@ -287,13 +328,51 @@ class StarLoad:
     product: DataFrame
     payment: DataFrame
     new_facts: DataFrame
+    price_changes: DataFrame
 
 
 def load_star(prior_delivery: DataFrame, prior_product: DataFrame, prior_payment: DataFrame,
-              prior_fact: DataFrame, staged: DataFrame) -> StarLoad:
-    """Apply accepted, staged sheets (any number, in arrival order) to a star."""
-    delivery = load_delivery(prior_delivery, staged)
-    product = load_product(prior_product, staged)
-    payment = load_payment(prior_payment, staged)
-    facts = load_facts(prior_fact, staged, delivery, product, payment)
-    return StarLoad(delivery, product, payment, facts)
+              prior_fact: DataFrame, staged: DataFrame, only_met: bool = False,
+              keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> StarLoad:
+    """Apply accepted, staged sheets (any number, in arrival order) to a star.
+
+    With ``only_met`` the dimensions come back without the stored rows that the sheets can't
+    touch (see :func:`met_by`), which a small load then never moves. ``keep`` is applied to each
+    loaded table, for callers that read them several times and want them cached.
+    """
+    stored = prior_delivery, prior_product, prior_payment, prior_fact
+    last = [max_id(df, df.columns[0]) for df in stored[:3]]
+    if only_met:
+        stored = met_by(staged, *stored)
+    delivery = keep(load_delivery(stored[0], staged, last[0]))
+    product = keep(load_product(stored[1], staged, last[1]))
+    payment = keep(load_payment(stored[2], staged, last[2]))
+    facts = keep(load_facts(stored[3], staged, delivery, product, payment))
+    return StarLoad(delivery, product, payment, facts, keep(price_change_events(stored[1], staged)))
+
+
+# ---------------------------------------------------------------- row versions
+
+def row_versions(star: StarLoad) -> dict[str, DataFrame]:
+    """Every row that each sheet of a load adds or changes, whole, as that sheet left it.
+
+    Adds BatchId, the sheet, and change: insert, or update for an expired delivery or a new
+    price.
+    """
+    def added(df: DataFrame, columns: list[str]) -> DataFrame:
+        return df.filter(F.col("_ins").isNotNull()).select(
+            *columns, F.col("_ins.batch").alias("BatchId"), F.lit("insert").alias("change"))
+
+    fresh = star.delivery.withColumn("ValidTo", F.lit(None).cast("date")).withColumn("MostRecent", F.lit(1))
+    expired = star.delivery.filter(F.col("_exp").isNotNull()).select(
+        *DELIVERY_COLUMNS, F.col("_exp.batch").alias("BatchId"), F.lit("update").alias("change"))
+    priced = star.price_changes.select(F.col("product_key").alias("kname"), "BatchId", "unit_price")
+    products = (star.product.withColumn("kname", nk("ProductName")).join(priced, "kname")
+                .withColumn("UnitPrice", F.col("unit_price"))
+                .withColumn("change", F.when(F.col("_ins.batch") == F.col("BatchId"), "insert").otherwise("update")))
+    return {
+        "dim_delivery_details": added(fresh, DELIVERY_COLUMNS).unionByName(expired),
+        "dim_product_details": products.select(*PRODUCT_COLUMNS, "BatchId", "change"),
+        "dim_payment_details": added(star.payment, PAYMENT_COLUMNS),
+        "fact_orders": star.new_facts.select(*FACT_COLUMNS, "BatchId", F.lit("insert").alias("change")),
+    }

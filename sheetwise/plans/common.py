@@ -32,35 +32,25 @@ def accepted_staged(t: Tables, gate: DataFrame | None = None) -> DataFrame:
     return stage_rows(t.rows, sheets)
 
 
-def choose_sheet(t: Tables, gate: DataFrame | None = None) -> int:
+def choose_sheet(t: Tables, gate: DataFrame | None = None) -> int | None:
     """The sheet a single-sheet job loads when none is named.
 
     It is the earliest received sheet, by ReceivedAt then BatchId, that has rows and
     passes the gate: the sheet the next incremental run over the prior star would
-    load. When no sheet with rows passes, the earliest sheet with rows is taken, then
-    the earliest sheet at all; jobs that gate (run_ingest) then leave the star as it is.
+    load. None when there is no such sheet; the job then has nothing to load.
     All sheets are gated in one aggregate; name the sheet to save that.
     """
-    return _choose_from_gate(t, gate if gate is not None else verdicts(t))
-
-
-def _choose_from_gate(t: Tables, gate: DataFrame) -> int:
-    nonempty = t.rows.select("BatchId").distinct().withColumn("has_rows", F.lit(True))
-    rank = F.struct(F.col("has_rows").isNull().alias("empty"),
-                    (~F.coalesce(F.col("passed"), F.lit(False))).alias("failed"),
-                    F.col("ReceivedAt").alias("at"), F.col("BatchId").alias("batch"))
-    best = (t.sheets.join(gate.select("BatchId", "passed"), "BatchId", "left")
-            .join(nonempty, "BatchId", "left")
-            .agg(F.min(rank).alias("best")).first()[0])
-    if best is None:
-        raise ValueError("no sheet has been received")
-    return int(best["batch"])
+    gate = gate if gate is not None else verdicts(t)
+    passed = t.sheets.join(gate.filter("passed").select("BatchId"), "BatchId", "left_semi")
+    best = (passed.join(t.rows.select("BatchId"), "BatchId", "left_semi")
+            .agg(F.min(F.struct("ReceivedAt", "BatchId")).alias("first")).first()[0])
+    return None if best is None else int(best["BatchId"])
 
 
-def one_sheet(t: Tables, batch_id: int) -> DataFrame:
-    """The rows of one sheet, staged with its arrival order and load date."""
-    return stage_rows(t.rows.filter(F.col("BatchId") == batch_id),
-                      t.sheets.filter(F.col("BatchId") == batch_id))
+def one_sheet(t: Tables, batch_id: int | None) -> DataFrame:
+    """The rows of one sheet, staged with its arrival order and load date; None has no rows."""
+    own = F.col("BatchId") == F.lit(batch_id).cast("bigint")
+    return stage_rows(t.rows.filter(own), t.sheets.filter(own))
 
 
 # ---------------------------------------------------------------- SQL pieces
@@ -112,6 +102,6 @@ gate AS (
 CHOSEN_SHEET_SQL = f"""{GATE_SQL},
 chosen AS (
   SELECT BatchId, ReceivedAt, passed, {sql_utc_date("ReceivedAt")} AS as_of FROM gate
-  ORDER BY BatchId NOT IN (SELECT BatchId FROM order_rows), NOT passed, ReceivedAt, BatchId
-  LIMIT 1),
+  WHERE passed AND BatchId IN (SELECT BatchId FROM order_rows)
+  ORDER BY ReceivedAt, BatchId LIMIT 1),
 b AS (SELECT r.* FROM order_rows r WHERE r.BatchId = (SELECT BatchId FROM chosen))"""

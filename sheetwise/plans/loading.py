@@ -12,14 +12,15 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sheetwise.functions.dates import parse_payment_date
 from sheetwise.functions.ids import assign_consecutive_ids
 from sheetwise.functions.keys import nk
 from sheetwise.operators.loads import (expire_deliveries, load_delivery, load_facts, load_payment,
                                        load_product, load_star, new_deliveries,
-                                       price_change_events, product_sheet_prices, stage_rows,
-                                       stored_before)
+                                       price_change_events, product_sheet_prices, row_versions,
+                                       stage_rows, stored_before)
 from sheetwise.operators.quality import GateError, evaluate_rules, gate_verdicts, require_pass
 from sheetwise.plans.common import (CHOSEN_SHEET_SQL, GATE_SQL, accepted_staged, choose_sheet,
                                      one_sheet, rules_of, sql_nk, sql_parse_date, sql_utc_date,
@@ -27,14 +28,15 @@ from sheetwise.plans.common import (CHOSEN_SHEET_SQL, GATE_SQL, accepted_staged,
 from sheetwise.session import materialize, scratch_path
 from sheetwise.sources.tables import (DELIVERY_COLUMNS, FACT_COLUMNS, PAYMENT_COLUMNS,
                                       PRODUCT_COLUMNS, Tables)
-from sheetwise.sources.warehouse import RUN_LOG_SCHEMA, Warehouse, staged_batch
+from sheetwise.sources.warehouse import LOG_COUNTS, Warehouse, staged_batch
 
 log = logging.getLogger(__name__)
 
+SHEETS_PER_RUN = 5_000
 REPLAY_COLUMNS = ["OrderNumber", "BatchId", "TotalPrice", "Currency", "ProductQuantity"]
 
 
-def _sheet(t: Tables, batch_id: int | None) -> int:
+def _sheet(t: Tables, batch_id: int | None) -> int | None:
     return choose_sheet(t) if batch_id is None else int(batch_id)
 
 
@@ -115,7 +117,7 @@ def fact_load(spark: SparkSession, data_dir: str, batch_id: int | None = None) -
     """Fact rows one accepted sheet appends (existing orders are never changed)."""
     t = Tables(spark, data_dir)
     star = load_star(t.prior_delivery, t.prior_product, t.prior_payment, t.prior_fact,
-                     one_sheet(t, _sheet(t, batch_id)))
+                     one_sheet(t, _sheet(t, batch_id)), only_met=True)
     return star.new_facts.select(*FACT_COLUMNS)
 
 
@@ -125,32 +127,54 @@ def seed_tables(t: Tables) -> dict[str, DataFrame]:
             "dim_payment_details": t.prior_payment, "fact_orders": t.prior_fact}
 
 
-def run_log_records(sheets: DataFrame, gate: DataFrame, delivery: DataFrame,
-                    product: DataFrame, payment: DataFrame, facts: DataFrame,
-                    changes: DataFrame) -> DataFrame:
-    """One run-log record per sheet of a run: verdict and what each table gained."""
-    def per_batch(df: DataFrame, ord_col: str, name: str) -> DataFrame:
-        return (df.filter(F.col(ord_col).isNotNull())
-                .groupBy(F.col(f"{ord_col}.batch").alias("BatchId"))
-                .agg(F.count(F.lit(1)).alias(name)))
-
-    counts = [
-        per_batch(delivery, "_exp", "expired"),
-        per_batch(delivery, "_ins", "new_deliveries"),
-        per_batch(product, "_ins", "new_products"),
-        changes.filter(F.col("previous_price").isNotNull()).groupBy("BatchId")
-        .agg(F.count(F.lit(1)).alias("price_changes")),
-        per_batch(payment, "_ins", "new_payments"),
-        facts.groupBy("BatchId").agg(F.count(F.lit(1)).alias("new_orders")),
-    ]
-    out = sheets.select("BatchId", "ReceivedAt").join(gate.select("BatchId", "passed"),
-                                                      "BatchId", "left")
-    for df in counts:
-        out = out.join(df, "BatchId", "left")
-    names = [f.name for f in RUN_LOG_SCHEMA.fields][3:]
-    return out.select("BatchId", "ReceivedAt",
-                      F.coalesce("passed", F.lit(False)).alias("passed"),
-                      *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+def run_log_records(handled: DataFrame, versions: dict[str, DataFrame]) -> DataFrame:
+    """One run-log record per handled sheet: its verdict and what each star table gained."""
+    counted = {("dim_delivery_details", "update"): "expired",
+               ("dim_delivery_details", "insert"): "new_deliveries",
+               ("dim_product_details", "insert"): "new_products",
+               ("dim_product_details", "update"): "price_changes",
+               ("dim_payment_details", "insert"): "new_payments",
+               ("fact_orders", "insert"): "new_orders"}
+    out = handled
+    for name, df in versions.items():
+        columns = {change: c for (table, change), c in counted.items() if table == name}
+        out = out.join(df.groupBy("BatchId").agg(
+            *[F.count_if(F.col("change") == change).alias(c) for change, c in columns.items()]),
+            "BatchId", "left")
+    return out.select(*handled.columns, *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)
+                                          for n in LOG_COUNTS])
+
+
+def write_loaded(warehouse: Warehouse, run_id: str, stored: dict[str, DataFrame],
+                 rows: DataFrame, handled: DataFrame) -> None:
+    """Load the accepted sheets of ``handled`` into ``stored``; write row versions and the run log.
+
+    ``handled`` has BatchId, ReceivedAt, load_seq, passed and withdrawn of each sheet. Only stored
+    rows that a small batch can meet take part (see
+    :func:`sheetwise.operators.loads.met_by`).
+    """
+    accepted = handled.filter("passed")
+    staged = stage_rows(rows.join(accepted.select("BatchId"), "BatchId", "left_semi"), accepted)
+    # Each loaded table is read by the writes, the fact lookup and the run log; it is kept
+    # for the run instead of being recomputed for each of them.
+    kept: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
+
+    try:
+        star = load_star(stored["dim_delivery_details"], stored["dim_product_details"],
+                         stored["dim_payment_details"], stored["fact_orders"], staged,
+                         only_met=True, keep=keep)
+        versions = row_versions(star)
+        order = handled.select("BatchId", "load_seq")
+        for name, df in versions.items():
+            warehouse.write_versions(run_id, name, df.join(order, "BatchId"))
+        warehouse.write_log(run_id, run_log_records(handled, versions))
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def load_run(spark: SparkSession, all_rows: DataFrame, warehouse: Warehouse, sheets: DataFrame,
@@ -164,14 +188,13 @@ def load_run(spark: SparkSession, all_rows: DataFrame, warehouse: Warehouse, she
     temp view dropped on exit, also after an error. All rules are evaluated before
     anything is loaded. With ``single_sheet`` a failing sheet raises ``ValueError``
     after its failure report is logged, and nothing is written. Accepted sheets are
-    loaded set-wise in arrival order against the last committed star; the dimension
-    snapshots, the added payment and fact rows, the quarantined rows and one run-log
-    record per sheet are written under a new run folder, and the commit record is
-    written last, so the run becomes visible all at once or not at all.
+    loaded set-wise in arrival order against the last committed star. Every row that
+    one of them adds or changes is written as it left it, so the commit record, written
+    last, publishes the star after each of them, or nothing at all.
     ``stop_before_commit`` leaves the run written but invisible, as a crash would.
     Returns the run id, or None when there was nothing to do.
     """
-    run_seq = warehouse.last_seq() + 1
+    run_seq = warehouse.last_run() + 1
     run_id = warehouse.new_run_id(run_seq)
     sheets = sheets.select("BatchId", "ReceivedAt")
     rows = all_rows.join(sheets.select("BatchId"), "BatchId", "left_semi")
@@ -182,47 +205,21 @@ def load_run(spark: SparkSession, all_rows: DataFrame, warehouse: Warehouse, she
         report = evaluate_rules(sheets, batch.drop("payment_date"), rules)
         if single_sheet is not None:
             require_pass(report, single_sheet)
-        gate = materialize(gate_verdicts(report))
-        n_sheets = gate.count()
+        before = warehouse.last_sheet()
+        gate = sheets.join(gate_verdicts(report).select("BatchId", "passed"), "BatchId").withColumn(
+            "withdrawn", F.lit(False))
+        handled = materialize(assign_consecutive_ids(
+            gate, [F.col("ReceivedAt").asc(), F.col("BatchId").asc()], "load_seq", before))
+        n_sheets = handled.count()
         if n_sheets == 0:
             return None
-        rejected = gate.filter(~F.col("passed")).select("BatchId")
-        quarantined = (batch.drop("payment_date").join(rejected, "BatchId", "left_semi")
-                       .join(sheets.select("BatchId", F.col("ReceivedAt").alias("received_at")),
-                             "BatchId"))
-        accepted = sheets.join(gate.filter(F.col("passed")).select("BatchId"), "BatchId",
-                               "left_semi")
-        staged = stage_rows(batch.join(accepted.select("BatchId"), "BatchId", "left_semi"),
-                            accepted)
-        star = warehouse.read()
-        # Each loaded table is read by the writes, the fact lookup and the run log;
-        # it is kept for the run instead of being recomputed for each of them.
-        kept = []
-
-        def keep(df: DataFrame) -> DataFrame:
-            kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-            return kept[-1]
-
-        try:
-            delivery = keep(load_delivery(star["dim_delivery_details"], staged))
-            product = keep(load_product(star["dim_product_details"], staged))
-            payment = keep(load_payment(star["dim_payment_details"], staged))
-            facts = keep(load_facts(star["fact_orders"], staged, delivery, product, payment))
-            changes = price_change_events(star["dim_product_details"], staged)
-            log_rows = run_log_records(sheets, gate, delivery, product, payment, facts, changes)
-            warehouse.write_quarantine(run_id, quarantined)
-            warehouse.write_table(run_id, "dim_delivery_details", delivery)
-            warehouse.write_table(run_id, "dim_product_details", product)
-            warehouse.write_table(run_id, "dim_payment_details",
-                                  payment.filter(F.col("_ins").isNotNull()))
-            warehouse.write_table(run_id, "fact_orders", facts)
-            warehouse.write_log(run_id, log_rows)
-        finally:
-            for df in kept:
-                df.unpersist()
+        rejected = handled.filter(~F.col("passed")).select("BatchId", F.col("ReceivedAt").alias("received_at"))
+        warehouse.write_quarantine(run_id, batch.drop("payment_date").join(rejected, "BatchId"))
+        write_loaded(warehouse, run_id, warehouse.read(), batch, handled)
     if stop_before_commit:
         return run_id
-    warehouse.commit(run_id, run_seq, n_sheets)
+    warehouse.commit(run_id, run_seq, n_sheets, before + 1, before + n_sheets)
+    warehouse.merge_if_many()
     return run_id
 
 
@@ -251,22 +248,34 @@ def run_ingest(spark: SparkSession, data_dir: str, batch_id: int | None = None,
     b = _sheet(t, batch_id)
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "star"))
     try:
-        ingest_sheet(spark, t, b, wh)
+        if b is not None:
+            ingest_sheet(spark, t, b, wh)
     except GateError as err:
         log.error("run for sheet %s failed: %s", b, err)
-        wh.create_if_absent(seed_tables(t))
+    wh.create_if_absent(seed_tables(t))
     return wh.read()["fact_orders"]
 
 
+def laid_out_by_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Staging rows written anew with a folder for each ``run``, so that a run reads its own only.
+
+    ``runs`` gives the run of each BatchId; rows of other sheets are left out.
+    """
+    path = scratch_path(rows.sparkSession, "rows-by-run")
+    rows.join(runs, "BatchId").repartition("run", "BatchId").write.partitionBy("run").parquet(path)
+    run = T.StructField("run", T.LongType())
+    return rows.sparkSession.read.schema(T.StructType([*rows.schema.fields, run])).parquet(path)
+
+
 def backfill(spark: SparkSession, t: Tables, warehouse: Warehouse,
-             sheets_per_run: int | None = None, max_runs: int | None = None,
+             sheets_per_run: int = SHEETS_PER_RUN, max_runs: int | None = None,
              stop_before_commit: bool = False) -> int:
     """Load every received sheet not yet handled, in arrival order; returns runs committed.
 
     Sheets already in the run log of a committed run are skipped, so after a stop at
     any point, even mid-write, calling this again continues after the last committed
     sheet and ends in the same star as an uninterrupted backfill. Sheets go in runs of
-    ``sheets_per_run`` (all pending sheets in one run when None); each run gates,
+    ``sheets_per_run``, which bounds what a run caches; each run gates,
     quarantines, loads and commits as :func:`load_run` describes. ``max_runs`` stops
     after that many runs, and ``stop_before_commit`` leaves the last of them
     uncommitted, which is how a stop is rehearsed.
@@ -280,14 +289,17 @@ def backfill(spark: SparkSession, t: Tables, warehouse: Warehouse,
     n = seq.count()
     if n == 0:
         return 0
-    size = n if sheets_per_run is None else max(1, int(sheets_per_run))
+    size = max(1, int(sheets_per_run))
     runs = (n + size - 1) // size
     if max_runs is not None:
         runs = min(runs, max_runs)
+    run = F.floor((F.col("pos") - 1) / size)
+    rows = t.rows if size >= n else laid_out_by_run(
+        t.rows, seq.filter(run < runs).select("BatchId", run.alias("run")))
     for i in range(runs):
-        chunk = seq.filter(((F.col("pos") - 1) / size).cast("long") == i)
         last = i == runs - 1
-        load_run(spark, t.rows, warehouse, chunk, rules,
+        own = rows if size >= n else rows.filter(F.col("run") == i).drop("run")
+        load_run(spark, own, warehouse, seq.filter(run == i), rules,
                  stop_before_commit=stop_before_commit and last)
     return runs - (1 if stop_before_commit else 0)
 
@@ -326,8 +338,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str, runs_before_stop: int
     t = Tables(spark, data_dir)
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "star"))
     if sheets_per_run is None:
-        n = t.sheets.count()
-        sheets_per_run = max(1, (n + 3) // 4)
+        sheets_per_run = max(1, (t.sheets.count() + 3) // 4)
     backfill(spark, t, wh, sheets_per_run, max_runs=runs_before_stop)
     backfill(spark, t, wh, sheets_per_run, max_runs=1, stop_before_commit=True)
     backfill(spark, t, wh, sheets_per_run)
@@ -355,28 +366,17 @@ def replay_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_payment(t.prior_payment, accepted_staged(t, gate)).select(*PAYMENT_COLUMNS)
 
 
-def sheet_sequence(sheets: DataFrame) -> DataFrame:
-    """Every sheet with its 1-based load_seq (ReceivedAt, then BatchId)."""
-    return assign_consecutive_ids(
-        sheets, [F.col("ReceivedAt").asc(), F.col("BatchId").asc()], "load_seq", 0)
-
-
 def load_summary_per_sheet(spark: SparkSession, data_dir: str,
                            warehouse_root: str | None = None) -> DataFrame:
     """Run log of a backfill: per sheet, its verdict and what each star table gained.
 
-    The backfill writes one run-log record per sheet as it handles it; the report is
-    that log read back, numbered in load order.
+    The backfill writes one run-log record per sheet with the run that handles it; the report
+    is that log read back.
     """
     t = Tables(spark, data_dir)
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "star"))
     backfill(spark, t, wh)
-    logged = wh.run_log()
-    names = [f.name for f in RUN_LOG_SCHEMA.fields][3:]
-    return (sheet_sequence(logged).select(
-        "BatchId", "load_seq", "passed",
-        *[F.when(F.col("passed"), F.col(n)).otherwise(F.lit(0)).cast("bigint").alias(n)
-          for n in names]))
+    return wh.run_log().select("BatchId", "load_seq", "passed", *LOG_COUNTS)
 
 
 def price_changes(t: Tables, gate: DataFrame | None = None) -> DataFrame:
@@ -433,7 +433,7 @@ expiry AS (
          EXISTS (SELECT 1 FROM ids s WHERE s.kn = d.kn AND s.ka <> d.ka AND s.kp <> d.kp) AS mov
   FROM prior_ids d WHERE d.MostRecent = 1),
 firsts AS (
-  SELECT *, row_number() OVER (PARTITION BY ka, kp, kn ORDER BY OrderNumber, ClientName,
+  SELECT *, row_number() OVER (PARTITION BY ka, kp, kn ORDER BY OrderNumber, SheetRow, ClientName,
               DeliveryAddress, DeliveryPostcode, DeliveryCity, DeliveryCountry,
               DeliveryContactNumber) AS k FROM ids),
 inserted AS (

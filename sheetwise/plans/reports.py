@@ -182,21 +182,27 @@ def payment_code_case_collisions(spark: SparkSession, data_dir: str) -> DataFram
                     F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows")))
 
 
-def denormalized_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per order with its delivery, product and payment attributes."""
-    t = Tables(spark, data_dir)
-    d = t.prior_delivery.select("DeliveryId", "ClientName", "DeliveryAddress",
-                                "DeliveryPostcode", "DeliveryCity", "DeliveryCountry",
-                                "MostRecent")
-    p = t.prior_product.select("ProductId", "ProductName", "ProductType", "UnitPrice")
-    y = t.prior_payment.select("PaymentId", "PaymentBillingCode", "PaymentType", "PaymentDate")
-    return t.prior_fact.join(d, "DeliveryId").join(p, "ProductId").join(y, "PaymentId").select(
+def wide_orders(star: dict[str, DataFrame]) -> DataFrame:
+    """One wide row per order of a star with its delivery, product and payment attributes.
+
+    Orders that lack a row in one of the dimensions are left out.
+    """
+    d = star["dim_delivery_details"].drop("DeliveryContactNumber", "ValidFrom")
+    joined = (star["fact_orders"].join(d, "DeliveryId").join(star["dim_product_details"], "ProductId")
+              .join(star["dim_payment_details"], "PaymentId"))
+    return joined.select(
         "OrderNumber", "DeliveryId", "ProductId", "PaymentId", "TotalPrice", "Currency",
         "ProductQuantity", "ClientName", "DeliveryAddress", "DeliveryPostcode", "DeliveryCity",
-        "DeliveryCountry", "MostRecent", "ProductName", "ProductType", "UnitPrice",
+        "DeliveryCountry", "ValidTo", "MostRecent", "ProductName", "ProductType", "UnitPrice",
         "PaymentBillingCode", "PaymentType", "PaymentDate")
 
 
+def denormalized_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per stored order with its delivery, product and payment attributes."""
+    t = Tables(spark, data_dir)
+    return wide_orders({view: getattr(t, table) for view, table in STAR_VIEWS.items()}).drop("ValidTo")
+
+
 def client_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running order value per delivery row in payment-date order.
 

@@ -18,7 +18,8 @@ STAR = {"prior_delivery": "DeliveryId", "prior_product": "ProductId",
         "prior_payment": "PaymentId", "prior_fact": "OrderNumber"}
 
 
-def sequential_replay(data_dir: str):
+def sequential_replay(data_dir: str, sheets: int | None = None, without: int | None = None):
+    """The star after the first ``sheets`` sheets (default all), as if ``without`` never came."""
     con = duck(data_dir)
     for t in TABLES:
         con.execute(f"CREATE TABLE src_{t} AS SELECT * FROM {t}")
@@ -27,9 +28,11 @@ def sequential_replay(data_dir: str):
         con.execute(f"CREATE TABLE cur_{t} AS SELECT * FROM src_{t}")
     con.execute("ALTER TABLE cur_prior_fact ADD COLUMN BatchId BIGINT")
     con.execute("CREATE VIEW quality_rules AS SELECT * FROM src_quality_rules")
-    sheets = con.execute("SELECT BatchId FROM src_order_sheets ORDER BY ReceivedAt, BatchId")
+    order = con.execute("SELECT BatchId FROM src_order_sheets ORDER BY ReceivedAt, BatchId").fetchall()
     log = {}
-    for (batch,) in sheets.fetchall():
+    for (batch,) in order[:sheets]:
+        if batch == without:
+            continue
         con.execute(f"CREATE OR REPLACE VIEW order_sheets AS SELECT * FROM src_order_sheets "
                     f"WHERE BatchId = {batch}")
         con.execute(f"CREATE OR REPLACE VIEW order_rows AS SELECT * FROM src_order_rows "
