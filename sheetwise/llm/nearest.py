@@ -14,6 +14,7 @@ pair of blocks is one small task, and only the nearest few of each leave it.
 from __future__ import annotations
 
 import math
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ TREES = 64
 DEPTH = 16
 SHARE = 0.6
 VECTOR_BLOCK = 20_000
-QUERY_BLOCK = 4_000
+QUERY_BLOCK = 40_000
+QUERIES_AT_ONCE = 2_000
 
 
 def _usable(vector: str) -> Column:
@@ -52,8 +54,12 @@ class PrefixForest:
         bits = ((vectors - self.middle) @ self.ways > 0).reshape(len(vectors), self.trees, self.depth)
         return bits @ (1 << np.arange(self.depth)[::-1])
 
-    def candidates(self, queries: np.ndarray, wanted: float):
-        """For each query, the vectors sharing the longest prefixes that bring ``wanted``."""
+    def candidates(self, queries: np.ndarray, wanted: float, least: int):
+        """For each query, the vectors sharing the longest prefixes that bring ``wanted``.
+
+        Trees find some vectors several times. If fewer than ``least`` different ones are met,
+        the trees ascend further, up to their roots, where all vectors meet.
+        """
         strings = self.strings(queries)
         spans = np.empty((self.depth + 1, 2, len(queries), self.trees), np.int32)
         for cut in range(self.depth + 1):  # bits left off the end
@@ -64,8 +70,11 @@ class PrefixForest:
         met = (spans[:, 1] - spans[:, 0]).sum(2) >= wanted
         for q, cut in enumerate(np.where(met.any(0), met.argmax(0), self.depth)):
             found = np.zeros(len(self.vectors), bool)
-            for t in range(self.trees):
-                found[self.order[spans[cut, 0, q, t]:spans[cut, 1, q, t], t]] = True
+            for up in range(cut, self.depth + 1):
+                for t in range(self.trees):
+                    found[self.order[spans[up, 0, q, t]:spans[up, 1, q, t], t]] = True
+                if np.count_nonzero(found) >= least:
+                    break
             yield np.flatnonzero(found)
 
 
@@ -110,8 +119,10 @@ def nearest(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: st
             own = left["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
             wanting = right["vector"].combine_chunks().flatten().to_numpy().reshape(len(asks), -1)
             forest = PrefixForest(own, trees, depth)
-            wanted = max(-math.log(1 - share) * len(ids), 4 * k)  # trees find some twice
-            for q, found in enumerate(forest.candidates(wanting, wanted)):
+            wanted = -math.log(1 - share) * len(ids)  # trees find some twice
+            sliced = (forest.candidates(wanting[at:at + QUERIES_AT_ONCE], wanted, k + 1)  # one is the query
+                      for at in range(0, len(asks), QUERIES_AT_ONCE))
+            for q, found in enumerate(chain.from_iterable(sliced)):
                 found = found[ids[found] != asks[q]]
                 far = np.sqrt(np.square(own[found] - wanting[q]).sum(1))
                 best = np.argsort(far, kind="stable")[:k]

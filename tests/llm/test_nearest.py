@@ -1,6 +1,7 @@
 """Nearest neighbours against brute force, on made-up vectors."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sheetwise.llm.nearest import nearest
@@ -23,3 +24,12 @@ def test_recall_and_odd_vectors(spark):
     assert np.mean(hits) >= 0.9
     assert {r.query_id for r in got} == set(range(0, 800, 100))
     assert nearest(vectors.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("rows, copies", [(1, 1), (11, 1), (50, 1), (200, 4), (60, 60)])
+def test_small_tables_and_copies_give_all_neighbours(spark, rows, copies):
+    x = np.repeat(np.random.default_rng(rows).normal(size=(rows // copies, 8)), copies, 0)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest(vectors, F.col("vec_id") % 10 == 0).groupBy("query_id").count().collect()
+    wanted = min(10, rows - 1)
+    assert {r.query_id: r["count"] for r in got} == ({q: wanted for q in range(0, rows, 10)} if wanted else {})
