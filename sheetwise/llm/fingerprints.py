@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sheetwise.llm.columns import let
 from sheetwise.llm.tables import documents
 
 GRAM = 16
@@ -26,11 +27,6 @@ RANGE_ROWS = 2_000
 MAX_RANGES = 10_000
 
 
-def _let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), lambda x: then(x))[0]
-
-
 def winnowed(text: Column) -> Column:
     """The kept hashes of a text in order of position.
 
@@ -48,7 +44,7 @@ def winnowed(text: Column) -> Column:
         if step == WINDOW:
             return hashes
         size = F.size(hashes) - step
-        return _let(F.zip_with(F.slice(hashes, 1, size), F.slice(hashes, step + 1, size), lambda a, b: F.least(a, b)),
+        return let(F.zip_with(F.slice(hashes, 1, size), F.slice(hashes, step + 1, size), lambda a, b: F.least(a, b)),
                     lambda x: least(x, 2 * step))
 
     def picked(hashes: Column) -> Column:
@@ -56,7 +52,7 @@ def winnowed(text: Column) -> Column:
 
     none = F.array().cast("array<long>")
     chars = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]+", " "))
-    return _let(chars, lambda c: F.when(c == "", none).otherwise(_let(grams(c), picked)))
+    return let(chars, lambda c: F.when(c == "", none).otherwise(let(grams(c), picked)))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -69,7 +65,7 @@ def likeness(a: Column, b: Column) -> Column:
         return both / (F.size(x) + F.size(y) - both)
 
     return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(
-        _let(hashes(a), lambda x: _let(hashes(b), lambda y: ratio(x, y))))
+        let(hashes(a), lambda x: let(hashes(b), lambda y: ratio(x, y))))
 
 
 def readable(packed: Column) -> Column:
@@ -78,20 +74,33 @@ def readable(packed: Column) -> Column:
         ":", F.lit(_MASK) - p.bitwiseAND(_MASK), F.hex(F.shiftrightunsigned(p, _POSITION)))), " ")
 
 
+def _place(value: Column, bounds: np.ndarray) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, by halving."""
+    table = F.lit(bounds)
+
+    def search(found: Column, step: int) -> Column:
+        if not step:
+            return found
+        more = F.coalesce(F.get(table, found + step - 1) <= value, F.lit(False))
+        return let(found + F.when(more, step).otherwise(0), lambda x: search(x, step // 2))
+
+    return search(F.lit(0), 1 << (len(bounds).bit_length() - 1))
+
+
 def with_next(rows: DataFrame, key: str, columns: dict[str, Callable[[], Column]], value: str) -> DataFrame:
     """Adds ``next_<value>``, that column of the row with the next larger integer ``key``.
 
-    The last row gets the first one's. Rows are cut into ranges of ids, each ordered on its
+    The last row gets the first one's. Rows are cut into ranges of about as many ids, each ordered on its
     own; the first row of a range is also sent to the range before it, and dropped there
     once it has been seen. Of rows with equal ids, the smaller ``value`` comes first.
     ``columns`` are added where the rows lie in order and get a ``next_`` column too.
     """
-    ids = rows.agg(F.count(key), F.percentile_approx(key, [0.001, 0.999], 10_000)).first()
-    ranges = min(MAX_RANGES, ids[0] // RANGE_ROWS + 1)
-    low, high = ids[1] or (0, 0)
-    width = (high - low) // ranges + 1
-    at = F.coalesce(F.least(F.greatest(F.floor((F.col(key) - low) / width), F.lit(0)), F.lit(ranges - 1)),
-                    F.lit(0)).cast("int")
+    ranges = min(MAX_RANGES, rows.count() // RANGE_ROWS + 1)
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = rows.agg(F.percentile_approx(key, shares, 10_000)).first()[0] if shares else None
+    bounds = np.unique(np.array(bounds or [], np.int64))
+    ranges = len(bounds) + 1
+    at = F.when(F.col(key).isNull(), 0).otherwise(_place(F.col(key), bounds)) if len(bounds) else F.lit(0)
     firsts = dict(rows.groupBy(at.alias("range")).agg(F.min(key)).collect())
     used = sorted(r for r, first in firsts.items() if first is not None)
     first, before = np.full(ranges, np.iinfo(np.int64).min), np.zeros(ranges, np.int32)

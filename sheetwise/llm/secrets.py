@@ -8,10 +8,13 @@ SQL expressions, so texts never leave the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwise.llm.columns import let
 from sheetwise.llm.sampling import different_values
 from sheetwise.llm.tables import documents
 
@@ -27,34 +30,54 @@ STRING = r"[A-Za-z0-9+/_=-]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SAMPLE_ROWS = 4_000
 LEAST_EVIDENCE = 12.0  # log-likelihood ratio from which a string counts as random
+PIECE = 64
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
-def _matches(text: Column, pattern: str, group: int, least: int, kind: str, rank: int,
-             hint: str) -> Column:
-    """Spans of all matches, from left to right, whose ``group`` has ``least`` characters."""
+def _running_sums(numbers: Column) -> Column:
+    """For each number, the sum up to it.
+
+    Arrays grow by copying, so sums are first made within pieces and then carried over them.
+    """
+    def last(values: Column) -> Column:
+        return F.get(values, F.size(values) - 1)
+
+    def sums(values: Column) -> Column:
+        return F.aggregate(values, F.array().cast("array<int>"), lambda done, x: F.concat(
+            done, F.array(F.coalesce(last(done), F.lit(0)) + x)))
+
+    def carried(pieces: Column) -> Column:
+        return F.flatten(F.zip_with(pieces, sums(F.transform(pieces, last)),
+                                    lambda own, upto: F.transform(own, lambda x: x + upto - last(own))))
+
+    return let(numbers, lambda n: let(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(n) - 1) / PIECE).cast("int")),
+        lambda i: sums(F.slice(n, i * PIECE + 1, PIECE))), carried))
+
+
+def _matches(text: Column, pattern: str, group: int, counts: Callable[[Column], Column], kind: str,
+             rank: int, hint: str) -> Column:
+    """Spans of all matches, from left to right, whose ``group`` counts."""
     regex = F.lit(pattern)
-    gaps = F.split(text, pattern, -1)
-    found = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("hit"),
-                         F.regexp_extract_all(text, regex, F.lit(group)).alias("value"))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.lit(kind).alias("kind"))
-        kept = F.when(F.length(x["value"]) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
+    def spans(hits: Column) -> Column:
+        ends = _running_sums(F.zip_with(F.split(text, pattern, -1), hits, lambda gap, hit: F.length(gap)
+                                        + F.coalesce(F.length(hit), F.lit(0))))
+        values = hits if group == 0 else F.regexp_extract_all(text, regex, F.lit(group))
+        found = F.filter(F.arrays_zip(hits.alias("hit"), values.alias("value"), ends.alias("end")),
+                         lambda x: F.coalesce(counts(x["value"]), F.lit(False)))
+        return F.transform(found, lambda x: F.struct(
+            (x["end"] - F.length(x["hit"])).alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"),
+            F.lit(kind).alias("kind")))
 
-    none = F.array().cast(SPAN)
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
-    return F.when(text.rlike(hint), spans).otherwise(none)
+    return F.when(text.rlike(hint), let(F.regexp_extract_all(text, regex, F.lit(0)), spans)).otherwise(
+        F.array().cast(SPAN))
 
 
 def pattern_spans(text: Column) -> Column:
     """Spans of the fixed patterns, by start and then by pattern."""
     return F.array_sort(F.concat(*[
-        _matches(text, pattern, group, least, kind, rank, HINTS[kind])
+        _matches(text, pattern, group, lambda value, least=least: F.length(value) >= least, kind, rank, HINTS[kind])
         for rank, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())]))
 
 
@@ -110,13 +133,10 @@ def evidence(string: Column, ratios: np.ndarray) -> Column:
 
 def random_spans(text: Column, ratios: np.ndarray, least: float = LEAST_EVIDENCE) -> Column:
     """Spans of strings with letters and digits that look random."""
-    spans = _matches(text, STRING, 0, 16, "random", len(PATTERNS), STRING)
-
-    def looks_random(span: Column) -> Column:
-        string = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+    def looks_random(string: Column) -> Column:
         return string.rlike("[0-9]") & string.rlike("[A-Za-z]") & (evidence(string, ratios) >= least)
 
-    return F.filter(spans, looks_random)
+    return _matches(text, STRING, 0, looks_random, "random", len(PATTERNS), STRING)
 
 
 def listed(spans: Column) -> Column:

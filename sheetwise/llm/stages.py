@@ -44,16 +44,23 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     return out.select(*docs.columns)
 
 
+def _apart(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` as one column ``row``, and copies of ``columns``: no new column can clash with theirs."""
+    return docs.select(F.struct("*").alias("row"), *columns)
+
+
 def without_secrets(docs: DataFrame) -> DataFrame:
     """All documents, with secrets in their texts masked and ``n_chars`` counted anew."""
     ratios = secrets.train(secrets.labelled_strings(docs))
-    found = secrets.find_secrets(docs, ratios).withColumn(
+    found = secrets.find_secrets(_apart(docs, "text"), ratios).withColumn(
         "text", secrets.masked(F.col("text"), F.col("secret_spans")))
-    size = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return found.withColumn("n_chars", F.when(F.size("secret_spans") > 0, size).otherwise(F.col("n_chars"))).select(
-        *docs.columns)
+    size = F.when(F.size("secret_spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(
+        F.col("row.n_chars"))
+    new = {"text": F.col("text"), "n_chars": size}
+    return found.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mixed(docs: DataFrame) -> DataFrame:
     """Documents drawn so that sources, languages and topics meet their targets."""
-    return mixing.draw(docs, mixing.plan(docs)).filter("mix.drawn").select(*docs.columns)
+    drawn = mixing.draw(_apart(docs, "doc_id", "text", "source", "lang"), mixing.plan(docs))
+    return drawn.filter("mix.drawn").select("row.*")

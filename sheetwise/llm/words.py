@@ -37,7 +37,6 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64 and their inverses."""
     def row(b: int) -> np.ndarray:
@@ -47,11 +46,14 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return row(base), row(pow(base, -1, 1 << 64))
 
 
+_usual_powers = lru_cache(None)(_powers)  # those of a usual slice are kept, those of long texts aren't
+
+
 def _range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                   base: int) -> np.ndarray:
     """Hash ``codes[start:end]`` for all ranges in constant time each, by prefix sums."""
-    size = 1 << max(18, int(len(codes)).bit_length())
-    up, down = _powers(base, size)
+    size = len(codes) + 1
+    up, down = _usual_powers(base, SLICE_BYTES + 1) if size <= SLICE_BYTES + 1 else _powers(base, size)
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * up[:len(codes)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
