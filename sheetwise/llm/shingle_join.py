@@ -143,7 +143,7 @@ def _may_link(n_a: str, at_a: str, n_b: str, at_b: str, percent: int) -> Column:
 
 def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose counts by hash range don't rule them out."""
-    side = sets.select("id", "n", "counts")
+    side = sets.select("id", "n", "counts").dropDuplicates(["id"])
     both = (pairs.join(side.toDF("a", "n_a", "counts_a"), "a")
             .join(side.toDF("b", "n_b", "counts_b"), "b"))
 
@@ -217,18 +217,21 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sets = stored(describe(rows, size, percent, frequent(rows, size)), "sets")
     full = sets.filter("n > 0 and id is not null")
 
-    # Documents with equal sets: the first stands for all.
-    equal = full.groupBy("n", "one", "two").agg(F.min("id").alias("first"))
-    copies = full.select("id", "n", "one", "two").join(equal, ["n", "one", "two"])
-    own = stored(full.join(equal, ["n", "one", "two"]).filter("id = first")
-                 .select("id", "n", "prefix", "counts").dropDuplicates(["id"]), "classes")
+    # Documents with equal sets: the first stands for all. Which these are is found from
+    # numbers alone, so prefixes move once at most.
+    whole = ["n", "one", "two"]
+    equal = stored(full.groupBy(*whole).agg(F.min("id").alias("first")), "equal")
+    copies = full.select("id", *whole).join(equal, whole)
+    firsts = stored(equal.groupBy(F.col("first").alias("id")).agg(F.min(F.struct(*whole)).alias("set"))
+                    .select("id", "set.*"), "firsts")
+    own = stored(full.join(sized(firsts), ["id", *whole], "left_semi").select("id", "n", "prefix", "counts"), "classes")
 
     # First pass: groups of equal prefix and size, each shingle's smallest group as partner.
     group = ["n", F.xxhash64("prefix").alias("same")]
     members = own.select("id", *group)
     leads = members.groupBy("n", "same").agg(F.min("id").alias("lead"))
     inside = members.join(leads, ["n", "same"]).filter("id > lead").select(F.col("lead").alias("a"), F.col("id").alias("b"))
-    of_leads = own.join(leads.select(F.col("lead").alias("id")), "id", "left_semi")
+    of_leads = own.join(sized(stored(leads.select(F.col("lead").alias("id")), "leads")), "id", "left_semi")
     tokens = of_leads.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
     hubs = (tokens.groupBy("shingle").agg(F.min(F.struct("id", "n", "at")).alias("hub"), F.max("id").alias("last"))
             .filter("hub.id < last").select("shingle", F.col("hub.id").alias("a"), F.col("hub.n").alias("n_a"),
@@ -245,7 +248,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     tokens = placed.select("id", "n", "component", F.posexplode("prefix").alias("at", "shingle"))
     mixed = (tokens.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("shingle"))
-    tokens = stored(tokens.join(mixed, "shingle"), "open")
+    tokens = stored(tokens.join(mixed, "shingle").distinct(), "open")  # an id may come in several rows
     other = tokens.toDF("shingle", "b", "n_b", "component_b", "at_b")
     rest = (tokens.join(other, "shingle").filter("id < b and component != component_b")
             .filter(_may_link("n", "at", "n_b", "at_b", percent)).select(F.col("id").alias("a"), "b").distinct())
