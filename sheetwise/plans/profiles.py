@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetwise.functions.dates import parse_payment_date, utc_date
 from sheetwise.functions.keys import nk, nulls_last_key
+from sheetwise.functions.windows import with_progress
 from sheetwise.plans.common import (GATE_SQL, accepted_staged, sql_nk, sql_parse_date,
                                      sql_utc_date, verdicts)
 from sheetwise.sources.tables import STAGING_COLUMNS, Tables
@@ -197,26 +198,15 @@ def replay_unsafe_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_order_sheets(spark: SparkSession, data_dir: str, tolerance_days: int = 7) -> DataFrame:
-    """Sheets whose newest payment date lags the progress of earlier sheets.
-
-    The progress before a month is carried over from the months' maxima, so sheets are
-    only put in order within their month of arrival.
-    """
+    """Sheets whose newest payment date lags the progress of earlier sheets."""
     t = Tables(spark, data_dir)
     content = (t.rows.groupBy("BatchId")
                .agg(F.max(parse_payment_date("PaymentDate")).alias("content_date"))
                .filter(F.col("content_date").isNotNull())
                .join(t.sheets.select("BatchId", "ReceivedAt"), "BatchId"))
-    content = content.withColumn("month", F.trunc(F.to_date("ReceivedAt"), "month"))
-    before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)  # few months
-    months = (content.groupBy("month").agg(F.max("content_date").alias("latest"))
-              .select("month", F.max("latest").over(before).alias("carried")))
-    earlier = (Window.partitionBy("month").orderBy("ReceivedAt", "BatchId")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    marked = content.join(months, "month").withColumn(
-        "watermark_date", F.greatest("carried", F.max("content_date").over(earlier)))
     lag = F.datediff("watermark_date", "content_date")
-    return (marked.filter(F.col("watermark_date").isNotNull() & (lag > tolerance_days))
+    return (with_progress(content)
+            .filter(F.col("watermark_date").isNotNull() & (lag > tolerance_days))
             .select("BatchId", "content_date", "watermark_date", lag.cast("int").alias("lag_days")))
 
 

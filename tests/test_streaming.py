@@ -6,20 +6,16 @@ from pyspark.sql import functions as F
 
 from sheetwise.plans import loading
 from sheetwise.plans.common import rules_of
-from sheetwise.sources.tables import SHEETS_SCHEMA, STAGING_SCHEMA, Tables
+from sheetwise.sources.tables import Tables
 from sheetwise.sources.warehouse import Warehouse
 from sheetwise.streaming import sheets as S
 from tests.builders import BASE, EXTRA, order_row, sheet, write_tables
 
 
 def _arrive(t, landing, batch_ids):
-    """Land the rows, then the notice, of the given sheets (one arrival)."""
-    rows = t.rows.filter(F.col("BatchId").isin(batch_ids))
-    rows.select(*[f.name for f in STAGING_SCHEMA.fields]).coalesce(1).write.mode(
-        "append").parquet(os.path.join(landing, "rows"))
-    (t.sheets.filter(F.col("BatchId").isin(batch_ids))
-     .select(*[f.name for f in SHEETS_SCHEMA.fields]).coalesce(1)
-     .write.mode("append").parquet(os.path.join(landing, "sheets")))
+    """Land the given sheets (one arrival)."""
+    S.land_sheets(t.rows, t.sheets.filter(F.col("BatchId").isin(batch_ids)), landing + "/rows",
+                  landing + "/sheets")
 
 
 def _sheets():
@@ -99,13 +95,43 @@ def test_daily_totals_and_dedup_survive_restarts(spark, workdir):
         run()
     run()
     daily = {(r.payment_date.isoformat(), r.Currency): (r.rows, r.orders)
-             for r in S.read_daily_totals(spark, totals).collect()}
+             for r in S.read_daily_totals(spark, workdir + "/c1").collect()}
     # Sheet 2 lacks one currency; every other base row is counted three times.
     assert daily[("2024-01-01", "GBP")] == (4 + 3 + 4 + 1, 3 + 1)
     first = {r.OrderNumber: (r.BatchId, r.SheetRow, r.TotalPrice)
-             for r in S.read_first_arrivals(spark, dedup, t.sheets).collect()}
+             for r in S.read_first_arrivals(spark, workdir + "/c2").collect()}
     assert first["A-1"][:2] == (1, 1) and first["B-3"][:2] == (3, 6)
     assert len(first) == 7
+    written = [r.OrderNumber for r in spark.read.parquet(dedup).collect()]
+    assert sorted(written) == sorted(first)  # repeats change nothing, so nothing is written for them
+    with open(workdir + "/c2/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+
+
+def test_a_sheet_landing_late_takes_its_orders_back(spark, workdir):
+    none = [dict(r, TotalPrice=None) for r in BASE[:1]]
+    t = Tables(spark, write_tables(spark, workdir + "/in", [
+        sheet(1, "2024-01-01", none), sheet(2, "2024-01-02", BASE)]))
+    for ids in ([2], [1]):
+        _arrive(t, workdir, ids)
+        rows = S.staged_rows(spark, workdir + "/rows")
+        S.start_dedup_orders(rows, workdir + "/dedup", workdir + "/c1").awaitTermination()
+    first = {r.OrderNumber: r.BatchId for r in S.read_first_arrivals(spark, workdir + "/c1").collect()}
+    assert first == {"A-1": 1, "A-2": 2, "B-1": 2, "C-1": 2}
+    log = spark.read.parquet(workdir + "/dedup").filter("epoch = 1").collect()
+    assert [(r.OrderNumber, r.BatchId, r.TotalPrice) for r in log] == [("A-1", 1, None)]
+    only = S.staged_rows(spark, workdir + "/rows").filter("BatchId = 1")
+    S.start_daily_totals(only, workdir + "/totals", workdir + "/c2").awaitTermination()
+    assert [(r.rows, r.value, r.orders) for r in S.read_daily_totals(spark, workdir + "/c2").collect()] == [(1, None, 1)]
+
+
+def test_a_micro_batch_reads_only_the_days_of_its_sheets(spark, workdir):
+    t = Tables(spark, write_tables(spark, workdir + "/in", _sheets()))
+    _arrive(t, workdir, [1, 2, 3, 4])
+    own = S.landed(spark, workdir + "/rows", t.sheets.filter("BatchId in (3, 4)"))
+    assert {f.split("received=")[1][:10] for f in own.inputFiles() if "received=" in f} == {"2024-01-03"}
+    assert own.count() == len(BASE + EXTRA)
+    assert S.landed(spark, workdir + "/rows", t.sheets.filter("BatchId = 4")).count() == 0
 
 
 def test_late_sheet_alerts_across_restarts(spark, workdir):
@@ -158,4 +184,4 @@ def test_running_streams_take_sheets_that_arrive_later(spark, workdir):
     assert wh.fact_lineage().count() == 7
     verdicts = {r.BatchId: r.passed for r in spark.read.parquet(workdir + "/verdicts").collect()}
     assert verdicts == {1: True, 2: False, 3: True}
-    assert S.read_first_arrivals(spark, workdir + "/dedup", t.sheets).count() == 7
+    assert S.read_first_arrivals(spark, workdir + "/c3").count() == 7
