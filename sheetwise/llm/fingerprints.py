@@ -27,13 +27,13 @@ RANGE_ROWS = 2_000
 MAX_RANGES = 10_000
 
 
-def winnowed(text: Column) -> Column:
-    """The kept hashes of a text in order of position.
+def _plain(text: Column) -> Column:
+    """The text as it is fingerprinted: white space as one space, none around it."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]+", " "))
 
-    Each is packed in a long: the hash above, the distance of its position from
-    ``_MASK`` below, so that of equal hashes the rightmost is the smallest. A text of fewer
-    than ``GRAM`` characters has one hash, an empty or null one none.
-    """
+
+def _picks(chars: Column) -> Column:
+    """The kept hashes of plain text."""
     def grams(chars: Column) -> Column:
         # Looks ahead from each character, so that runs overlap.
         runs = F.regexp_extract_all(chars, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
@@ -51,8 +51,58 @@ def winnowed(text: Column) -> Column:
         return F.when(F.size(hashes) < WINDOW, F.array(F.array_min(hashes))).otherwise(F.array_distinct(least(hashes)))
 
     none = F.array().cast("array<long>")
-    chars = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]+", " "))
-    return let(chars, lambda c: F.when(c == "", none).otherwise(let(grams(c), picked)))
+    return F.when(chars == "", none).otherwise(let(grams(chars), picked))
+
+
+def winnowed(text: Column) -> Column:
+    """The kept hashes of a text in order of position.
+
+    Each is packed in a long: the hash above, the distance of its position from
+    ``_MASK`` below, so that of equal hashes the rightmost is the smallest. A text of fewer
+    than ``GRAM`` characters has one hash, an empty or null one none.
+    """
+    return let(_plain(text), _picks)
+
+
+def _position(packed: Column) -> Column:
+    return F.lit(_MASK) - packed.bitwiseAND(_MASK)
+
+
+def winnowed_joint(head: Column, tail: Column, head_picks: Column, tail_picks: Column) -> Column:
+    """``winnowed(concat(head, tail))``, where only what lies around the joint is hashed.
+
+    ``head_picks`` and ``tail_picks`` are kept hashes of texts that begin with ``head`` and
+    with ``tail``. Windows inside ``head`` and ``tail`` keep the same hashes there.
+    """
+    span = GRAM + WINDOW - 1  # characters under one window
+
+    def upto(picks: Column, last: Column) -> Column:
+        return F.filter(picks, lambda p: _position(p) <= last)
+
+    def joined(x: Column) -> Column:
+        size = F.length(x["whole"])
+        start = F.greatest(x["head"] - span, F.lit(0))
+        end = F.when(x["tail"] >= span, size - x["tail"] + span).otherwise(size)
+        middle = let(F.substring(x["whole"], start + 1, end - start), _picks)
+        own = F.struct(x["head"].alias("head"), x["tail"].alias("tail"), start.alias("start"),
+                       (size - x["tail"]).alias("moved"), middle.alias("middle"))
+        return let(own, put_together)
+
+    def put_together(x: Column) -> Column:
+        none = F.array().cast("array<long>")
+        # The first window around the joint is the last one inside ``head``.
+        before = let(_position(x["middle"][0]) + x["start"], lambda last: upto(head_picks, last))
+        edge = x["tail"] - span  # where the last window inside ``tail`` starts
+        in_last = F.filter(tail_picks, lambda p: _position(p).between(edge, edge + WINDOW - 1))
+        after = let(_position(F.array_min(in_last)), lambda last: upto(tail_picks, last))
+        return F.array_distinct(F.concat(
+            F.when(x["head"] >= span, before).otherwise(none),
+            F.transform(x["middle"], lambda p: p - x["start"]),
+            F.when(x["tail"] >= span, F.transform(after, lambda p: p - x["moved"])).otherwise(none)))
+
+    parts = F.struct(_plain(F.concat(head, tail)).alias("whole"), F.length(_plain(head)).alias("head"),
+                     F.length(_plain(tail)).alias("tail"))
+    return let(parts, joined)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -71,7 +121,7 @@ def likeness(a: Column, b: Column) -> Column:
 def readable(packed: Column) -> Column:
     """A fingerprint as text: ``position:hash`` of each entry, joined by spaces."""
     return F.array_join(F.transform(packed, lambda p: F.concat_ws(
-        ":", F.lit(_MASK) - p.bitwiseAND(_MASK), F.hex(F.shiftrightunsigned(p, _POSITION)))), " ")
+        ":", _position(p), F.hex(F.shiftrightunsigned(p, _POSITION)))), " ")
 
 
 def _place(value: Column, bounds: np.ndarray) -> Column:
@@ -128,10 +178,11 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     rows = with_next(docs, "doc_id", {"picks": lambda: winnowed(F.col("text"))}, "text")
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
-    rows = (rows.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "picks", "next_picks")
-            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "picks", "next_picks",
-                    winnowed(F.col("edited")).alias("edited_picks")))
+    head, tail = F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half)
+    rows = (rows.select("doc_id", size.cast("long").alias("n_chars"), head.alias("head"), tail.alias("tail"),
+                        "picks", "next_picks")
+            .select("doc_id", "n_chars", F.sha2(F.concat("head", "tail"), 256).alias("edited_sha256"), "picks", "next_picks",
+                    winnowed_joint(F.col("head"), F.col("tail"), F.col("picks"), F.col("next_picks")).alias("edited_picks")))
     return rows.select("doc_id", "n_chars", "edited_sha256", readable(F.col("picks")).alias("fingerprint"),
                        readable(F.col("edited_picks")).alias("edited_fingerprint"),
                        likeness(F.col("picks"), F.col("edited_picks")).alias("near_edited"),
