@@ -1,14 +1,15 @@
 """Removing passages that earlier documents already have, by level-wise doubling.
 
-A window of words can only repeat if the shorter windows in it do. Short windows are
-therefore compared first, and only where they repeat are windows of twice the length (up to
-the wanted one) looked at. Still longer windows need no level of their own: each repeated
-one is covered by repeated windows of the wanted length.
-
-The first level compares one short window for each long one, the one with the smallest
-hash, which both copies of a long window choose alike. What repeats is remembered in a
-bitmap of fixed size; a bit set by chance costs time, not correctness, as the last level
-compares exactly.
+A window of words can only repeat if the shorter windows in it do. Windows of a few words are
+therefore compared first, and only where they repeat are windows of twice the length looked
+at, level by level up to the wanted one, or until nothing repeats. Still longer windows need
+no level of their own: each repeated one is covered by repeated windows of the wanted length.
+
+A level compares one short window for each long one, the one with the smallest hash, which
+both copies of a long window choose alike. What repeats is remembered in a bitmap of fixed
+size; a bit set by chance costs time, not correctness. Windows of the wanted length are
+compared by 64-bit hashes, so of 10**13 different ones about one in two million is taken for
+another.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,20 +27,29 @@ from sheetwise.llm.tables import documents, sized, stored
 from sheetwise.llm.words import Words, text_slices
 
 WINDOW_WORDS = 13
-BITMAP_BITS = 27  # 16 MB at the driver and in each worker
+SHORTEST_WORDS = 4  # below that, nearly everything repeats
+BITMAP_BITS = 27  # 16 MB at the driver and, for each level, in each worker
 
 
-def _chosen(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word of every window, and the smallest hash of a short window in it."""
-    short = (window + 1) // 2
-    at, hashes = words.windows(short)
-    spread = np.zeros(len(words.hashes), np.uint64)
-    spread[at] = hashes
-    starts, _ = words.windows(window)
-    least = spread[starts]
-    for k in range(1, window - short + 1):
-        least = np.minimum(least, spread[starts + k])
-    return starts, least
+def levels(window: int, shortest: int = SHORTEST_WORDS) -> list[int]:
+    """Lengths to compare, each at most twice the one before it, ending at ``window``."""
+    lengths = [window]
+    while lengths[0] >= 2 * shortest - 1:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
+
+
+def _least(words: Words, starts: np.ndarray, length: int, window: int) -> np.ndarray:
+    """The smallest hash of the runs of ``length`` words in each window that begins at ``starts``."""
+    at, hashes = words.windows(length)
+    least = np.zeros(len(words.hashes), np.uint64)
+    least[at] = hashes
+    seen, runs = 1, window - length + 1
+    while seen < runs:  # each step joins two stretches of starts that have their minimum
+        step = min(seen, runs - seen)
+        least = np.minimum(least[:-step], least[step:])
+        seen += step
+    return least[starts]
 
 
 def _rows(hashes: np.ndarray, texts: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
@@ -51,17 +62,6 @@ def _rows(hashes: np.ndarray, texts: np.ndarray, ids: pa.Array) -> pa.RecordBatc
         [pa.array(hashes[new].view(np.int64)), ids.take(pa.array(texts[new]))], ["hash", "id"])
 
 
-def _short_windows(docs: DataFrame, window: int) -> DataFrame:
-    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, _, data, offsets in text_slices(batch.column(1)):
-                words = Words(data, offsets)
-                starts, least = _chosen(words, window)
-                yield _rows(least, words.texts_of(starts) + first, batch.column(0))
-
-    return docs.mapInArrow(short, f"hash long, id {docs.schema['id'].dataType.simpleString()}")
-
-
 def _repeated(rows: DataFrame) -> DataFrame:
     """Hashes found under several ids, with the smallest."""
     return (rows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -84,19 +84,21 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _long_windows(docs: DataFrame, window: int, bitmap: np.ndarray) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-
-    def long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(docs: DataFrame, length: int, window: int, passed: list[tuple[int, Broadcast]]) -> DataFrame:
+    """Hashes to compare at ``length``, from the windows that repeat at all lengths in ``passed``."""
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_slices(batch.column(1)):
                 words = Words(data, offsets)
-                starts, least = _chosen(words, window)
-                starts = starts[_marked(shared.value, least)]
-                yield _rows(words.sequences(starts, starts + window),
-                            words.texts_of(starts) + first, batch.column(0))
+                starts, _ = words.windows(window)
+                for shorter, bitmap in passed:
+                    if len(starts):
+                        starts = starts[_marked(bitmap.value, _least(words, starts, shorter, window))]
+                if len(starts):
+                    yield _rows(_least(words, starts, length, window), words.texts_of(starts) + first,
+                                batch.column(0))
 
-    return docs.mapInArrow(long, f"hash long, id {docs.schema['id'].dataType.simpleString()}")
+    return docs.mapInArrow(hashes, f"hash long, id {docs.schema['id'].dataType.simpleString()}")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -118,8 +120,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     is_copy = (F.col("c.id") == F.col("d.id")) & (F.col("c.digest") == F.md5("d.text"))
     originals = named.alias("d").join(sized(copies).alias("c"), is_copy, "left_anti")
 
-    bitmap = _bitmap(_repeated(_short_windows(originals, window)))
-    found = _long_windows(originals, window, bitmap)
+    passed: list[tuple[int, Broadcast]] = []
+    *shorter, _ = levels(window)
+    for length in shorter:
+        bitmap = _bitmap(_repeated(_candidates(originals, length, window, passed)))
+        if not bitmap.any():  # no candidate is left for the longer ones
+            originals = originals.limit(0)
+            break
+        passed.append((length, docs.sparkSession.sparkContext.broadcast(bitmap)))
+    found = _candidates(originals, window, window, passed)
     taken = (found.join(_repeated(found), "hash").filter(F.col("id") > F.col("first"))
              .groupBy("id").agg(F.collect_set("hash").alias("taken")))
     marked = (rows.alias("d").join(sized(copies).alias("c"), is_copy, "left")
