@@ -26,7 +26,8 @@ ROUNDS = 25
 KEEP = 0.8  # share of all words to draw
 EVENNESS = 0.7  # targets are actual shares to this power: 1 keeps them, 0 makes them equal
 BUCKETS = 256
-DIMENSIONS = ("source", "lang", "topic")
+UNIT = 1 << 24  # all half-precision numbers are multiples of 1 / UNIT
+FIT_ROUNDS = 30
 
 
 def _word_profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +72,7 @@ def _stacked(column: pa.Array) -> np.ndarray:
 def _sums(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The sum of the rows nearest to each centre."""
     near = (x @ centres.T).argmax(1)
-    return (near == np.arange(len(centres))[:, None]).astype(np.float32) @ x
+    return (near == np.arange(len(centres))[:, None]).astype(float) @ x.astype(float)
 
 
 def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -85,7 +86,8 @@ def find_topics(found: DataFrame, topics: int = TOPICS, rows: int = STARTING_TEX
 
     The first centres come from about ``rows`` different texts. Then every text is put to
     its nearest centre, in the tasks, and each centre moves to the middle of its texts,
-    until none moves. A task hands on one sum for each topic.
+    until none moves. Sums are added up on the executors, as whole numbers, so that they
+    don't hang on the order of the texts.
     """
     start = different_values(found, "profile", rows).collect()
     x = _stacked(pa.array(sorted(bytes(r.profile) for r in start), pa.binary()))
@@ -102,10 +104,15 @@ def find_topics(found: DataFrame, topics: int = TOPICS, rows: int = STARTING_TEX
             sums = np.zeros(own.shape)
             for batch in batches:
                 sums += _sums(_stacked(batch.column(0)), own)
-            yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
-
-        parts = found.select("profile").mapInArrow(add_up, "sums binary").collect()
-        last, centres = centres, _moved(centres, sum(np.frombuffer(r.sums).reshape(centres.shape) for r in parts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(sums.size), pa.int32()), pa.array((sums * UNIT).ravel().astype(np.int64))],
+                ["place", "part"])
+
+        total = np.zeros(centres.size)
+        for r in found.select("profile").mapInArrow(add_up, "place int, part long").groupBy("place").agg(
+                F.sum("part").alias("total")).collect():
+            total[r.place] = r.total / UNIT
+        last, centres = centres, _moved(centres, total.reshape(centres.shape))
         if np.abs(centres - last).max() < 1e-4:
             break
     return centres
@@ -141,15 +148,15 @@ def topic_and_words(spark: SparkSession, centres: np.ndarray, text: str = "text"
 
 
 def rake(words: np.ndarray, labels: list[np.ndarray], targets: list[np.ndarray], keep: float = KEEP,
-         rounds: int = 500) -> np.ndarray:
+         rounds: int = 500, start: np.ndarray | None = None) -> np.ndarray:
     """Words to draw from each cell, so that every dimension meets its target shares.
 
     ``labels`` has each cell's index in each dimension, ``targets`` the shares by index.
     No cell gives more than it has; where that makes a target impossible, the result comes
-    as near as it can.
+    as near as it can. Scaling begins at ``start``, or the same share of every cell.
     """
     wanted = keep * words.sum()
-    drawn = keep * words.astype(float)
+    drawn = keep * words.astype(float) if start is None else start
     for _ in range(rounds):
         last = drawn
         for own, shares in zip(labels, targets):
@@ -160,6 +167,61 @@ def rake(words: np.ndarray, labels: list[np.ndarray], targets: list[np.ndarray],
     return drawn
 
 
+def _from_sources(words: np.ndarray, source: np.ndarray, wanted: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Words to draw from the cells of many sources, each source meeting its own ``wanted``.
+
+    Cells of a source give in proportion to ``words * weight``, none more than it has.
+    """
+    level = np.zeros(len(wanted))
+    while True:
+        full = level[source] * weight >= 1
+        given = np.bincount(source, words * full, len(wanted))
+        open_ = np.bincount(source, words * weight * ~full, len(wanted))
+        new = np.where(open_ > 0, (wanted - given) / np.maximum(open_, 1e-300), level)
+        if (new <= level * (1 + 1e-9)).all():  # no further cell is full
+            return np.minimum(words * weight * level[source], words)
+        level = np.maximum(new, level)
+
+
+def _drawn(sources: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``source``, ``kind`` and its ``words`` and ``drawn`` words, at the given weights of kinds."""
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds, words = batch.column(2), batch.column(3).flatten().to_numpy()
+            source, kind = kinds.value_parent_indices(), kinds.flatten()
+            drawn = _from_sources(words, source.to_numpy(), batch.column(1).to_numpy(), weights[kind.to_numpy()])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(source), kind, pa.array(words), pa.array(drawn)],
+                                             ["source", "kind", "words", "drawn"])
+
+    return sources.select("source", "wanted", "kinds", "words").mapInArrow(
+        fit, f"source {sources.schema['source'].dataType.simpleString()}, kind int, words long, drawn double")
+
+
+def _level(sources: DataFrame, wanted: float) -> float:
+    """The number to multiply shares by, so that all sources give ``wanted`` words together.
+
+    Sources too small for their share give all they have, and the others make up for it.
+    """
+    level = 0.0
+    for _ in range(FIT_ROUNDS):
+        full = F.col("share") * level >= F.col("all")
+        r = sources.agg(F.sum(F.when(full, F.col("all"))).alias("given"),
+                        F.sum(F.when(~full, F.col("share"))).alias("open")).first()
+        last, level = level, (wanted - (r.given or 0)) / r.open if r.open else level
+        if level <= last * (1 + 1e-9):
+            break
+    return level
+
+
+def _indices(values: list, shares: dict | None, words: np.ndarray, evenness: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's index among the different values, and the target share of every value."""
+    index = {v: k for k, v in enumerate(dict.fromkeys(values))}
+    own = np.array([index[v] for v in values], np.int64)
+    share = (np.array([shares.get(v, 0.0) for v in index], float) if shares is not None
+             else np.bincount(own, words, len(index)) ** evenness)
+    return own, share / max(share.sum(), 1e-9)
+
+
 @dataclass
 class Mix:
     """Topic centres and the table of chances by source, language and topic."""
@@ -174,29 +236,49 @@ def plan(docs: DataFrame, targets: dict[str, dict] | None = None, keep: float =
 
     ``targets`` has the wanted share of each value by dimension (``source``, ``lang``,
     ``topic``); a dimension left out gets its actual shares, evened out. Null is a value
-    like any other. The driver holds one row per combination of values.
+    like any other. There may be any number of sources: each is fitted to its target where
+    its row lies, and the driver scales only the sums by language and topic.
     """
-    spark = docs.sparkSession
+    spark, targets = docs.sparkSession, targets or {}
     found = profiles(docs.select("source", "lang", "text"))
     centres = find_topics(found)
-    cells = (found.select("source", "lang", "words", nearest_topic(spark, centres).alias("topic"))
-             .groupBy("source", "lang", "topic").agg(F.sum("words").alias("words")).collect())
-    words = np.array([r.words for r in cells], np.int64)
-    labels, shares = [], []
-    for name in DIMENSIONS:
-        values = sorted({r[name] for r in cells}, key=lambda v: (v is None, v))
-        own = np.array([values.index(r[name]) for r in cells], np.int64)
-        if targets and name in targets:
-            share = np.array([targets[name].get(v, 0.0) for v in values], float)
-        else:
-            share = np.bincount(own, words, len(values)) ** evenness if len(values) else np.zeros(0)
-        labels.append(own)
-        shares.append(share / max(share.sum(), 1e-9))
-    chance = rake(words, labels, shares, keep) / np.maximum(words, 1)
-    kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
-    table = spark.createDataFrame(
-        [(r.source, r.lang, r.topic, float(c)) for r, c in zip(cells, chance)],
-        f"source {kinds['source']}, lang {kinds['lang']}, topic int, chance double")
+    cells = stored(found.select("source", "lang", "words", nearest_topic(spark, centres).alias("topic"))
+                   .groupBy("source", "lang", "topic").agg(F.sum("words").alias("words")), "cells")
+    kinds = cells.groupBy("lang", "topic").agg(F.sum("words").alias("words")).orderBy("lang", "topic").collect()
+    has = np.array([k.words for k in kinds], np.int64)
+    labels, shares = zip(*[_indices([k[name] for k in kinds], targets.get(name), has, evenness)
+                           for name in ("lang", "topic")])
+    lang = docs.schema["lang"].dataType.simpleString()
+    names = F.broadcast(spark.createDataFrame([(k, r.lang, r.topic) for k, r in enumerate(kinds)],
+                                              f"kind int, lang {lang}, topic int"))  # languages x topics
+
+    same = F.col("c.lang").eqNullSafe(F.col("k.lang")) & (F.col("c.topic") == F.col("k.topic"))
+    sources = (cells.alias("c").join(names.alias("k"), same).groupBy("source")
+               .agg(F.sum("c.words").alias("all"), F.collect_list("kind").alias("kinds"),
+                    F.collect_list("c.words").alias("words")))
+    if "source" in targets:
+        given = spark.createDataFrame([(k, float(v)) for k, v in targets["source"].items()],
+                                      f"source {docs.schema['source'].dataType.simpleString()}, share double")
+        sources = (sources.alias("s").join(given.alias("g"), F.col("s.source").eqNullSafe(F.col("g.source")), "left")
+                   .select("s.*", F.coalesce("share", F.lit(0.0)).alias("share")))
+    else:
+        sources = sources.withColumn("share", F.pow("all", F.lit(evenness)))
+    sources = stored(sources, "sources")
+    wanted = keep * float(has.sum())
+    sources = sources.withColumn("wanted", F.least(F.col("share") * _level(sources, wanted), F.col("all")))
+
+    weights = np.full(len(kinds), keep)
+    for _ in range(FIT_ROUNDS):
+        now = np.zeros(len(kinds))
+        for r in _drawn(sources, weights).groupBy("kind").agg(F.sum("drawn").alias("drawn")).collect():
+            now[r.kind] = r.drawn
+        meant = rake(has, labels, shares, keep, start=now)
+        if np.abs(meant - now).max(initial=0) <= 1e-4 * max(wanted, 1):
+            break
+        weights = weights * meant / np.maximum(now, 1e-9)
+        weights = np.maximum(weights / max(weights.max(initial=0), 1e-300), 1e-12)  # only their ratios count
+    chance = F.coalesce(F.try_divide("drawn", "words"), F.lit(keep))
+    table = _drawn(sources, weights).join(names, "kind").select("source", "lang", "topic", chance.alias("chance"))
     return Mix(centres, stored(table, "chances"))
 
 
@@ -204,17 +286,16 @@ def draw(docs: DataFrame, mix: Mix, key: str = "doc_id") -> DataFrame:
     """Adds ``mix``: a document's topic, words, chance and whether it is drawn.
 
     The draw hangs on a hash of the id alone, so it comes out the same again. A text
-    without words costs nothing and is drawn with its combination's chance.
+    without words costs nothing and is drawn with its combination's chance. A column
+    ``mix`` that ``docs`` has is replaced.
     """
-    made = docs.select(*[F.col(c) for c in docs.columns if c != "mix"],
-                       topic_and_words(docs.sparkSession, mix.centres).alias("mix_topic"))
-    chances = sized(mix.chances).toDF("mix_source", "mix_lang", "mix_nr", "mix_chance")
-    lot = F.pmod(F.xxhash64(F.lit("mix"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
-    same = (F.col("source").eqNullSafe(F.col("mix_source")) & F.col("lang").eqNullSafe(F.col("mix_lang"))
-            & (F.col("mix_topic.topic") == F.col("mix_nr")))
-    found = F.struct(F.col("mix_topic.topic").alias("topic"), F.col("mix_topic.words").alias("words"),
-                     F.col("mix_chance").alias("chance"), (lot < F.col("mix_chance")).alias("drawn"))
-    return made.join(chances, same, "left").select(*[c for c in docs.columns if c != "mix"], found.alias("mix"))
+    kept = [c for c in docs.columns if c != "mix"]
+    rows = docs.select(F.struct(*kept).alias("row"), topic_and_words(docs.sparkSession, mix.centres).alias("found"))
+    lot = F.pmod(F.xxhash64(F.lit("mix"), F.col(f"row.{key}")), F.lit(1 << 30)) / float(1 << 30)
+    same = (F.col("row.source").eqNullSafe(F.col("m.source")) & F.col("row.lang").eqNullSafe(F.col("m.lang"))
+            & (F.col("found.topic") == F.col("m.topic")))
+    return rows.join(sized(mix.chances).alias("m"), same, "left").select(
+        "row.*", F.struct("found.topic", "found.words", "m.chance", (lot < F.col("m.chance")).alias("drawn")).alias("mix"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
