@@ -20,6 +20,7 @@ from __future__ import annotations
 import logging
 import sys
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -272,11 +273,13 @@ def row_violations(rows: DataFrame, rules: list[Rule], sheet_col: str = "BatchId
     """The staged rows that break row-level rules, one row per (sheet, row, rule).
 
     One pass over the rows: each row gets the array of rules it breaks, which is
-    exploded. Uniqueness needs the per-sheet count of each value, joined back as a flag
-    (an aggregate keyed on (sheet, value), so a hot sheet is still spread by value).
+    exploded. Uniqueness needs the per-sheet count of each value (an aggregate keyed on
+    (sheet, value), so a hot sheet is still spread by value). Its rows are found apart, so
+    that only their keys and the value move, not whole rows.
     """
     present = set(rows.columns)
-    base = rows
+    out = [sheet_col, row_col, "RuleId", "check_name", "column_name", "OrderNumber"]
+    found: list[DataFrame] = []
     hits: list[Column] = []
 
     def hit(rule: Rule, cond: Column) -> Column:
@@ -297,18 +300,18 @@ def row_violations(rows: DataFrame, rules: list[Rule], sheet_col: str = "BatchId
                                                   "TotalPrice"} <= present:
             hits.append(hit(rule, price_mismatch()))
         elif rule.check_name == UNIQUE and rule.column_name in present:
-            c = rule.column_name
-            flag = f"_rep_{rule.rule_id}"
-            repeated = (rows.filter(F.col(c).isNotNull()).groupBy(sheet_col, c)
-                        .agg(F.count(F.lit(1)).alias("_c")).filter("_c > 1")
-                        .select(sheet_col, c, F.lit(True).alias(flag)))
-            base = base.join(repeated, [sheet_col, c], "left")
-            hits.append(hit(rule, F.col(flag).isNotNull()))
-    if not hits:
+            values = rows.select(sheet_col, row_col, "OrderNumber", F.col(rule.column_name).alias("_v")).filter(
+                F.col("_v").isNotNull())
+            repeated = values.groupBy(sheet_col, "_v").agg(F.count(F.lit(1)).alias("_c")).filter("_c > 1")
+            found.append(values.join(repeated, [sheet_col, "_v"], "left_semi")
+                         .withColumns({"RuleId": F.lit(rule.rule_id).cast("bigint"),
+                                       "check_name": F.lit(rule.check_name),
+                                       "column_name": F.lit(rule.column_name)}).select(*out))
+    if not hits and not found:
         return (rows.limit(0).select(sheet_col, row_col)
                 .withColumn("RuleId", F.lit(None).cast("bigint")))
-    broken = F.filter(F.array(*hits), lambda x: x.isNotNull())
-    return (base.select(sheet_col, row_col, "OrderNumber", F.explode(broken).alias("v"))
-            .select(sheet_col, row_col, "v.RuleId", "v.check_name", "v.column_name",
-                    "OrderNumber")
-            .dropDuplicates([sheet_col, row_col, "RuleId"]))
+    if hits:
+        broken = F.filter(F.array(*hits), lambda x: x.isNotNull())
+        found.append(rows.select(sheet_col, row_col, "OrderNumber", F.explode(broken).alias("v"))
+                     .select(sheet_col, row_col, "v.RuleId", "v.check_name", "v.column_name", "OrderNumber"))
+    return reduce(DataFrame.unionByName, found).dropDuplicates([sheet_col, row_col, "RuleId"])

@@ -53,3 +53,25 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(df)
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ClientName" not in scan and "DeliveryAddress" not in scan
+
+
+def _nodes(node):
+    yield node
+    for i in range(node.children().size()):
+        yield from _nodes(node.children().apply(i))
+
+
+def _inputs(df, kind: str) -> list:
+    """Inputs of the plan's joins or aggregates, without joins to a broadcast table."""
+    return [n.children().apply(i) for n in _nodes(df._jdf.queryExecution().optimizedPlan())
+            if n.nodeName() == kind and not (kind == "Join" and "broadcast" in n.hint().toString())
+            for i in range(n.children().size())]
+
+
+def _columns(node) -> str:
+    return node.output().mkString(" ")
+
+
+def test_row_violations_join_keys_and_values_only(spark, data_root):
+    joined = _inputs(checks.row_violations(spark, os.path.join(data_root, "sf0.001")), "Join")
+    assert joined and not any("ClientName" in _columns(n) for n in joined)
