@@ -39,6 +39,16 @@ def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.failure_report(report, Q.gate_verdicts(report))
 
 
+def rejected_rows(t: Tables) -> DataFrame:
+    """Every row of each failing sheet, with the time it was received.
+
+    The failing sheets, two values each, are sent to where the rows are read, so rows don't move.
+    """
+    failing = verdicts(t).filter(~F.col("passed")).select("BatchId")
+    received = t.sheets.select("BatchId", F.col("ReceivedAt").alias("received_at"))
+    return t.rows.join(F.broadcast(received.join(failing, "BatchId", "left_semi")), "BatchId")
+
+
 def reject_failed_sheets(spark: SparkSession, data_dir: str,
                          quarantine_root: str | None = None) -> DataFrame:
     """Quarantine every row of each failing sheet, one folder per sheet, copies kept.
@@ -47,10 +57,7 @@ def reject_failed_sheets(spark: SparkSession, data_dir: str,
     folder under the checkpoint folder when not given) and read back.
     """
     t = Tables(spark, data_dir)
-    failing = verdicts(t).filter(~F.col("passed")).select("BatchId")
-    rows = (t.rows.join(failing, "BatchId", "left_semi")
-            .join(t.sheets.select("BatchId", F.col("ReceivedAt").alias("received_at")),
-                  "BatchId"))
+    rows = rejected_rows(t)
     root = quarantine_root or scratch_path(spark, "quarantine")
     rows.write.partitionBy("BatchId").parquet(root)
     back = spark.read.schema(rows.schema).parquet(root)

@@ -75,3 +75,8 @@ def _columns(node) -> str:
 def test_row_violations_join_keys_and_values_only(spark, data_root):
     joined = _inputs(checks.row_violations(spark, os.path.join(data_root, "sf0.001")), "Join")
     assert joined and not any("ClientName" in _columns(n) for n in joined)
+
+
+def test_rejected_rows_stay_where_they_are_read(spark, data_root):
+    joined = _inputs(checks.rejected_rows(Tables(spark, os.path.join(data_root, "sf0.001"))), "Join")
+    assert joined and not any("SheetRow" in _columns(n) for n in joined)
