@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from sheetwise.functions.dates import parse_payment_date, utc_date
 from sheetwise.functions.keys import nk, nulls_last_key
 from sheetwise.functions.windows import with_progress
+from sheetwise.llm.tables import sized
 from sheetwise.plans.common import (GATE_SQL, accepted_staged, sql_nk, sql_parse_date,
                                      sql_utc_date, verdicts)
+from sheetwise.session import write_and_read
 from sheetwise.sources.tables import STAGING_COLUMNS, Tables
 
 NATURAL_KEY_COLUMNS = ["ClientName", "ProductName", "ProductType", "Currency",
@@ -161,11 +163,17 @@ def product_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
              .groupBy("product_key").agg(F.array_sort(F.collect_list("t")).alias("types"))
              .filter(F.size("types") >= 2))
     others = [c for c in STAGING_COLUMNS if c not in ("UnitPrice", "OrderNumber")]
-    pick = F.struct((-F.col("UnitPrice")).alias("neg"),
-                    *nulls_last_key("OrderNumber", *others))
-    chosen = (rows.filter(F.col("UnitPrice").isNotNull() & F.col("ProductType").isNotNull())
-              .groupBy("product_key").agg(F.min(pick).alias("p"))
-              .select("product_key", F.col(f"p._v{1 + others.index('ProductType')}")
+    # Few columns settle nearly every product; whole rows are compared only where those tie.
+    priced = rows.filter(F.col("UnitPrice").isNotNull() & F.col("ProductType").isNotNull())
+    best = F.min(F.struct((-F.col("UnitPrice")).alias("neg"), *nulls_last_key("OrderNumber")))
+    first = sized(write_and_read(
+        priced.groupBy("product_key").agg(best.alias("b"))
+        .select(F.col("product_key").alias("_key"), (-F.col("b.neg")).alias("_price"), F.col("b._v0").alias("_order")),
+        "first-rows"))
+    tied = priced.join(first, (F.col("product_key") == F.col("_key")) & (F.col("UnitPrice") == F.col("_price"))
+                       & F.col("OrderNumber").eqNullSafe(F.col("_order")))
+    chosen = (tied.groupBy("product_key").agg(F.min(F.struct(*nulls_last_key(*others))).alias("p"))
+              .select("product_key", F.col(f"p._v{others.index('ProductType')}")
                       .alias("chosen_type")))
     return types.join(chosen, "product_key", "left").select("product_key", "types",
                                                             "chosen_type")

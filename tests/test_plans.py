@@ -80,3 +80,9 @@ def test_row_violations_join_keys_and_values_only(spark, data_root):
 def test_rejected_rows_stay_where_they_are_read(spark, data_root):
     joined = _inputs(checks.rejected_rows(Tables(spark, os.path.join(data_root, "sf0.001"))), "Join")
     assert joined and not any("SheetRow" in _columns(n) for n in joined)
+
+
+def test_type_conflicts_compare_whole_rows_of_ties_only(spark, data_root):
+    df = profiles.product_type_conflicts(spark, os.path.join(data_root, "sf0.001"))
+    wide = [n for n in _inputs(df, "Aggregate") if "DeliveryAddress" in _columns(n)]
+    assert wide and all(any(m.nodeName() == "Join" for m in _nodes(n)) for n in wide)
