@@ -6,7 +6,7 @@ import pytest
 
 from sheetwise.operators.loads import load_star
 from sheetwise.plans import approx, checks, matching, profiles, reports
-from sheetwise.plans.common import accepted_staged, verdicts
+from sheetwise.plans.common import accepted_staged, loadable_sheets, verdicts
 from sheetwise.sources.tables import Tables
 
 QUERIES = [
@@ -82,6 +82,13 @@ def test_rejected_rows_stay_where_they_are_read(spark, data_root):
     assert joined and not any("SheetRow" in _columns(n) for n in joined)
 
 
+def test_sheet_choice_joins_one_row_per_sheet(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    whole = loadable_sheets(t, t.sheets.selectExpr("BatchId", "true passed"))
+    order_rows = [n for n in _inputs(whole, "Join") if "order_rows" in n.toString() or n.nodeName() == "Aggregate"]
+    assert [n.nodeName() for n in order_rows] == ["Aggregate"]
+
+
 def test_type_conflicts_compare_whole_rows_of_ties_only(spark, data_root):
     df = profiles.product_type_conflicts(spark, os.path.join(data_root, "sf0.001"))
     wide = [n for n in _inputs(df, "Aggregate") if "DeliveryAddress" in _columns(n)]
