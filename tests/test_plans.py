@@ -93,3 +93,13 @@ def test_type_conflicts_compare_whole_rows_of_ties_only(spark, data_root):
     df = profiles.product_type_conflicts(spark, os.path.join(data_root, "sf0.001"))
     wide = [n for n in _inputs(df, "Aggregate") if "DeliveryAddress" in _columns(n)]
     assert wide and all(any(m.nodeName() == "Join" for m in _nodes(n)) for n in wide)
+
+
+def test_fact_load_moves_rows_without_product_names(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    star = load_star(t.prior_delivery, t.prior_product, t.prior_payment, t.prior_fact,
+                     accepted_staged(t, t.sheets.selectExpr("BatchId", "true passed")))
+    lookups = [n for n in _nodes(star.new_facts._jdf.queryExecution().optimizedPlan())
+               if n.nodeName() == "Join" and n.joinType().toString() == "Inner" and "SheetRow" in _columns(n)
+               and "broadcast" not in n.hint().toString()]
+    assert len(lookups) == 2 and not any("kname" in _columns(n) for n in lookups)
