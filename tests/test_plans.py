@@ -5,7 +5,7 @@ import os
 import pytest
 
 from sheetwise.operators.loads import load_star
-from sheetwise.plans import approx, checks, matching, profiles, reports
+from sheetwise.plans import accounting, approx, checks, matching, profiles, reports
 from sheetwise.plans.common import accepted_staged, loadable_sheets, verdicts
 from sheetwise.sources.tables import Tables
 
@@ -103,3 +103,15 @@ def test_fact_load_moves_rows_without_product_names(spark, data_root):
                if n.nodeName() == "Join" and n.joinType().toString() == "Inner" and "SheetRow" in _columns(n)
                and "broadcast" not in n.hint().toString()]
     assert len(lookups) == 2 and not any("kname" in _columns(n) for n in lookups)
+
+
+def _joins(df):
+    return [n for n in _nodes(df._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Join"]
+
+
+def test_sheets_are_sent_to_the_rows_they_account_for(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    log = t.sheets.selectExpr("BatchId", "BatchId % 2 = 0 passed", "BatchId % 3 = 0 withdrawn")
+    facts = t.prior_fact.selectExpr("OrderNumber", "BIGINT(NULL) BatchId", "TotalPrice", "ProductQuantity", "Currency")
+    joins = _joins(accounting.account(t.rows, log, facts))
+    assert sorted("broadcast" in n.hint().toString() for n in joins) == [False, True, True]
