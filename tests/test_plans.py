@@ -115,3 +115,9 @@ def test_sheets_are_sent_to_the_rows_they_account_for(spark, data_root):
     facts = t.prior_fact.selectExpr("OrderNumber", "BIGINT(NULL) BatchId", "TotalPrice", "ProductQuantity", "Currency")
     joins = _joins(accounting.account(t.rows, log, facts))
     assert sorted("broadcast" in n.hint().toString() for n in joins) == [False, True, True]
+
+
+def test_wide_orders_take_delivery_columns_last(spark, data_root):
+    last, *earlier = _joins(reports.denormalized_orders(spark, os.path.join(data_root, "sf0.001")))
+    assert "DeliveryAddress" in _columns(last) and len(earlier) == 2
+    assert not any("DeliveryAddress" in _columns(n) for n in earlier)
