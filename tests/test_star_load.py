@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from sheetwise.operators.loads import load_delivery, load_payment, load_product, stage_rows
+from sheetwise.operators.loads import (identity_key, load_delivery, load_payment, load_product, named_identities,
+                                       stage_rows)
 from sheetwise.plans import loading
 from sheetwise.plans.reports import revenue_per_delivery_row
 from sheetwise.sources.tables import Tables
@@ -268,3 +269,18 @@ def test_ascii_only_key_keeps_accented_capitals(spark):
     df = spark.createDataFrame([(" ORGAN ",), ("Élan",), ("Cello\t",)], "v string")
     assert [r[0] for r in df.select(nk("v")).collect()] == ["organ", "élan", "cello\t"]
     assert [r[0] for r in df.select(nk_ascii("v")).collect()] == ["organ", "Élan", "cello\t"]
+
+
+def test_identity_comes_once_with_all_its_sheets(spark, workdir):
+    row = [order_row("X-1", "Alder", "1 Road", "P1", "Harp", 1, 1, "C1")] * 2
+    folder = write_tables(spark, workdir, [sheet(n, f"2024-01-0{n}", row) for n in (1, 2, 3)])
+    _, staged = _staged(spark, folder)
+    (named,) = named_identities(staged).collect()
+    assert sorted(s.batch for s in named.sheets) == [1, 2, 3] and named.f.o.batch == 1
+
+
+def test_identity_keys_differ_wherever_the_parts_do(spark):
+    parts = spark.createDataFrame([("1:a", "b", "c"), ("1", ":ab", "c"), ("1:a", "bc", ""), ("1", None, "c")],
+                                  "ka string, kp string, kn string")
+    keys = [r.k for r in parts.select(identity_key().alias("k")).collect()]
+    assert len(set(keys)) == 4 and keys[3] is None
