@@ -11,7 +11,7 @@ from sheetwise.operators.loads import (identity_key, load_delivery, load_payment
 from sheetwise.plans import loading
 from sheetwise.plans.reports import revenue_per_delivery_row
 from sheetwise.sources.tables import Tables
-from sheetwise.sources.warehouse import Warehouse
+from sheetwise.sources.warehouse import Warehouse, staged_batch
 from tests.builders import BASE, EXTRA, order_row, sheet, write_tables
 
 D = Decimal
@@ -284,3 +284,9 @@ def test_identity_keys_differ_wherever_the_parts_do(spark):
                                   "ka string, kp string, kn string")
     keys = [r.k for r in parts.select(identity_key().alias("k")).collect()]
     assert len(set(keys)) == 4 and keys[3] is None
+
+
+def test_batch_of_stored_rows_is_staged_without_a_copy(spark):
+    with staged_batch(spark.range(3), cached=False) as batch:
+        assert spark.table("staging").count() == 3 and not batch.storageLevel.useMemory
+    assert not spark.catalog.tableExists("staging")
