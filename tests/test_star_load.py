@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from sheetwise.operators.loads import (identity_key, load_delivery, load_payment, load_product, named_identities,
-                                       stage_rows)
+from sheetwise.operators.loads import (identity_key, load_delivery, load_payment, load_product, load_star,
+                                       named_identities, stage_rows)
 from sheetwise.plans import loading
 from sheetwise.plans.reports import revenue_per_delivery_row
 from sheetwise.sources.tables import Tables
@@ -290,3 +290,22 @@ def test_batch_of_stored_rows_is_staged_without_a_copy(spark):
     with staged_batch(spark.range(3), cached=False) as batch:
         assert spark.table("staging").count() == 3 and not batch.storageLevel.useMemory
     assert not spark.catalog.tableExists("staging")
+
+
+def test_order_rows_move_once_to_their_payment(spark, workdir):
+    again = [dict(BASE[0], TotalPrice=BASE[0]["TotalPrice"] + 1), EXTRA[0]]
+    folder = write_tables(spark, workdir + "/in", [sheet(1, "2024-01-01", BASE), sheet(2, "2024-02-01", again)])
+    t = Tables(spark, folder)
+    staged = stage_rows(t.rows, t.sheets)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        facts = load_star(t.prior_delivery, t.prior_product, t.prior_payment, t.prior_fact, staged).new_facts
+        plan = facts._jdf.queryExecution().executedPlan().toString()
+        moved = {line.split("hashpartitioning(")[1].split("#")[0] for line in plan.splitlines()
+                 if "hashpartitioning(" in line}
+        assert "kc" in moved and not moved & {"identity", "kname"}
+        got = {r.OrderNumber: (r.BatchId, r.TotalPrice) for r in facts.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == {r["OrderNumber"]: (1, r["TotalPrice"]) for r in BASE} | {EXTRA[0]["OrderNumber"]: (2, EXTRA[0]["TotalPrice"])}
