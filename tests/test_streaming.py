@@ -1,13 +1,14 @@
 """Streaming jobs over a small landing area, stopped and restarted between arrivals."""
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
 from sheetwise.plans import loading
 from sheetwise.plans.common import rules_of
 from sheetwise.sources.tables import Tables
-from sheetwise.sources.warehouse import Warehouse
+from sheetwise.sources.warehouse import Warehouse, staged_batch
 from sheetwise.streaming import sheets as S
 from tests.builders import BASE, EXTRA, order_row, sheet, write_tables
 
@@ -52,6 +53,26 @@ def test_ingest_stream_restarts_without_loading_twice(spark, workdir):
     assert {r.BatchId for r in wh.quarantine(t.rows.schema).collect()} == {2}
 
 
+def test_a_loaded_micro_batch_is_not_copied_into_the_cache(spark, workdir, monkeypatch):
+    t = Tables(spark, write_tables(spark, workdir + "/in", _sheets()))
+    wh = Warehouse(spark, workdir + "/star")
+    wh.create_if_absent(loading.seed_tables(t))
+    copied = []
+
+    @contextmanager
+    def watched(df, **options):
+        with staged_batch(df, **options) as batch:
+            copied.append(batch.storageLevel.useMemory)
+            yield batch
+
+    monkeypatch.setattr(loading, "staged_batch", watched)
+    _arrive(t, workdir, [1])
+    q = S.start_ingest(S.sheet_notices(spark, workdir + "/sheets"), workdir + "/rows", rules_of(t), wh, workdir + "/ckpt")
+    q.awaitTermination()
+    assert q.exception() is None and copied == [False]
+    assert wh.fact_lineage().count() == len(BASE)
+
+
 def test_quality_monitor_emits_each_verdict_once(spark, workdir):
     folder = write_tables(spark, workdir + "/in", _sheets())
     t = Tables(spark, folder)
