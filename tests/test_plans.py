@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from sheetwise.operators.loads import load_star
+from sheetwise.operators.loads import load_star, new_payments
 from sheetwise.plans import accounting, approx, checks, matching, profiles, reports
 from sheetwise.plans.common import accepted_staged, loadable_sheets, verdicts
 from sheetwise.sources.tables import Tables
@@ -100,9 +100,29 @@ def test_fact_load_moves_rows_without_product_names(spark, data_root):
     star = load_star(t.prior_delivery, t.prior_product, t.prior_payment, t.prior_fact,
                      accepted_staged(t, t.sheets.selectExpr("BatchId", "true passed")))
     lookups = [n for n in _nodes(star.new_facts._jdf.queryExecution().optimizedPlan())
-               if n.nodeName() == "Join" and n.joinType().toString() == "Inner" and "SheetRow" in _columns(n)
+               if n.nodeName() == "Join" and n.joinType().toString() == "Inner" and "TotalPrice" in _columns(n)
                and "broadcast" not in n.hint().toString()]
-    assert len(lookups) == 2 and not any("kname" in _columns(n) for n in lookups)
+    assert len(lookups) == 1 and not any("kname" in _columns(n) for n in lookups)
+
+
+def test_fact_load_works_out_identities_for_looked_up_rows_only(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    star = load_star(t.prior_delivery, t.prior_product, t.prior_payment, t.prior_fact,
+                     accepted_staged(t, t.sheets.selectExpr("BatchId", "true passed")))
+    nodes = list(_nodes(star.new_facts._jdf.queryExecution().optimizedPlan()))
+    assert not any("md5(" in n.simpleString(100) for n in nodes if n.nodeName() == "Filter")
+    keyed = [n for n in nodes if n.nodeName() == "Project" and "md5(" in n.simpleString(100)]
+    assert len(keyed) == 2
+    assert all(any(m.nodeName() == "Join" and m.joinType().toString() in ("LeftAnti", "LeftSemi") for m in _nodes(n))
+               for n in keyed)
+
+
+def test_payments_move_without_keys_that_their_texts_give(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    new = new_payments(t.prior_payment, accepted_staged(t, t.sheets.selectExpr("BatchId", "true passed")))
+    moved = [_columns(n) for n in _nodes(new._jdf.queryExecution().optimizedPlan())
+             if n.nodeName() == "RepartitionByExpression"]
+    assert len(moved) == 1 and "PaymentType" in moved[0] and "kt" not in moved[0]
 
 
 def _joins(df):
